@@ -27,13 +27,16 @@ def overwrite_table(
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
     options: dict | None = None,
+    cluster: bool = True,
 ) -> None:
     """Replace the whole table with ``df``.
 
-    Rows are clustered by the partition columns first, so each partition
-    gets few files instead of one per upstream task.
+    With ``cluster`` (for small results such as rollups) rows are first
+    gathered by the partition columns, so each partition gets one file
+    instead of one per upstream task.  Large inputs pass ``cluster=False``
+    and keep their own spread, so no single task writes a whole partition.
     """
-    out = df.repartition(*partition_by) if partition_by else df
+    out = df.repartition(*partition_by) if (partition_by and cluster) else df
     w = _writer(out, fmt, options).mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -63,6 +66,7 @@ def replace_partitions(
     fmt: str = "parquet",
     options: dict | None = None,
     spread: int = 1,
+    cluster: bool = True,
 ) -> None:
     """Replace exactly the listed partitions of a table with the rows of ``df``.
 
@@ -73,7 +77,8 @@ def replace_partitions(
     same replacement twice leaves the same table.
 
     ``spread`` > 1 hashes each partition's rows over that many files, for
-    partitions too large for one writer task.
+    partitions too large for one writer task; ``cluster=False`` keeps the
+    input's own spread instead.
     """
     wanted = [tuple(p) for p in partitions]
     if not wanted:
@@ -93,7 +98,9 @@ def replace_partitions(
         tuple(r)
         for r in df.select(*partition_by).distinct().collect()
     }
-    if spread > 1:
+    if not cluster:
+        out = df
+    elif spread > 1:
         salt = F.pmod(F.xxhash64(*df.columns), F.lit(spread))
         out = df.repartition(*[F.col(c) for c in partition_by], salt)
     else:
