@@ -62,3 +62,28 @@ def assert_same_rows(df, root: str, sql: str) -> None:
         f"{sum(only_s.values())} rows only in Spark, e.g. {list(only_s)[:3]}; "
         f"{sum(only_d.values())} only in DuckDB, e.g. {list(only_d)[:3]}"
     )
+
+
+def assert_same_rows_on(df, con: "duckdb.DuckDBPyConnection", sql: str) -> None:
+    """As :func:`assert_same_rows`, on a prepared DuckDB connection."""
+    s_cols, s_rows = spark_rows(df)
+    cur = con.execute(sql)
+    d_cols, d_rows = [d[0] for d in cur.description], cur.fetchall()
+    assert s_cols == d_cols, (s_cols, d_cols)
+    s = Counter(tuple(_norm(v) for v in r) for r in s_rows)
+    d = Counter(tuple(_norm(v) for v in r) for r in d_rows)
+    only_s, only_d = s - d, d - s
+    assert not only_s and not only_d, (
+        f"{sum(only_s.values())} rows only in Spark, e.g. {list(only_s)[:3]}; "
+        f"{sum(only_d.values())} only in DuckDB, e.g. {list(only_d)[:3]}"
+    )
+
+
+def connect(root: str) -> "duckdb.DuckDBPyConnection":
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(root, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
