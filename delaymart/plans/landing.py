@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaymart.functions import month_index
+from delaymart.operators.periods import period_range
 from delaymart.plans.sinks import overwrite_table, read_back, replace_partitions
 from delaymart.schemas import LANDED_COLUMNS, LOAD_PERIOD
 from delaymart.sources import archives as arch
@@ -71,15 +72,6 @@ def land_archives(archives: DataFrame, landed_path: str) -> LandingReport:
     return LandingReport(periods=periods, dirty=dirty)
 
 
-def period_range(spark, first: tuple[int, int], last: tuple[int, int]) -> DataFrame:
-    """One row (load_year, load_month) per month from ``first`` to ``last``."""
-    lo, hi = first[0] * 12 + first[1] - 1, last[0] * 12 + last[1] - 1
-    return spark.range(lo, hi + 1).select(
-        F.floor(F.col("id") / 12).cast("int").alias("load_year"),
-        (F.pmod(F.col("id"), F.lit(12)) + 1).cast("int").alias("load_month"),
-    )
-
-
 def archives_in_range(archives: DataFrame, first: tuple[int, int], last: tuple[int, int]) -> DataFrame:
     with_p = arch.with_period(archives)
     idx = month_index("load_year", "load_month")
