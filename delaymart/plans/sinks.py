@@ -83,21 +83,15 @@ def replace_partitions(
     wanted = [tuple(p) for p in partitions]
     if not wanted:
         return
-    in_scope = F.lit(False)
-    for values in wanted:
-        cond = F.lit(True)
-        for col, value in zip(partition_by, values):
-            cond = cond & (F.col(col) == F.lit(value))
-        in_scope = in_scope | cond
-    stray = df.where(~in_scope).limit(1).count()
+    # One small job lists the partitions the rows fall in; any outside the
+    # wanted set is refused before anything is written.
+    present = {tuple(r) for r in df.select(*partition_by).distinct().collect()}
+    stray = sorted(present - set(wanted), key=str)
     if stray:
         raise ValueError(
-            f"rows outside the partitions being replaced {wanted}; refusing to overwrite other partitions"
+            f"rows in partitions {stray[:5]} outside those being replaced {wanted}; "
+            "refusing to overwrite other partitions"
         )
-    present = {
-        tuple(r)
-        for r in df.select(*partition_by).distinct().collect()
-    }
     if not cluster:
         out = df
     elif spread > 1:

@@ -15,6 +15,7 @@ partitions by size), so extraction runs in parallel across archives.
 
 from __future__ import annotations
 
+import contextlib
 import csv
 import io
 import zipfile
@@ -115,6 +116,17 @@ def _raw_arrow_schema() -> pa.Schema:
     )
 
 
+@contextlib.contextmanager
+def _open_csv_bytes(path: str, content: bytes):
+    """The CSV text of a file: its one CSV member for a ``.zip``, else the file itself."""
+    if path.lower().endswith(".zip"):
+        with zipfile.ZipFile(io.BytesIO(content)) as z:
+            with z.open(csv_member(z, path)) as member:
+                yield member
+    else:
+        yield io.BytesIO(content)
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     import pyarrow.csv as pacsv
 
@@ -135,25 +147,28 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, (path, content) in enumerate(zip(paths, contents)):
             stamp = times[i]
             line = 0
-            with zipfile.ZipFile(io.BytesIO(content)) as z:
-                with z.open(csv_member(z, path)) as member:
-                    reader = pacsv.open_csv(member, read_options=read, convert_options=convert)
-                    for block in reader:
-                        n = block.num_rows
-                        if n == 0:
-                            continue
-                        columns = [
-                            pa.array([path] * n, pa.string()),
-                            pa.array([stamp.as_py()] * n, pa.timestamp("us", tz="UTC")),
-                            pa.array(range(line + 1, line + n + 1), pa.int64()),
-                        ] + [block.column(c) for c in FLIGHT_COLUMNS]
-                        line += n
-                        yield pa.RecordBatch.from_arrays(columns, schema=schema)
+            with _open_csv_bytes(path, content) as member:
+                reader = pacsv.open_csv(member, read_options=read, convert_options=convert)
+                for block in reader:
+                    n = block.num_rows
+                    if n == 0:
+                        continue
+                    columns = [
+                        pa.array([path] * n, pa.string()),
+                        pa.array([stamp.as_py()] * n, pa.timestamp("us", tz="UTC")),
+                        pa.array(range(line + 1, line + n + 1), pa.int64()),
+                    ] + [block.column(c) for c in FLIGHT_COLUMNS]
+                    line += n
+                    yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
 def extract_rows(archives: DataFrame) -> DataFrame:
     """Data lines of every archive's CSV member as text fields bound by name.
 
+    Rows of ``binaryFile`` form that are plain CSV files (paths not ending in
+    ``.zip``) are read the same way, so landed monthly CSV files also bind
+    their columns by header name.
+
     One row per data line (header excluded), numbered from 1 within the
     member.  Quotes are removed and doubled quotes undone; an empty unquoted
     field is NULL and a quoted empty field is ``''``.  The unnamed trailing
