@@ -28,6 +28,7 @@ def archive_file_stream(
     """Monthly ZIP archives as they arrive in a landing folder, oldest first."""
     reader = (
         spark.readStream.format("binaryFile")
+        .schema(ARCHIVE_SCHEMA)
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
     )
