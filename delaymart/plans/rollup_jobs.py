@@ -10,6 +10,8 @@ tables; the tests compare the jobs with them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ from delaymart.schemas import (
 from delaymart.sources import tables
 from delaymart.workspace import run_folder
 
+log = logging.getLogger(__name__)
+
 ROLLUP_READ = ["Year", "Quarter", "Month", "FlightDate", "ArrDelayMinutes", "DepDelayMinutes"]
 
 # ---------------------------------------------------------------- dimensions
@@ -250,7 +254,10 @@ def monthly_increment(
     carriers, airports = tables.read_carriers(spark, root), tables.read_airports(spark, root)
     loads.rebuild(tables.scan_history(landed), carriers, airports, warehouse)
     for _ in range(2):
-        loads.load_month(tables.scan_history(landed), carriers, airports, warehouse, year, month)
+        report = loads.load_month(tables.scan_history(landed), carriers, airports, warehouse, year, month)
+    report.late_periods = loads.late_rows_in_load_period(landed, year, month)
+    for y, m, n in report.late_periods:
+        log.info("load period %d-%02d also carries %d row(s) of flight month %d-%02d", year, month, n, y, m)
     return loads.read_rollups(spark, warehouse).where((F.col("Year") == year) & (F.col("Month") == month))
 
 
