@@ -1,4 +1,10 @@
-"""Streaming sources: landed flight files and arriving archives."""
+"""Streaming sources: landed flight files and arriving archives.
+
+The file source normally ignores a file more than ``maxFileAge`` (7 days)
+older than the newest file it has seen; a late re-delivery that keeps its
+original timestamp would be skipped silently.  Monthly files are few, so the
+sources here remember files for ten years instead.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from delaymart.schemas import ARCHIVE_SCHEMA, LANDED_SCHEMA
 
+MAX_FILE_AGE = "3650d"
+
 
 def landed_stream(
     spark: SparkSession, folder: str, pattern: str | None = None, files_per_trigger: int | None = None
@@ -14,7 +22,7 @@ def landed_stream(
 
     Files are taken oldest first; ``files_per_trigger`` bounds a micro-batch.
     """
-    reader = spark.readStream.schema(LANDED_SCHEMA)
+    reader = spark.readStream.schema(LANDED_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if files_per_trigger:
@@ -29,6 +37,7 @@ def archive_file_stream(
     reader = (
         spark.readStream.format("binaryFile")
         .schema(ARCHIVE_SCHEMA)
+        .option("maxFileAge", MAX_FILE_AGE)
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
     )
@@ -41,7 +50,7 @@ def archive_listing_stream(
     spark: SparkSession, folder: str, pattern: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Archives stored as rows of Parquet listing files (binaryFile columns), as a stream."""
-    reader = spark.readStream.schema(ARCHIVE_SCHEMA)
+    reader = spark.readStream.schema(ARCHIVE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if files_per_trigger:
