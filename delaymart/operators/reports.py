@@ -206,3 +206,49 @@ def missing_load_periods(spark, landed: DataFrame, first: tuple[int, int], last:
     return missing.join(flown, ["load_year", "load_month"], "left").select(
         "load_year", "load_month", F.coalesce("n_flight_rows", F.lit(0)).cast("long").alias("n_flight_rows")
     )
+
+
+def filled_daily_airline(named: DataFrame) -> DataFrame:
+    """Daily flights and delay minutes per airline, with zero-flight days filled in.
+
+    Every day from an airline's first to its last flying day gets a row; a
+    day without flights has ``n_flights`` 0 and NULL delay totals.  Dates
+    are generated per airline from its own span (one row per airline before
+    exploding), so the output is airlines times days, never flights.
+    """
+    daily = named.groupBy(AIRLINE_NAME, "FlightDate").agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.sum("ArrDelayMinutes").alias("total_mins_delay_arr"),
+        F.sum("DepDelayMinutes").alias("total_mins_delay_dep"),
+    )
+    spans = daily.groupBy(AIRLINE_NAME).agg(F.min("FlightDate").alias("_first"), F.max("FlightDate").alias("_last"))
+    calendar = spans.select(
+        F.col(AIRLINE_NAME).alias("_name"), F.explode(F.sequence("_first", "_last")).alias("_date")
+    )
+    cond = F.col("_name").eqNullSafe(F.col(AIRLINE_NAME)) & (F.col("_date") == F.col("FlightDate"))
+    joined = calendar.join(daily, cond, "left")
+    return joined.select(
+        F.col("_name").alias(AIRLINE_NAME), F.col("_date").alias("FlightDate"),
+        F.coalesce(F.col("n_flights"), F.lit(0)).alias("n_flights"),
+        "total_mins_delay_arr", "total_mins_delay_dep",
+    )
+
+
+# Arrival delay buckets in minutes, lower bounds inclusive: on time (under
+# 15), then 15-29, 30-59, 60-119, 120-179 and 180 or more.
+DELAY_BUCKETS = [(0, "under_15"), (15, "15_29"), (30, "30_59"), (60, "60_119"), (120, "120_179"), (180, "180_plus")]
+
+
+def arrival_delay_histogram(named: DataFrame) -> DataFrame:
+    """Recorded arrival delays per airline and month, counted in delay buckets."""
+    arr = F.col("ArrDelayMinutes")
+    counts = []
+    for i, (low, label) in enumerate(DELAY_BUCKETS):
+        high = DELAY_BUCKETS[i + 1][0] if i + 1 < len(DELAY_BUCKETS) else None
+        cond = arr >= low if i else arr < DELAY_BUCKETS[1][0]
+        if i and high is not None:
+            cond = cond & (arr < high)
+        counts.append(F.count_if(cond).alias(f"n_{label}"))
+    return named.groupBy("Year", "Month", AIRLINE_NAME).agg(
+        F.count("ArrDelayMinutes").alias("n_recorded"), *counts
+    )

@@ -84,7 +84,22 @@ def preview(rollup: DataFrame, name_column: str, n: int = 20) -> DataFrame:
     """
     keys = [F.col(c).asc_nulls_last() for c in CALENDAR_KEYS + [name_column]]
     top = rollup.orderBy(*keys).limit(n)
+    # The numbering window sees at most ``n`` rows, after the top-k.
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(*keys)).cast("int")
     )
     return ranked.select("rank", *CALENDAR_KEYS, name_column, *MEASURES)
+
+
+def monthly_from_daily(unified: DataFrame) -> DataFrame:
+    """Roll ``rollup``-tagged daily rows up to months.
+
+    Counts and sums add up exactly; a month whose daily totals are all NULL
+    stays NULL.  ``n_days`` is the number of days with flights.
+    """
+    return unified.groupBy("rollup", "Year", "Month", "name").agg(
+        F.sum("n_flights").cast("long").alias("n_flights"),
+        F.sum("total_mins_delay_arr").alias("total_mins_delay_arr"),
+        F.sum("total_mins_delay_dep").alias("total_mins_delay_dep"),
+        F.count_distinct("FlightDate").alias("n_days"),
+    )

@@ -390,3 +390,41 @@ FROM k GROUP BY Tail_Number, sid
 def tail_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Duty sessions per aircraft, split by scheduled gaps over six hours."""
     return tails.tail_sessions(tables.read_landed(spark, root))
+
+
+# -------------------------------------------------------- dashboard helpers
+
+DAILY_AIRLINE_FILLED_SQL = _with_named("""
+, d AS (SELECT airlane_name, FlightDate, count(*) AS n_flights, sum(ArrDelayMinutes) AS total_mins_delay_arr,
+               sum(DepDelayMinutes) AS total_mins_delay_dep FROM n GROUP BY ALL),
+s AS (SELECT airlane_name, min(FlightDate) AS f, max(FlightDate) AS l FROM d GROUP BY ALL),
+c AS (SELECT airlane_name, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS FlightDate FROM s)
+SELECT c.airlane_name, c.FlightDate, coalesce(d.n_flights, 0) AS n_flights, d.total_mins_delay_arr, d.total_mins_delay_dep
+FROM c LEFT JOIN d ON c.airlane_name IS NOT DISTINCT FROM d.airlane_name AND c.FlightDate = d.FlightDate
+""")
+
+
+def daily_airline_filled(spark: SparkSession, root: str) -> DataFrame:
+    """Daily airline series with zero-flight days filled in, for continuous charts."""
+    return reports.filled_daily_airline(
+        named_flights(spark, root, ("airline",), ["FlightDate", "ArrDelayMinutes", "DepDelayMinutes"])
+    )
+
+
+ARRIVAL_DELAY_HISTOGRAM_SQL = _with_named("""
+SELECT Year, Month, airlane_name, count(ArrDelayMinutes) AS n_recorded,
+       count(*) FILTER (WHERE ArrDelayMinutes < 15) AS n_under_15,
+       count(*) FILTER (WHERE ArrDelayMinutes >= 15 AND ArrDelayMinutes < 30) AS n_15_29,
+       count(*) FILTER (WHERE ArrDelayMinutes >= 30 AND ArrDelayMinutes < 60) AS n_30_59,
+       count(*) FILTER (WHERE ArrDelayMinutes >= 60 AND ArrDelayMinutes < 120) AS n_60_119,
+       count(*) FILTER (WHERE ArrDelayMinutes >= 120 AND ArrDelayMinutes < 180) AS n_120_179,
+       count(*) FILTER (WHERE ArrDelayMinutes >= 180) AS n_180_plus
+FROM n GROUP BY Year, Month, airlane_name
+""")
+
+
+def arrival_delay_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded arrival delays per airline and month in delay-length buckets."""
+    return reports.arrival_delay_histogram(
+        named_flights(spark, root, ("airline",), ["Year", "Month", "ArrDelayMinutes"])
+    )

@@ -18,16 +18,7 @@ from pyspark.sql import functions as F
 from delaymart.operators import enrich, rollups
 from delaymart.plans import loads, sinks
 from delaymart.plans.common import airport_name_sql, lookups, named_flights
-from delaymart.schemas import (
-    AIRLINE_NAME,
-    CALENDAR_KEYS,
-    DEST_NAME,
-    MEASURES,
-    ORIGIN_NAME,
-    ROLLUP_INPUT_COLUMNS,
-    UNIFIED_ROLLUP_COLUMNS,
-    rollup_columns,
-)
+from delaymart.schemas import AIRLINE_NAME, DEST_NAME, ORIGIN_NAME, ROLLUP_INPUT_COLUMNS
 from delaymart.sources import tables
 from delaymart.workspace import run_folder
 
@@ -353,3 +344,23 @@ def assert_reconciled(report: DataFrame) -> None:
     bad = report.where(~F.col("consistent")).limit(5).collect()
     if bad:
         raise loads.InconsistentRollupError(f"inconsistent months: {[r.asDict() for r in bad]}")
+
+
+MONTHLY_FROM_DAILY_SQL = f"""
+SELECT rollup, Year, Month, name, CAST(sum(n_flights) AS BIGINT) AS n_flights,
+       sum(total_mins_delay_arr) AS total_mins_delay_arr, sum(total_mins_delay_dep) AS total_mins_delay_dep,
+       count(DISTINCT FlightDate) AS n_days
+FROM ({FULL_REBUILD_SQL}) d GROUP BY rollup, Year, Month, name
+"""
+
+
+def monthly_from_daily(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Monthly figures per rollup and name, summed from the stored daily tables.
+
+    Runs a full rebuild, then reads only the three small daily tables: the
+    monthly dashboard view never rescans flights.  ``n_days`` counts the
+    days with flights.
+    """
+    warehouse = warehouse or run_folder(spark, "monthly_from_daily")
+    full_rebuild(spark, root, warehouse)
+    return rollups.monthly_from_daily(loads.read_rollups(spark, warehouse))

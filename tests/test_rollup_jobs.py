@@ -27,6 +27,7 @@ CASES = [
     ("sink_append_replay", J.sink_append_replay, J.SINK_APPEND_REPLAY_SQL),
     ("rollup_reconciliation", J.rollup_reconciliation, J.ROLLUP_RECONCILIATION_SQL),
     ("refresh_lookups", ingest_jobs.refresh_lookups, ingest_jobs.REFRESH_LOOKUPS_SQL),
+    ("monthly_from_daily", J.monthly_from_daily, J.MONTHLY_FROM_DAILY_SQL),
 ]
 
 
