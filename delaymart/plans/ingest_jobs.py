@@ -30,7 +30,9 @@ def header_order_report(spark: SparkSession, root: str) -> DataFrame:
     """Archives whose CSV header order differs from the standard order."""
     headers = arch.archive_headers(tables.read_archives(spark, root))
     standard = F.array(*[F.lit(c) for c in STANDARD_HEADER])
-    return headers.select("path", "header", (F.col("header") == standard).alias("standard"))
+    return headers.select(
+        "path", "header", F.coalesce(F.col("header") == standard, F.lit(False)).alias("standard")
+    )
 
 
 def extract_archives(spark: SparkSession, root: str) -> DataFrame:

@@ -37,6 +37,17 @@ class ArchiveError(ValueError):
     """An archive does not hold exactly one CSV member."""
 
 
+@contextlib.contextmanager
+def open_archive(path: str, content: bytes):
+    """Open a ZIP archive held in memory; a corrupt one fails naming its path."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+    except zipfile.BadZipFile as err:
+        raise ArchiveError(f"archive {path} is not a readable ZIP file: {err}") from None
+    with archive:
+        yield archive
+
+
 def csv_member(archive: zipfile.ZipFile, path: str) -> str:
     """The one member whose name ends in ``.csv`` (case-sensitive)."""
     names = [n for n in archive.namelist() if n.endswith(CSV_SUFFIX)]
@@ -54,7 +65,7 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = {"path": [], "member": [], "is_csv": [], "size": []}
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            with zipfile.ZipFile(io.BytesIO(content)) as z:
+            with open_archive(path, content) as z:
                 infos = z.infolist()
             if not infos:
                 infos = [None]
@@ -85,11 +96,15 @@ def _headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         paths, headers = [], []
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            with zipfile.ZipFile(io.BytesIO(content)) as z:
-                with z.open(csv_member(z, path)) as member:
-                    first = member.readline().decode("utf-8").rstrip("\r\n")
+            header = None
+            with open_archive(path, content) as z:
+                names = [n for n in z.namelist() if n.endswith(CSV_SUFFIX)]
+                if len(names) == 1:
+                    with z.open(names[0]) as member:
+                        first = member.readline().decode("utf-8-sig").rstrip("\r\n")
+                    header = next(csv.reader([first])) if first else []
             paths.append(path)
-            headers.append(next(csv.reader([first])) if first else [])
+            headers.append(header)
         yield pa.RecordBatch.from_pydict(
             {"path": paths, "header": headers},
             schema=pa.schema([("path", pa.string()), ("header", pa.list_(pa.string()))]),
@@ -97,7 +112,11 @@ def _headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def archive_headers(archives: DataFrame) -> DataFrame:
-    """The CSV member's header of every archive, in file order, quotes removed."""
+    """The CSV member's header of every archive, in file order, quotes removed.
+
+    An archive without exactly one CSV member is listed with a NULL header,
+    so the report shows it instead of failing; landing it fails.
+    """
     return archives.select("path", "content").mapInArrow(_headers, HEADERS_SCHEMA)
 
 
@@ -120,7 +139,7 @@ def _raw_arrow_schema() -> pa.Schema:
 def _open_csv_bytes(path: str, content: bytes):
     """The CSV text of a file: its one CSV member for a ``.zip``, else the file itself."""
     if path.lower().endswith(".zip"):
-        with zipfile.ZipFile(io.BytesIO(content)) as z:
+        with open_archive(path, content) as z:
             with z.open(csv_member(z, path)) as member:
                 yield member
     else:

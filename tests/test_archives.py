@@ -73,10 +73,27 @@ def test_csv_member_count_is_enforced(spark):
         ("file:/x/ontime_2020_1.zip", dt.datetime(2020, 2, 1), 0, _zip({"readme.html": b"<p>"})),
         ("file:/x/ontime_2020_2.zip", dt.datetime(2020, 3, 1), 0, _zip({"a.csv": b"Year,\n", "b.csv": b"Year,\n"})),
     ]
+    # Made-up bytes that are not a ZIP archive at all.
+    rows.append(("file:/x/ontime_2020_3.zip", dt.datetime(2020, 4, 1), 0, b"not a zip"))
     for row in rows:
         df = spark.createDataFrame([row], ARCHIVE_SCHEMA)
         with pytest.raises(Exception, match=row[0].split("/")[-1]):
             arch.extract_rows(df).collect()
+    headers = arch.archive_headers(spark.createDataFrame(rows[:2], ARCHIVE_SCHEMA)).collect()
+    assert [r["header"] for r in headers] == [None, None]
+
+
+def test_byte_order_mark_and_crlf(spark):
+    import datetime as dt
+
+    # Made-up member written with a byte order mark and CRLF line ends.
+    text = '\ufeff"Year","Tail_Number",""\r\n"2020","N1",\r\n'.encode("utf-8")
+    df = spark.createDataFrame(
+        [("file:/x/ontime_2020_1.zip", dt.datetime(2020, 2, 1), 0, _zip({"m.csv": text}))], ARCHIVE_SCHEMA
+    )
+    rows = arch.extract_rows(df).collect()
+    assert [(r["Year"], r["Tail_Number"]) for r in rows] == [("2020", "N1")]
+    assert arch.archive_headers(df).first()["header"] == ["Year", "Tail_Number", ""]
 
 
 def test_quoting_and_null_rules(spark):
