@@ -157,3 +157,27 @@ def data_dir_sf01():
     import os
 
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+def test_forecast_equals_weekday_means_of_the_last_eight_weeks(spark, small_root):
+    import datetime as dt
+
+    import pandas as pd
+
+    df = model_jobs.daily_volume_forecast(spark, small_root).toPandas()
+    flights = pd.DataFrame(_q(small_root, """
+        SELECT c.Description AS name, FlightDate AS d, count(*) AS n, coalesce(sum(ArrDelayMinutes), 0) AS arr
+        FROM ontime_landed f LEFT JOIN carrier_lookup c ON f.Reporting_Airline = c.Code GROUP BY ALL"""),
+        columns=["name", "d", "n", "arr"])
+    last = flights["d"].max()
+    recent = flights[flights["d"] >= last - dt.timedelta(days=55)].copy()
+    expected = {}
+    for r in recent.itertuples():
+        key = (r.name if isinstance(r.name, str) else None, r.d.weekday())
+        n, arr = expected.get(key, (0, 0.0))
+        expected[key] = (n + r.n / 8, arr + r.arr / 8)
+    for row in df.itertuples():
+        name = row.airlane_name if isinstance(row.airlane_name, str) else None
+        n, arr = expected.get((name, row.FlightDate.weekday()), (0, 0.0))
+        assert abs(row.n_flights_forecast - n) < 1e-9 and abs(row.arr_delay_forecast - arr) < 1e-9
+    assert {(a if isinstance(a, str) else None) for a in df["airlane_name"]} == {k[0] for k in expected}
