@@ -1,20 +1,18 @@
 """Aircraft (tail number) views: daily utilisation, rotations, delay chains,
 duty sessions.
 
-Per-day views window over one (tail, day) at a time; an aircraft flies a
-bounded number of legs a day.  Duty sessions can cross midnight, so they
-are found in two levels: legs are ordered within (tail, day), and only one
-summary row per (tail, day) is ordered across a tail's days.  No task ever
-sorts a whole tail's history, however many rows one tail number holds.
+Order-dependent steps (previous leg, running counts) go through
+:mod:`delaymart.operators.sequences`: ordinary tails or tail-days are
+scanned with a window, while a tail number holding a large share of the
+rows is range-partitioned over many tasks and stitched at the boundaries.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
 from delaymart.functions import scheduled_departure
+from delaymart.operators.sequences import previous_values, running_total
 
 LEG_KEY = ["CRSDepTime", "Flight_Number_Reporting_Airline", "OriginAirportID", "DestAirportID"]
 
@@ -38,11 +36,11 @@ def _flown_legs(landed: DataFrame) -> DataFrame:
     return landed.where(F.col("Tail_Number").isNotNull() & (F.col("Cancelled") == 0.0))
 
 
-def tail_rotation_breaks(landed: DataFrame) -> DataFrame:
+def tail_rotation_breaks(landed: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Per tail and day, legs that do not depart where the previous leg arrived."""
     legs = _flown_legs(landed).select("Tail_Number", "FlightDate", *LEG_KEY).distinct()
-    w = Window.partitionBy("Tail_Number", "FlightDate").orderBy(*LEG_KEY)
-    prev_dest = F.lag("DestAirportID").over(w)
+    legs = previous_values(legs, ["Tail_Number", "FlightDate"], LEG_KEY, ["DestAirportID"], hot_rows=hot_rows)
+    prev_dest = F.col("prev_DestAirportID")
     flagged = legs.withColumn("_break", prev_dest.isNotNull() & (F.col("OriginAirportID") != prev_dest))
     return (
         flagged.groupBy("Tail_Number", "FlightDate")
@@ -51,7 +49,7 @@ def tail_rotation_breaks(landed: DataFrame) -> DataFrame:
     )
 
 
-def delay_propagation_chains(landed: DataFrame, threshold: float = 15.0) -> DataFrame:
+def delay_propagation_chains(landed: DataFrame, threshold: float = 15.0, hot_rows: int | None = None) -> DataFrame:
     """Per tail and day, the longest run of consecutive legs delayed ``threshold``+ minutes.
 
     Repeated legs count once, keeping the largest recorded departure delay.
@@ -64,8 +62,10 @@ def delay_propagation_chains(landed: DataFrame, threshold: float = 15.0) -> Data
         .agg(F.max("DepDelayMinutes").alias("_dep"))
         .withColumn("_delayed", F.coalesce(F.col("_dep") >= threshold, F.lit(False)))
     )
-    w = Window.partitionBy("Tail_Number", "FlightDate").orderBy(*LEG_KEY).rowsBetween(Window.unboundedPreceding, 0)
-    islands = legs.withColumn("_island", F.sum(F.when(F.col("_delayed"), 0).otherwise(1)).over(w))
+    islands = running_total(
+        legs, ["Tail_Number", "FlightDate"], LEG_KEY,
+        F.when(F.col("_delayed"), 0).otherwise(1), "_island", "sum", hot_rows=hot_rows,
+    )
     runs = (
         islands.groupBy("Tail_Number", "FlightDate", "_island")
         .agg(F.count(F.lit(1)).alias("_legs"), F.count_if("_delayed").alias("_run"))
@@ -77,12 +77,14 @@ def delay_propagation_chains(landed: DataFrame, threshold: float = 15.0) -> Data
     )
 
 
-def tail_sessions(landed: DataFrame, gap_hours: float = 6.0) -> DataFrame:
+def tail_sessions(landed: DataFrame, gap_hours: float = 6.0, hot_rows: int | None = None) -> DataFrame:
     """Duty sessions per aircraft: legs split wherever the gap exceeds ``gap_hours``.
 
     A leg's time is FlightDate at CRSDepTime, local, without zone.  Legs
     equal in time, flight number, origin and destination count once.  A gap
-    of exactly ``gap_hours`` stays in the session.
+    of exactly ``gap_hours`` stays in the session.  A leg starts a session
+    when it is the tail's first or follows a longer gap; every leg belongs
+    to the latest start at or before it.
     """
     gap_seconds = int(gap_hours * 3600)
     legs = (
@@ -96,31 +98,12 @@ def tail_sessions(landed: DataFrame, gap_hours: float = 6.0) -> DataFrame:
             "Flight_Number_Reporting_Airline", "OriginAirportID", "DestAirportID",
         )
         .distinct()
-        .withColumn("_day", F.floor(F.col("_secs") / 86400))
-    )
-    in_day = Window.partitionBy("Tail_Number", "_day").orderBy("_secs")
-    legs = legs.withColumn("_prev", F.lag("_secs").over(in_day))
-
-    # Level two: one row per (tail, day), ordered across the tail's days.
-    days = legs.groupBy("Tail_Number", "_day").agg(
-        F.max("_secs").alias("_last"),
-        F.min("_secs").alias("_first"),
     )
-    across = Window.partitionBy("Tail_Number").orderBy("_day")
-    days = days.withColumn("_prev_day_last", F.lag("_last").over(across))
-
-    legs = legs.join(days.select("Tail_Number", "_day", "_prev_day_last"), ["Tail_Number", "_day"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
-    legs = legs.withColumn("_start", prev.isNull() | ((F.col("_secs") - prev) > gap_seconds))
-
-    upto = in_day.rowsBetween(Window.unboundedPreceding, 0)
-    legs = legs.withColumn("_day_start", F.max(F.when(F.col("_start"), F.col("_secs"))).over(upto))
-    starts = legs.groupBy("Tail_Number", "_day").agg(F.max(F.when(F.col("_start"), F.col("_secs"))).alias("_last_start"))
-    before = Window.partitionBy("Tail_Number").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.withColumn("_carried", F.max("_last_start").over(before))
-    legs = legs.join(starts.select("Tail_Number", "_day", "_carried"), ["Tail_Number", "_day"])
-    legs = legs.withColumn("_session", F.coalesce("_day_start", "_carried"))
-
+    order = ["_secs", "Flight_Number_Reporting_Airline", "OriginAirportID", "DestAirportID"]
+    legs = previous_values(legs, ["Tail_Number"], order, ["_secs"], hot_rows=hot_rows)
+    gap = F.col("_secs") - F.col("prev__secs")
+    legs = legs.withColumn("_start", F.when(F.col("prev__secs").isNull() | (gap > gap_seconds), F.col("_secs")))
+    legs = running_total(legs, ["Tail_Number"], order, F.col("_start"), "_session", "max", hot_rows=hot_rows)
     sessions = legs.groupBy("Tail_Number", "_session").agg(
         F.min("ts").alias("session_start"),
         F.max("ts").alias("session_end"),
