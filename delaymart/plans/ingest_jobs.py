@@ -68,14 +68,12 @@ def land_months_replace(spark: SparkSession, root: str, warehouse: str | None =
     """Land all archives into the flight history, replacing their load periods.
 
     The history is first stored as a landed table partitioned by load
-    period; the archives then replace the periods they deliver.  Landing is
-    run twice to show the rerun leaves the same rows.
+    period; the archives then replace the periods they deliver.  Running the
+    landing again leaves the same rows.
     """
     warehouse = warehouse or run_folder(spark, "land_months_replace")
     path = _staged_history(spark, root, warehouse)
-    archives = tables.read_archives(spark, root)
-    for _ in range(2):
-        landing.land_archives(archives, path)
+    landing.land_archives(tables.read_archives(spark, root), path)
     return landing.read_history(spark, path)
 
 
@@ -180,7 +178,7 @@ def replace_month_partition(
 
     The correction is the airline rollup of the period's archive rows whose
     flight month is that period.  Only that month's partition is
-    overwritten; the replacement is run twice to show the rerun is a no-op.
+    overwritten, so a rerun leaves the same table.
     """
     warehouse = warehouse or run_folder(spark, "replace_month_partition")
     path = f"{warehouse}/timeseries_agg_airlane"
@@ -190,8 +188,7 @@ def replace_month_partition(
         (F.col("Year") == period[0]) & (F.col("Month") == period[1])
     )
     correction = rollups.daily_rollup(enrich.attach_carrier(rows, carriers), AIRLINE_NAME)
-    for _ in range(2):
-        sinks.replace_partitions(correction, path, loads.ROLLUP_PARTITIONS, [period])
+    sinks.replace_partitions(correction, path, loads.ROLLUP_PARTITIONS, [period])
     return loads.read_rollup_table(spark, warehouse, "airline")
 
 

@@ -235,8 +235,8 @@ def monthly_increment(
 ) -> DataFrame:
     """Recompute flight month (year, month) and replace only it in the three tables.
 
-    Starts from tables holding a full rebuild, recomputes the month twice to
-    show the rerun changes nothing, and returns that month's rows read back.
+    Starts from tables holding a full rebuild, recomputes the month (a rerun
+    leaves the same tables) and returns that month's rows read back.
     Late rows of other months found in the month's file are reported by
     :func:`delaymart.plans.loads.late_rows_in_load_period`.
     """
@@ -244,8 +244,7 @@ def monthly_increment(
     landed = tables.read_landed(spark, root)
     carriers, airports = tables.read_carriers(spark, root), tables.read_airports(spark, root)
     loads.rebuild(tables.scan_history(landed), carriers, airports, warehouse)
-    for _ in range(2):
-        report = loads.load_month(tables.scan_history(landed), carriers, airports, warehouse, year, month)
+    report = loads.load_month(tables.scan_history(landed), carriers, airports, warehouse, year, month)
     report.late_periods = loads.late_rows_in_load_period(landed, year, month)
     for y, m, n in report.late_periods:
         log.info("load period %d-%02d also carries %d row(s) of flight month %d-%02d", year, month, n, y, m)

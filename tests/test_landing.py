@@ -108,3 +108,32 @@ def test_inferred_types_follow_the_data(spark, odd_root):
     # A delay column holding a malformed value infers as text.
     assert types["DepDelayMinutes"] in {"string", "double"}
     assert df.count() == len(typed_rows(odd_root))
+
+
+def test_landing_twice_equals_landing_once(spark, odd_root, odd_con, scratch):
+    from delaymart.plans import landing
+    from delaymart.sources import tables
+
+    path = f"{scratch}/landed"
+    landing.store_history(tables.read_landed(spark, odd_root), path)
+    archives = tables.read_archives(spark, odd_root)
+    landing.land_archives(archives, path)
+    landing.land_archives(archives, path)
+    assert_same_rows_on(landing.read_history(spark, path), odd_con, "SELECT * FROM merged")
+
+
+def test_month_increment_twice_equals_once(spark, odd_root, scratch):
+    from delaymart.plans import loads
+    from delaymart.sources import tables
+
+    landed = tables.scan_history(tables.read_landed(spark, odd_root))
+    carriers, airports = tables.read_carriers(spark, odd_root), tables.read_airports(spark, odd_root)
+    once, twice = f"{scratch}/once", f"{scratch}/twice"
+    for wh in (once, twice):
+        loads.rebuild(landed, carriers, airports, wh)
+    loads.load_month(landed, carriers, airports, once, 2023, 12)
+    for _ in range(2):
+        loads.load_month(landed, carriers, airports, twice, 2023, 12)
+    a = sorted(map(tuple, loads.read_rollups(spark, once).collect()), key=str)
+    b = sorted(map(tuple, loads.read_rollups(spark, twice).collect()), key=str)
+    assert a == b
