@@ -9,9 +9,15 @@ from delaymart.sources import tables
 
 
 def _plan(df) -> str:
-    # Run the DataFrame's own execution so the adaptive plan is final.
-    df.collect()
-    text = df._jdf.queryExecution().executedPlan().toString()
+    # Run the DataFrame's own execution so the adaptive plan is final, and
+    # print scan metadata (filters, schema) untruncated.
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        df.collect()
+        text = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     return text.split("== Initial Plan ==")[0]
 
 
