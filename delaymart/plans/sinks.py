@@ -133,6 +133,6 @@ def read_back(spark: SparkSession, path: str, columns: list[str], fmt: str = "pa
     """Read a stored table in the given column order.
 
     Partition columns come back last from a partitioned folder; selecting
-    restores the contract order.
+    restores the declared column order.
     """
     return spark.read.format(fmt).load(path).select(*columns)

@@ -1,4 +1,4 @@
-"""Column contracts of the flight tables, the lookups and the rollup tables.
+"""Column definitions of the flight tables, the lookups and the rollup tables.
 
 Types are declared, never inferred, so a load cannot silently change them
 between runs.  Output names keep the historical spelling ``airlane`` because

@@ -56,6 +56,13 @@ def csv_member(archive: zipfile.ZipFile, path: str) -> str:
     return names[0]
 
 
+def _archives_of(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """(path, content) of each archive in a batch, one archive in memory at a time."""
+    paths, contents = batch.column("path"), batch.column("content")
+    for i in range(batch.num_rows):
+        yield paths[i].as_py(), contents[i].as_py()
+
+
 # --------------------------------------------------------------- members
 
 MEMBERS_SCHEMA = "path string, member string, is_csv boolean, size bigint"
@@ -64,7 +71,7 @@ MEMBERS_SCHEMA = "path string, member string, is_csv boolean, size bigint"
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = {"path": [], "member": [], "is_csv": [], "size": []}
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+        for path, content in _archives_of(batch):
             with open_archive(path, content) as z:
                 infos = z.infolist()
             if not infos:
@@ -95,7 +102,7 @@ HEADERS_SCHEMA = "path string, header array<string>"
 def _headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         paths, headers = [], []
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+        for path, content in _archives_of(batch):
             header = None
             with open_archive(path, content) as z:
                 names = [n for n in z.namelist() if n.endswith(CSV_SUFFIX)]
@@ -160,10 +167,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
     read = pacsv.ReadOptions(block_size=READ_BLOCK_BYTES)
     for batch in batches:
-        paths = batch.column("path").to_pylist()
         times = batch.column("modificationTime").cast(pa.timestamp("us", tz="UTC"))
-        contents = batch.column("content").to_pylist()
-        for i, (path, content) in enumerate(zip(paths, contents)):
+        for i, (path, content) in enumerate(_archives_of(batch)):
             stamp = times[i]
             line = 0
             with _open_csv_bytes(path, content) as member:

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from archive_reference import archives, dirty_counts, header_and_records, raw_rows, typed_rows
+from archive_bruteforce import archives, dirty_counts, header_and_records, raw_rows, typed_rows
 from compare import _norm
 from delaymart.plans import ingest_jobs
 from delaymart.schemas import ARCHIVE_SCHEMA, STANDARD_HEADER
@@ -20,20 +20,20 @@ def _multiset(rows):
 
 
 @pytest.mark.parametrize("which", ["small_root", "odd_root"])
-def test_extract_matches_reference(spark, request, which):
+def test_extract_matches_brute_force(spark, request, which):
     root = request.getfixturevalue(which)
     got = ingest_jobs.extract_archives(spark, root).collect()
     assert _multiset(got) == _multiset(raw_rows(root))
 
 
 @pytest.mark.parametrize("which", ["small_root", "odd_root"])
-def test_typed_rows_match_reference(spark, request, which):
+def test_typed_rows_match_brute_force(spark, request, which):
     root = request.getfixturevalue(which)
     got = ingest_jobs.ingest_archives(spark, root).collect()
     assert _multiset(got) == _multiset(typed_rows(root))
 
 
-def test_dirty_report_matches_reference(spark, odd_root):
+def test_dirty_report_matches_brute_force(spark, odd_root):
     got = {(r["path"], r["column"]): r["n_bad"] for r in ingest_jobs.dirty_field_report(spark, odd_root).collect()}
     assert got == dirty_counts(odd_root)
     assert got, "the odd tables carry malformed delay fields"

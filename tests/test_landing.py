@@ -9,7 +9,7 @@ from __future__ import annotations
 import pyarrow as pa
 import pytest
 
-from archive_reference import typed_rows
+from archive_bruteforce import typed_rows
 from compare import assert_same_rows_on, connect
 from delaymart.plans import ingest_jobs
 from delaymart.plans.landing import MissingMonthError

@@ -12,7 +12,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from archive_reference import typed_rows
+from archive_bruteforce import typed_rows
 from compare import _norm, assert_same_rows
 from delaymart.operators.enrich import prepare_lookup
 from delaymart.plans import ingest_jobs, loads
