@@ -42,10 +42,13 @@ def late_label(flights: DataFrame, minutes: float = LATE_MINUTES) -> DataFrame:
 
 
 def delay_risk_pipeline(reg_param: float = 0.001, max_iter: int = 60) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="frequencyDesc")
-        for c in CATEGORICAL + SCHEDULE
-    ]
+    # One indexer over all columns: the category counts come from one pass.
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL + SCHEDULE,
+        outputCols=[f"{c}_ix" for c in CATEGORICAL + SCHEDULE],
+        handleInvalid="keep",
+        stringOrderType="frequencyDesc",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL + SCHEDULE],
         outputCols=[f"{c}_oh" for c in CATEGORICAL + SCHEDULE],
@@ -55,7 +58,7 @@ def delay_risk_pipeline(reg_param: float = 0.001, max_iter: int = 60) -> Pipelin
         inputCols=[f"{c}_oh" for c in CATEGORICAL + SCHEDULE] + ["log_distance"], outputCol="features"
     )
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
-    return Pipeline(stages=indexers + [encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def delay_risk(
