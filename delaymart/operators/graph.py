@@ -2,10 +2,11 @@
 
 Both are iterative DataFrame jobs over the route graph.  Flights are first
 reduced to one weighted edge per route (a map-side combined aggregate), so
-every iteration works on routes and airports, never on flights.  Lineage is
-cut with a reliable checkpoint (in the session's checkpoint folder) each
-iteration, so a lost executor recomputes at most one iteration and plans do
-not grow.  The rank table is broadcast to the edge
+every iteration works on routes and airports, never on flights.  Each
+iteration's table is written to the run folder under the shared checkpoint
+folder (PageRank) or reliably checkpointed (components), so lineage is cut
+every iteration, a lost executor recomputes at most one iteration, and plans
+do not grow.  The rank table is broadcast to the edge
 join only while its row count, checked up front, is within a fixed budget.
 """
 
@@ -15,6 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaymart.workspace import run_folder
+
 MAX_BROADCAST_NODES = 2_000_000
 CHECK_EVERY = 5
 
@@ -30,6 +33,12 @@ def route_nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
 
 
+def _store(df: DataFrame, path: str) -> DataFrame:
+    """Write one iteration's table to the run folder and read it back as a plan leaf."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _maybe_broadcast(df: DataFrame, n: int) -> DataFrame:
     return F.broadcast(df) if n <= MAX_BROADCAST_NODES else df
 
@@ -61,27 +70,24 @@ def pagerank(
     has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     nodes = nodes.join(has_out, "id", "left").select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
     nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
-    ranks = nodes.select("id", "has_out", F.lit(1.0 / n).alias("r")).checkpoint()
+    work = run_folder(spark, "pagerank")
+    ranks = _store(nodes.select("id", "has_out", F.lit(1.0 / n).alias("r")), f"{work}/ranks-0")
     base = (1.0 - damping) / n
     for i in range(1, max_iter + 1):
-        # ``ranks`` is a checkpointed leaf, so using it twice (edge
-        # contributions and the rank mass of airports without departures)
-        # does not grow the plan.
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("r"), F.lit(0.0)).alias("dm"))
+        # ``ranks`` is read from a written table, so using it for the rank
+        # mass of airports without departures and for the edge
+        # contributions does not grow the plan.  That mass is one number.
+        dangling = ranks.where(~F.col("has_out")).agg(F.sum("r")).first()[0] or 0.0
         contrib = (
             norm.join(_maybe_broadcast(ranks.select(F.col("id").alias("src"), "r"), n), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("r") * F.col("p")).alias("c"))
         )
-        new = (
-            nodes.join(contrib, "id", "left")
-            .crossJoin(F.broadcast(dangling))
-            .select(
-                "id", "has_out",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("dm") / F.lit(n))).alias("r"),
-            )
-            .checkpoint()
+        step = nodes.join(contrib, "id", "left").select(
+            "id", "has_out",
+            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("r"),
         )
+        new = _store(step, f"{work}/ranks-{i}")
         if i % CHECK_EVERY == 0 or i == max_iter:
             delta = (
                 new.join(_maybe_broadcast(ranks.select("id", F.col("r").alias("old")), n), "id")
