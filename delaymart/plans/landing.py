@@ -33,11 +33,12 @@ class LandingReport:
 
 def archive_periods(archives: DataFrame) -> list[tuple[int, int]]:
     """Distinct load periods of the archives, read from their paths only."""
-    rows = arch.with_period(archives.select("path")).select("path", *LOAD_PERIOD).collect()
-    bad = [r["path"] for r in rows if r["load_year"] is None or r["load_month"] is None]
+    with_p = arch.with_period(archives.select("path"))
+    no_period = F.col("load_year").isNull() | F.col("load_month").isNull()
+    bad = [r["path"] for r in with_p.where(no_period).select("path").limit(5).collect()]
     if bad:
-        raise arch.ArchiveError(f"archive paths without a _YYYY_M.zip period: {bad[:5]}")
-    return sorted({(r["load_year"], r["load_month"]) for r in rows})
+        raise arch.ArchiveError(f"archive paths without a _YYYY_M.zip period: {bad}")
+    return sorted((r["load_year"], r["load_month"]) for r in with_p.select(*LOAD_PERIOD).distinct().collect())
 
 
 def store_history(landed: DataFrame, path: str) -> None:
