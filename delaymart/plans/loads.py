@@ -44,17 +44,23 @@ def rollup_fact(flights: DataFrame, carriers: DataFrame, airports: DataFrame, ch
     return daily_rollups(named)
 
 
-def check_rollups(unified: DataFrame) -> None:
-    """Fail when, in some month, the three rollups count different flights.
+def check_rollups(unified: DataFrame, flights: DataFrame | None = None) -> None:
+    """Fail when, in some month, a rollup does not account for every flight.
 
-    Works on the aggregated rows only, never on the flights again.
+    The three rollups must count the same flights per month; with
+    ``flights`` given, that count must also equal the month's input rows,
+    counted before any join (a pass over two columns), so a join that
+    multiplied or lost rows stops the load before anything is written.
     """
     per_month = unified.groupBy("Year", "Month").pivot("rollup", ROLLUP_KINDS).agg(F.sum("n_flights"))
-    bad = per_month.where(
-        ~(F.col("airline").eqNullSafe(F.col("origin")) & F.col("airline").eqNullSafe(F.col("dest")))
-    ).limit(5).collect()
+    agree = F.col("airline").eqNullSafe(F.col("origin")) & F.col("airline").eqNullSafe(F.col("dest"))
+    if flights is not None:
+        rows = flights.groupBy("Year", "Month").agg(F.count(F.lit(1)).alias("n_rows"))
+        per_month = per_month.join(rows, ["Year", "Month"], "full")
+        agree = agree & F.col("airline").eqNullSafe(F.col("n_rows"))
+    bad = per_month.where(~agree).limit(5).collect()
     if bad:
-        raise InconsistentRollupError(f"rollups disagree on flight counts: {[r.asDict() for r in bad]}")
+        raise InconsistentRollupError(f"rollups do not account for every flight: {[r.asDict() for r in bad]}")
 
 
 def table_paths(warehouse: str) -> dict[str, str]:
@@ -102,7 +108,7 @@ def rebuild(
     """
     unified = rollup_fact(flights, carriers, airports, check_unique).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        check_rollups(unified)
+        check_rollups(unified, flights if check_unique else None)
         paths = table_paths(warehouse)
         for kind in ROLLUP_KINDS:
             overwrite_table(split_rollup(unified, kind), paths[kind], partition_by=ROLLUP_PARTITIONS)
@@ -148,7 +154,7 @@ def load_month(
     month_rows = flights.where((F.col("Year") == year) & (F.col("Month") == month))
     unified = rollup_fact(month_rows, carriers, airports, check_unique).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        check_rollups(unified)
+        check_rollups(unified, month_rows if check_unique else None)
         paths = table_paths(warehouse)
         for kind in ROLLUP_KINDS:
             rows = split_rollup(unified, kind)
@@ -178,9 +184,10 @@ def reload_months(
     cond = F.lit(False)
     for y, m in months:
         cond = cond | ((F.col("Year") == y) & (F.col("Month") == m))
-    unified = rollup_fact(flights.where(cond), carriers, airports, check_unique).persist(StorageLevel.MEMORY_AND_DISK)
+    month_rows = flights.where(cond)
+    unified = rollup_fact(month_rows, carriers, airports, check_unique).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        check_rollups(unified)
+        check_rollups(unified, month_rows if check_unique else None)
         paths = table_paths(warehouse)
         for kind in ROLLUP_KINDS:
             replace_partitions(split_rollup(unified, kind), paths[kind], ROLLUP_PARTITIONS, months)

@@ -135,6 +135,8 @@ def test_duplicate_code_fails_unless_allowed(spark, raw):
     unified = loads.rollup_fact(flights, carriers, airports, check_unique=False)
     totals = {r["rollup"]: r["n"] for r in unified.groupBy("rollup").agg(F.sum("n_flights").alias("n")).collect()}
     assert totals == {"airline": 12, "origin": 12, "dest": 12}
+    with pytest.raises(loads.InconsistentRollupError):
+        loads.check_rollups(unified, flights)
 
 
 def test_reordered_columns_bind_by_name(spark, raw):
