@@ -181,3 +181,15 @@ def test_forecast_equals_weekday_means_of_the_last_eight_weeks(spark, small_root
         n, arr = expected.get((name, row.FlightDate.weekday()), (0, 0.0))
         assert abs(row.n_flights_forecast - n) < 1e-9 and abs(row.arr_delay_forecast - arr) < 1e-9
     assert {(a if isinstance(a, str) else None) for a in df["airlane_name"]} == {k[0] for k in expected}
+
+
+def test_daily_sketches_union_to_monthly_counts(spark, medium_root):
+    got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in estimate_jobs.daily_airline_sketches(spark, medium_root).collect()}
+    exact = _q(medium_root, """
+        SELECT Year, Month, c.Description, count(DISTINCT Tail_Number), count(*)
+        FROM ontime_landed f LEFT JOIN carrier_lookup c ON f.Reporting_Airline = c.Code GROUP BY ALL""")
+    assert len(got) == len(exact)
+    for y, m, name, n_tails, n in exact:
+        approx, flights = got[(y, m, name)]
+        assert flights == n
+        assert approx == n_tails if n_tails <= 100 else abs(approx - n_tails) <= 0.05 * n_tails
