@@ -115,3 +115,48 @@ def test_new_month_pickup_matches_a_batch_rebuild(spark, small_root, scratch):
     got = loads.read_rollups(spark, warehouse).collect()
     want = ingest_jobs.ingest_and_rebuild(spark, small_root).collect()
     assert _multiset(got) == _multiset(want)
+
+
+def test_late_cut_boundary_is_exact(spark, small_root, scratch):
+    import datetime as dt
+
+    from delaymart.schemas import LANDED_SCHEMA
+
+    # Made-up flights on one day: landed at the cut-off instant (kept) and one
+    # second after it (dropped), plus one landed early.
+    day = dt.date(2023, 3, 1)
+    cutoff = dt.datetime(2023, 4, 11, 0, 0, 0, tzinfo=dt.timezone.utc)
+    base = [2023, 1, 3, 1, 3, day, "AA", "N1", 1, 10001, "AAA", "A, AA", 10002, "BBB", "B, BB", 900,
+            1.0, 1.0, 2.0, 2.0, 0.0, 0.0, 100.0, 2023, 3]
+    rows = [
+        tuple(base + [cutoff]),
+        tuple(base + [cutoff + dt.timedelta(seconds=1)]),
+        tuple(base + [dt.datetime(2023, 3, 5, tzinfo=dt.timezone.utc)]),
+    ]
+    folder = os.path.join(scratch, "landing")
+    spark.createDataFrame(rows, LANDED_SCHEMA).coalesce(1).write.parquet(folder)
+    carriers = prepare_lookup(tables.read_carriers(spark, small_root), "carrier")
+    out = os.path.join(scratch, "out")
+    jobs.late_cut_daily_airline(
+        sources.landed_stream(spark, folder), carriers, f"{out}/timeseries_agg_airlane", f"{out}/dropped", f"{out}/_ck"
+    )
+    result = loads.read_rollup_table(spark, out, "airline").collect()
+    assert [r["n_flights"] for r in result] == [2]
+    assert spark.read.parquet(f"{out}/dropped").agg(F.sum("n_dropped")).first()[0] == 1
+
+
+def test_landing_stream_feeds_the_late_cut_stream(spark, small_root, scratch):
+    # The landed table written by the archive stream is itself a stream source.
+    landing_dir = os.path.join(scratch, "zips")
+    os.makedirs(landing_dir)
+    _write_archives(small_root, landing_dir)
+    landed = os.path.join(scratch, "landed")
+    jobs.land_archive_stream(sources.archive_file_stream(spark, landing_dir), landed, f"{scratch}/_ck1")
+    carriers = prepare_lookup(tables.read_carriers(spark, small_root), "carrier")
+    out = os.path.join(scratch, "out")
+    jobs.late_cut_daily_airline(
+        sources.landed_stream(spark, landed), carriers, f"{out}/timeseries_agg_airlane", f"{out}/dropped", f"{out}/_ck2"
+    )
+    kept = loads.read_rollup_table(spark, out, "airline").agg(F.sum("n_flights")).first()[0]
+    dropped = spark.read.parquet(f"{out}/dropped").agg(F.sum("n_dropped")).first()[0] or 0
+    assert kept + dropped == len(typed_rows(small_root))
