@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from delaymart.operators import enrich, rollups
 from delaymart.plans import loads, sinks
-from delaymart.plans.common import airport_name_sql, lookups, named_flights
+from delaymart.plans.common import airport_name_sql, carriers_only, lookups, named_flights
 from delaymart.schemas import AIRLINE_NAME, DEST_NAME, ORIGIN_NAME, ROLLUP_INPUT_COLUMNS
 from delaymart.sources import tables
 from delaymart.workspace import run_folder
@@ -255,13 +255,23 @@ SINK_OVERWRITE_SQL = DAILY_BY_AIRLINE_SQL
 
 
 def sink_overwrite(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Overwrite a stored airline rollup table that already holds rows, and read it back."""
+    """Overwrite a stored airline rollup table that already holds rows, and read it back.
+
+    The table first holds what an earlier load wrote: the rollup of the
+    files landed in the first load year only.  Overwriting it with the
+    rollup of every landed flight must leave exactly the new rows.
+    """
     warehouse = warehouse or run_folder(spark, "sink_overwrite")
     path = f"{warehouse}/timeseries_agg_airlane"
-    result = daily_by_airline(spark, root)
-    stale = result.where(F.col("Month") <= 2).withColumn("n_flights", F.col("n_flights") + 1000)
-    sinks.overwrite_table(stale, path, partition_by=loads.ROLLUP_PARTITIONS)
-    sinks.overwrite_table(result, path, partition_by=loads.ROLLUP_PARTITIONS)
+    landed = tables.read_landed(spark, root)
+    carriers = carriers_only(spark, root)
+    first_year = landed.agg(F.min("load_year")).first()[0]
+    earlier = landed.where(F.col("load_year") == F.lit(first_year)).select(*ROLLUP_READ, "Reporting_Airline")
+    sinks.overwrite_table(
+        rollups.daily_rollup(enrich.attach_carrier(earlier, carriers), AIRLINE_NAME),
+        path, partition_by=loads.ROLLUP_PARTITIONS,
+    )
+    sinks.overwrite_table(daily_by_airline(spark, root), path, partition_by=loads.ROLLUP_PARTITIONS)
     return loads.read_rollup_table(spark, warehouse, "airline")
 
 
