@@ -107,15 +107,13 @@ def replace_partitions(
             .partitionBy(*partition_by)
             .save(path)
         )
-    spark = df.sparkSession
     for values in wanted:
         if values in present:
             continue
-        _empty_partition(spark, df, path, partition_by, values, fmt, options)
+        _empty_partition(df, path, partition_by, values, fmt, options)
 
 
 def _empty_partition(
-    spark: SparkSession,
     df: DataFrame,
     path: str,
     partition_by: list[str],
