@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from delaymart.functions import flight_day_epoch_seconds
@@ -144,37 +145,10 @@ def pick_up_new_months(
     rows it gained or lost) is recomputed whole in all three rollups.  All
     writes replace partitions, so a replayed batch leaves the same tables.
     """
-    spark = archives.sparkSession
-    landed_path = f"{warehouse}/ontime_landed"
-    log_path = f"{warehouse}/_archive_rows"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        periods = landing.archive_periods(batch)
-        if not periods:
-            return
-        raw = arch.extract_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            typed = arch.type_rows(raw).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            keys = sorted({(p[0], p[1], batch_id) for p in periods})
-            sinks.replace_partitions(typed, log_path, LOAD_PERIOD + ["batch_id"], keys, cluster=False)
-        finally:
-            raw.unpersist()
-        in_periods = F.lit(False)
-        for y, m in periods:
-            in_periods = in_periods | ((F.col("load_year") == y) & (F.col("load_month") == m))
-        before = landing.read_history(spark, landed_path).where(in_periods)
-        logged = spark.read.parquet(log_path).where(in_periods).select(*LANDED_COLUMNS)
-        months = {
-            (r["Year"], r["Month"])
-            for r in before.select("Year", "Month").union(logged.select("Year", "Month")).distinct().collect()
-        }
-        logged = logged.select(*[F.col(c).cast(t) for c, t in zip(LANDED_COLUMNS, _LANDED_TYPES)])
-        sinks.replace_partitions(logged, landed_path, LOAD_PERIOD, periods, cluster=False)
-        history = tables.scan_history(landing.read_history(spark, landed_path))
-        loads.reload_months(history, carriers, airports, warehouse, sorted(m for m in months if None not in m))
-
     query = (
-        archives.writeStream.foreachBatch(process)
+        archives.writeStream.foreachBatch(
+            lambda batch, batch_id: pickup_batch(batch, batch_id, carriers, airports, warehouse)
+        )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -182,6 +156,52 @@ def pick_up_new_months(
     query.awaitTermination()
 
 
+def _read_months(spark: SparkSession, path: str) -> set[tuple[int, int]]:
+    try:
+        return {(r["Year"], r["Month"]) for r in spark.read.parquet(path).collect()}
+    except AnalysisException:
+        return set()
+
+
+def pickup_batch(batch: DataFrame, batch_id: int, carriers: DataFrame, airports: DataFrame, warehouse: str) -> None:
+    """One micro-batch of :func:`pick_up_new_months`; replaying it leaves the same tables.
+
+    The flight months to refresh are written under the batch id before the
+    landed periods are replaced, so a replay after a failure between the two
+    steps still refreshes months whose late rows the replacement removed.
+    """
+    spark = batch.sparkSession
+    landed_path = f"{warehouse}/ontime_landed"
+    log_path = f"{warehouse}/_archive_rows"
+    months_path = f"{warehouse}/_batch_months/batch_id={batch_id}"
+    periods = landing.archive_periods(batch)
+    if not periods:
+        return
+    raw = arch.extract_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        typed = arch.type_rows(raw).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        keys = sorted({(p[0], p[1], batch_id) for p in periods})
+        sinks.replace_partitions(typed, log_path, LOAD_PERIOD + ["batch_id"], keys, cluster=False)
+    finally:
+        raw.unpersist()
+    in_periods = F.lit(False)
+    for y, m in periods:
+        in_periods = in_periods | ((F.col("load_year") == y) & (F.col("load_month") == m))
+    before = landing.read_history(spark, landed_path).where(in_periods)
+    logged = spark.read.parquet(log_path).where(in_periods).select(*LANDED_COLUMNS)
+    months = {
+        (r["Year"], r["Month"])
+        for r in before.select("Year", "Month").union(logged.select("Year", "Month")).distinct().collect()
+        if r["Year"] is not None and r["Month"] is not None
+    }
+    months |= _read_months(spark, months_path)
+    spark.createDataFrame(sorted(months), "Year int, Month int").write.mode("overwrite").parquet(months_path)
+    logged = logged.select(*[F.col(c).cast(t) for c, t in zip(LANDED_COLUMNS, _LANDED_TYPES)])
+    sinks.replace_partitions(logged, landed_path, LOAD_PERIOD, periods, cluster=False)
+    history = tables.scan_history(landing.read_history(spark, landed_path))
+    loads.reload_months(history, carriers, airports, warehouse, sorted(months))
+
+
 def new_month_pickup(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Land each newly delivered month from a file stream and refresh its rollups.
 

@@ -160,3 +160,49 @@ def test_landing_stream_feeds_the_late_cut_stream(spark, small_root, scratch):
     kept = loads.read_rollup_table(spark, out, "airline").agg(F.sum("n_flights")).first()[0]
     dropped = spark.read.parquet(f"{out}/dropped").agg(F.sum("n_dropped")).first()[0] or 0
     assert kept + dropped == len(typed_rows(small_root))
+
+
+def test_pickup_batch_replayed_after_a_failure(spark, small_root, scratch, monkeypatch):
+    from delaymart.plans import landing
+
+    archives = tables.read_archives(spark, small_root)
+    carriers, airports = tables.read_carriers(spark, small_root), tables.read_airports(spark, small_root)
+
+    # A made-up late row: flight month 2023-09 in the 2023-12 file.  The
+    # re-delivery of 2023-12 does not carry it, so landing removes it and
+    # September's rollups must be refreshed, also after a failed attempt.
+    landed = tables.read_landed(spark, small_root)
+    late = landed.where("load_year = 2023 AND load_month = 12").limit(1).selectExpr(
+        *[c if c not in ("Month", "FlightDate", "Quarter") else
+          {"Month": "9 AS Month", "FlightDate": "DATE'2023-09-30' AS FlightDate", "Quarter": "3 AS Quarter"}[c]
+          for c in landed.columns]
+    )
+    history = landed.unionByName(late)
+
+    def fresh(name):
+        wh = os.path.join(scratch, name)
+        landing.store_history(history, f"{wh}/ontime_landed")
+        loads.rebuild(tables.scan_history(landing.read_history(spark, f"{wh}/ontime_landed")), carriers, airports, wh)
+        return wh
+
+    clean = fresh("clean")
+    jobs.pickup_batch(archives, 0, carriers, airports, clean)
+
+    crashed = fresh("crashed")
+    real_reload = loads.reload_months
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("executor lost")
+
+    monkeypatch.setattr(loads, "reload_months", fail)
+    try:
+        jobs.pickup_batch(archives, 0, carriers, airports, crashed)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(loads, "reload_months", real_reload)
+    jobs.pickup_batch(archives, 0, carriers, airports, crashed)
+
+    assert _multiset(loads.read_rollups(spark, crashed).collect()) == _multiset(loads.read_rollups(spark, clean).collect())
+    september = loads.read_rollups(spark, clean).where("Year = 2023 AND Month = 9 AND rollup = 'airline'")
+    expected = spark.read.parquet(f"{small_root}/ontime_landed.parquet").where("Year = 2023 AND Month = 9").count()
+    assert september.agg(F.sum("n_flights")).first()[0] == expected
