@@ -188,3 +188,29 @@ def test_zipped_months_beside_a_readme(spark, raw):
     carriers, airports = _lookups(spark, raw)
     loads.rebuild(flights, carriers, airports, f"{raw}/out")
     assert _tables(spark, f"{raw}/out") == EXPECTED
+
+
+def test_stale_lookup_only_affects_the_reloaded_month(spark, raw):
+    carriers, airports = _lookups(spark, raw)
+    flights = csv_files.scan_flight_files(spark, f"{raw}/raw/flights")
+    loads.rebuild(flights, carriers, airports, f"{raw}/out")
+    _write(raw, "raw/airlines.csv", AIRLINES.replace("AA,Alpha Air\n", ""))
+    carriers, _ = _lookups(spark, raw)
+    loads.load_month(flights, carriers, airports, f"{raw}/out", 2020, 4)
+    got = _tables(spark, f"{raw}/out")["airline"]
+    assert (A1, None, 1, 0.0, 3.0) in got
+    assert (D1, "Alpha Air", 3, 10.0, 20.0) in got
+
+
+def test_stray_row_in_a_monthly_file_is_not_misfiled(spark, raw):
+    # A January flight delivered in the April file: the April increment
+    # selects flights by their own month, so it neither counts the row
+    # under April nor touches January.
+    stray = JANUARY.splitlines()[7]
+    _write(raw, "raw/flights/2020/04.csv", APRIL + stray + "\n")
+    carriers, airports = _lookups(spark, raw)
+    loads.rebuild(csv_files.scan_flight_files(spark, f"{raw}/raw/flights/2020/01.csv"), carriers, airports, f"{raw}/out")
+    flights = csv_files.scan_flight_files(spark, f"{raw}/raw/flights")
+    report = loads.load_month(flights, carriers, airports, f"{raw}/out", 2020, 4)
+    assert report.months == [(2020, 4)]
+    assert _tables(spark, f"{raw}/out") == EXPECTED
