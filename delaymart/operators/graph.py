@@ -46,7 +46,7 @@ def _maybe_broadcast(df: DataFrame, n: int) -> DataFrame:
 def pagerank(
     flights: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-11,
+    tol: float = 1e-10,
     max_iter: int = 500,
 ) -> DataFrame:
     """Weighted PageRank of the route graph, iterated to a fixed point.
