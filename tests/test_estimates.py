@@ -193,3 +193,18 @@ def test_daily_sketches_union_to_monthly_counts(spark, medium_root):
         approx, flights = got[(y, m, name)]
         assert flights == n
         assert approx == n_tails if n_tails <= 100 else abs(approx - n_tails) <= 0.05 * n_tails
+
+
+def test_route_percentiles_within_rank_bounds(spark, small_root):
+    got = {(r[0], r[1], r[2], r[3]): r for r in estimate_jobs.route_delay_percentiles(spark, small_root).collect()}
+    rows = _q(small_root, """
+        SELECT Year, Month, OriginAirportID, DestAirportID, list(ArrDelayMinutes ORDER BY ArrDelayMinutes)
+        FROM ontime_landed WHERE ArrDelayMinutes IS NOT NULL GROUP BY ALL""")
+    assert len(got) == len(rows)
+    for y, m, o, d, values in rows:
+        r = got[(y, m, o, d)]
+        n = len(values)
+        assert r["n_recorded"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            ranks = [i + 1 for i, v in enumerate(values) if v == r[col]]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1e-9
