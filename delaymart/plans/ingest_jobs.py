@@ -78,10 +78,16 @@ def land_months_replace(spark: SparkSession, root: str, warehouse: str | None =
 
 
 def ingest_and_rebuild(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Land all archives, then rebuild the three daily rollups from the merged history."""
+    """Land all archives, then rebuild the three daily rollups from the merged history.
+
+    The merged history (periods no archive delivers, plus every archive
+    row) is written once as the landed table, then rolled up.
+    """
     warehouse = warehouse or run_folder(spark, "ingest_and_rebuild")
-    path = _staged_history(spark, root, warehouse)
-    landing.land_archives(tables.read_archives(spark, root), path)
+    path = f"{warehouse}/ontime_landed"
+    landing.store_history(
+        landing.merged_history(tables.read_landed(spark, root), tables.read_archives(spark, root)), path
+    )
     merged = tables.scan_history(landing.read_history(spark, path))
     loads.rebuild(merged, tables.read_carriers(spark, root), tables.read_airports(spark, root), warehouse)
     return loads.read_rollups(spark, warehouse)

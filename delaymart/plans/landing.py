@@ -73,6 +73,21 @@ def land_archives(archives: DataFrame, landed_path: str) -> LandingReport:
     return LandingReport(periods=periods, dirty=dirty)
 
 
+def merged_history(landed: DataFrame, archives: DataFrame) -> DataFrame:
+    """The landed rows after landing ``archives``, as one lazy table.
+
+    Rows of periods no archive delivers are kept; every archive row is
+    added.  Writing this once equals storing the history and then replacing
+    the archives' periods, with half the writing.
+    """
+    periods = archive_periods(archives)
+    delivered = F.lit(False)
+    for y, m in periods:
+        delivered = delivered | ((F.col("load_year") == y) & (F.col("load_month") == m))
+    kept = landed.select(*LANDED_COLUMNS).where(~delivered)
+    return kept.unionByName(arch.type_rows(arch.extract_rows(archives)))
+
+
 def archives_in_range(archives: DataFrame, first: tuple[int, int], last: tuple[int, int]) -> DataFrame:
     with_p = arch.with_period(archives)
     idx = month_index("load_year", "load_month")
