@@ -65,6 +65,31 @@ def prepare_lookup(lookup: DataFrame, name: str, key: str = "Code", check_unique
     return lookup
 
 
+def prepare_lookups(
+    carriers: DataFrame, airports: DataFrame, check_unique: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`prepare_lookup` for both lookups, with their figures taken in one job."""
+    def per_code(df: DataFrame, kind: str) -> DataFrame:
+        return df.groupBy(F.col("Code").cast("string").alias("code")).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.coalesce(F.length("Description"), F.lit(0)) + F.lit(16)).alias("bytes"),
+        ).withColumn("lookup", F.lit(kind))
+
+    both = per_code(carriers, "carrier").unionByName(per_code(airports, "airport"))
+    rows = both.groupBy("lookup").agg(
+        F.sum("n").alias("rows"), F.count_if(F.col("n") > 1).alias("dups"), F.sum("bytes").alias("bytes")
+    ).collect()
+    stats = {r["lookup"]: LookupStats(int(r["rows"]), int(r["dups"]), int(r["bytes"])) for r in rows}
+    out = []
+    for df, kind in ((carriers, "carrier"), (airports, "airport")):
+        st = stats.get(kind, LookupStats(0, 0, 0))
+        if check_unique and st.duplicate_codes:
+            raise DuplicateCodeError(f"{kind} lookup has {st.duplicate_codes} code(s) occurring more than once")
+        fits = st.rows <= MAX_BROADCAST_ROWS and st.text_bytes <= MAX_BROADCAST_BYTES
+        out.append(F.broadcast(df) if fits else df)
+    return out[0], out[1]
+
+
 def carrier_dim(carriers: DataFrame) -> DataFrame:
     """Airline dimension: the carrier lookup with join-ready names.
 

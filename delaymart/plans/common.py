@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from delaymart.operators.enrich import attach_names, prepare_lookup
+from delaymart.operators.enrich import attach_names, prepare_lookup, prepare_lookups
 from delaymart.sources.tables import read_airports, read_carriers, read_landed
 
 # DuckDB expression for an airport name, used by the SQL that states what
@@ -19,9 +19,7 @@ def airport_name_sql(column: str) -> str:
 
 def lookups(spark: SparkSession, root: str, check_unique: bool = True) -> tuple[DataFrame, DataFrame]:
     """Both lookups, validated and marked for broadcast when they fit."""
-    carriers = prepare_lookup(read_carriers(spark, root), "carrier", check_unique=check_unique)
-    airports = prepare_lookup(read_airports(spark, root), "airport", check_unique=check_unique)
-    return carriers, airports
+    return prepare_lookups(read_carriers(spark, root), read_airports(spark, root), check_unique=check_unique)
 
 
 def carriers_only(spark: SparkSession, root: str) -> DataFrame:
@@ -42,6 +40,10 @@ def named_flights(spark: SparkSession, root: str, roles: tuple[str, ...], column
         keys = {"airline": "Reporting_Airline", "origin": "OriginAirportID", "dest": "DestAirportID"}
         needed = list(dict.fromkeys(columns + [keys[r] for r in roles]))
         landed = landed.select(*needed)
-    carriers = carriers_only(spark, root) if "airline" in roles else None
-    airports = airports_only(spark, root) if ("origin" in roles or "dest" in roles) else None
+    needs_airports = "origin" in roles or "dest" in roles
+    if "airline" in roles and needs_airports:
+        carriers, airports = lookups(spark, root)
+    else:
+        carriers = carriers_only(spark, root) if "airline" in roles else None
+        airports = airports_only(spark, root) if needs_airports else None
     return attach_names(landed, carriers, airports, roles)

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaymart.operators.enrich import attach_names, prepare_lookup
+from delaymart.operators.enrich import attach_names, prepare_lookups
 from delaymart.operators.rollups import daily_rollups, split_rollup
 from delaymart.plans.sinks import append_table, overwrite_table, read_back, replace_partitions
 from delaymart.schemas import ROLLUP_KINDS, ROLLUP_TABLES, UNIFIED_ROLLUP_COLUMNS, rollup_columns
@@ -38,8 +38,7 @@ class LoadReport:
 
 def rollup_fact(flights: DataFrame, carriers: DataFrame, airports: DataFrame, check_unique: bool = True) -> DataFrame:
     """All three daily rollups of ``flights`` as one ``rollup``-tagged table."""
-    carriers = prepare_lookup(carriers, "carrier", check_unique=check_unique)
-    airports = prepare_lookup(airports, "airport", check_unique=check_unique)
+    carriers, airports = prepare_lookups(carriers, airports, check_unique=check_unique)
     named = attach_names(flights, carriers, airports)
     return daily_rollups(named)
 
