@@ -56,20 +56,24 @@ def pagerank(
     until the L1 change is below ``tol`` (checked every few iterations).
     """
     spark = flights.sparkSession
-    edges = route_edges(flights)
+    # One pass over the flights: everything below derives from the routes.
+    edges = route_edges(flights).persist(StorageLevel.MEMORY_AND_DISK)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = (
         edges.join(out_w, "src")
         .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    nodes = route_nodes(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
+    nodes = (
+        route_nodes(edges)
+        .join(has_out, "id", "left")
+        .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("id").cast("int").alias("airport_id"), F.lit(0.0).alias("pagerank"))
-    has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    nodes = nodes.join(has_out, "id", "left").select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
     work = run_folder(spark, "pagerank")
     ranks = _store(nodes.select("id", "has_out", F.lit(1.0 / n).alias("r")), f"{work}/ranks-0")
     base = (1.0 - damping) / n
@@ -99,6 +103,9 @@ def pagerank(
                 break
         else:
             ranks = new
+    # The result reads the last written rank table, not the cached inputs.
+    for cached in (norm, nodes, edges):
+        cached.unpersist()
     return ranks.select(F.col("id").cast("int").alias("airport_id"), F.col("r").alias("pagerank"))
 
 
@@ -137,6 +144,8 @@ def connected_components(flights: DataFrame, max_iter: int = 1000) -> DataFrame:
         labels = jumped
         if not changed:
             break
+    # Labels are checkpointed; the cached edges are no longer needed.
+    edges.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("id").cast("int").alias("airport_id"),
