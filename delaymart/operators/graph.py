@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from delaymart.workspace import run_folder
 
 MAX_BROADCAST_NODES = 2_000_000
-CHECK_EVERY = 5
 
 
 def route_edges(flights: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def pagerank(
 
     r(v) = (1-d)/V + d * (sum over in-edges r(u) w(u,v)/out(u) + dangling/V),
     where dangling is the rank of airports without departures.  Iterates
-    until the L1 change is below ``tol`` (checked every few iterations).
+    until the L1 change between iterations is below ``tol``.
     """
     spark = flights.sparkSession
     # One pass over the flights: everything below derives from the routes.
@@ -76,12 +75,10 @@ def pagerank(
         return nodes.select(F.col("id").cast("int").alias("airport_id"), F.lit(0.0).alias("pagerank"))
     work = run_folder(spark, "pagerank")
     ranks = _store(nodes.select("id", "has_out", F.lit(1.0 / n).alias("r")), f"{work}/ranks-0")
+    # Rank mass of airports without departures: one number per iteration.
+    dangling = ranks.where(~F.col("has_out")).agg(F.sum("r")).first()[0] or 0.0
     base = (1.0 - damping) / n
     for i in range(1, max_iter + 1):
-        # ``ranks`` is read from a written table, so using it for the rank
-        # mass of airports without departures and for the edge
-        # contributions does not grow the plan.  That mass is one number.
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("r")).first()[0] or 0.0
         contrib = (
             norm.join(_maybe_broadcast(ranks.select(F.col("id").alias("src"), "r"), n), "src")
             .groupBy(F.col("dst").alias("id"))
@@ -92,17 +89,21 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("r"),
         )
         new = _store(step, f"{work}/ranks-{i}")
-        if i % CHECK_EVERY == 0 or i == max_iter:
-            delta = (
-                new.join(_maybe_broadcast(ranks.select("id", F.col("r").alias("old")), n), "id")
-                .agg(F.sum(F.abs(F.col("r") - F.col("old"))))
-                .first()[0]
+        # ``ranks`` and ``new`` are read from written tables, so this join
+        # adds nothing to later plans.  One small job gives the L1 change
+        # and the next iteration's dangling mass.
+        figures = (
+            new.join(_maybe_broadcast(ranks.select("id", F.col("r").alias("old")), n), "id")
+            .agg(
+                F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
+                F.sum(F.when(~F.col("has_out"), F.col("r"))).alias("dangling"),
             )
-            ranks = new
-            if delta is not None and delta < tol:
-                break
-        else:
-            ranks = new
+            .first()
+        )
+        ranks = new
+        dangling = figures["dangling"] or 0.0
+        if figures["delta"] is not None and figures["delta"] < tol:
+            break
     # The result reads the last written rank table, not the cached inputs.
     for cached in (norm, nodes, edges):
         cached.unpersist()
