@@ -172,7 +172,10 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stamp = times[i]
             line = 0
             with _open_csv_bytes(path, content) as member:
-                reader = pacsv.open_csv(member, read_options=read, convert_options=convert)
+                try:
+                    reader = pacsv.open_csv(member, read_options=read, convert_options=convert)
+                except pa.ArrowInvalid as err:
+                    raise ArchiveError(f"archive {path}: CSV member cannot be read: {err}") from None
                 for block in reader:
                     n = block.num_rows
                     if n == 0:

@@ -73,8 +73,10 @@ def test_csv_member_count_is_enforced(spark):
         ("file:/x/ontime_2020_1.zip", dt.datetime(2020, 2, 1), 0, _zip({"readme.html": b"<p>"})),
         ("file:/x/ontime_2020_2.zip", dt.datetime(2020, 3, 1), 0, _zip({"a.csv": b"Year,\n", "b.csv": b"Year,\n"})),
     ]
-    # Made-up bytes that are not a ZIP archive at all.
+    # Made-up bytes that are not a ZIP archive at all, and a ZIP whose CSV
+    # member is empty (not even a header line).
     rows.append(("file:/x/ontime_2020_3.zip", dt.datetime(2020, 4, 1), 0, b"not a zip"))
+    rows.append(("file:/x/ontime_2020_4.zip", dt.datetime(2020, 5, 1), 0, _zip({"m.csv": b""})))
     for row in rows:
         df = spark.createDataFrame([row], ARCHIVE_SCHEMA)
         with pytest.raises(Exception, match=row[0].split("/")[-1]):
