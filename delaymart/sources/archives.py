@@ -10,7 +10,10 @@ name.  Everything after that (typing, period extraction, counting) is
 built-in Spark expressions.
 
 Archives are spread over tasks by Spark (one file per row, packed into
-partitions by size), so extraction runs in parallel across archives.
+partitions by size), so extraction runs in parallel across archives.  One
+archive cannot be split before decompression (a deflate stream is read in
+order), but a binary file row holds at most 2 GB, which bounds the work of
+any one extraction task; a delivery of many rows arrives as many archives.
 """
 
 from __future__ import annotations
