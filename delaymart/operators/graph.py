@@ -4,19 +4,21 @@ Both are iterative DataFrame jobs over the route graph.  Flights are first
 reduced to one weighted edge per route (a map-side combined aggregate), so
 every iteration works on routes and airports, never on flights.  Each
 iteration's table is written to the run folder under the shared checkpoint
-folder (PageRank) or reliably checkpointed (components), so lineage is cut
-every iteration, a lost executor recomputes at most one iteration, and plans
-do not grow.  The rank table is broadcast to the edge
+folder and deleted once the next one is written, so lineage is cut every
+iteration, a lost executor recomputes at most one iteration, and plans do not
+grow.  The rank table is broadcast to the edge
 join only while its row count, checked up front, is within a fixed budget.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delaymart.workspace import run_folder
+from delaymart.workspace import drop_folder, run_folder, store
 
 MAX_BROADCAST_NODES = 2_000_000
 
@@ -32,12 +34,6 @@ def route_nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
 
 
-def _store(df: DataFrame, path: str) -> DataFrame:
-    """Write one iteration's table to the run folder and read it back as a plan leaf."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _maybe_broadcast(df: DataFrame, n: int) -> DataFrame:
     return F.broadcast(df) if n <= MAX_BROADCAST_NODES else df
 
@@ -74,7 +70,7 @@ def pagerank(
     if n == 0:
         return nodes.select(F.col("id").cast("int").alias("airport_id"), F.lit(0.0).alias("pagerank"))
     work = run_folder(spark, "pagerank")
-    ranks = _store(nodes.select("id", "has_out", F.lit(1.0 / n).alias("r")), f"{work}/ranks-0")
+    ranks = store(nodes.select("id", "has_out", F.lit(1.0 / n).alias("r")), f"{work}/ranks-0")
     # Rank mass of airports without departures: one number per iteration.
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("r")).first()[0] or 0.0
     base = (1.0 - damping) / n
@@ -88,7 +84,7 @@ def pagerank(
             "id", "has_out",
             (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("r"),
         )
-        new = _store(step, f"{work}/ranks-{i}")
+        new = store(step, f"{work}/ranks-{i}")
         # ``ranks`` and ``new`` are read from written tables, so this join
         # adds nothing to later plans.  One small job gives the L1 change
         # and the next iteration's dangling mass.
@@ -101,55 +97,107 @@ def pagerank(
             .first()
         )
         ranks = new
+        drop_folder(spark, f"{work}/ranks-{i - 1}")
         dangling = figures["dangling"] or 0.0
         if figures["delta"] is not None and figures["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged to {tol} after {max_iter} iterations")
     # The result reads the last written rank table, not the cached inputs.
     for cached in (norm, nodes, edges):
         cached.unpersist()
     return ranks.select(F.col("id").cast("int").alias("airport_id"), F.col("r").alias("pagerank"))
 
 
-def connected_components(flights: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Connected components of the undirected route graph, labelled by smallest id.
+def components(edges: DataFrame, on_round: Callable[[int], None] | None = None) -> DataFrame:
+    """Connected components of an undirected graph: rows (id, component).
+
+    ``edges`` has two columns of one orderable type; repeated edges, loops
+    and NULL ends (ignored) are fine.  ``component`` is the smallest id that
+    can be reached.  Every node named by an edge appears once.
 
-    Min-label propagation with pointer jumping: each round every airport
-    takes the smallest label among itself and its neighbours, then the label
-    of its label.  Stops when no label changes.
+    Each round every component adopts its smallest neighbour, the pointers
+    are flattened, and the edges are contracted to run between the merged
+    components.  Every component that still has a neighbour merges, so their
+    number at least halves per round, whatever the shape of the graph.
+    ``on_round`` is told the number of each round that starts.
     """
-    pairs = flights.select(F.col("OriginAirportID").alias("a"), F.col("DestAirportID").alias("b")).distinct()
-    edges = (
-        pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .distinct()
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    spark = edges.sparkSession
+    work = run_folder(spark, "components")
+    a, b = edges.columns
+    pairs = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a is not null and b is not null")
+    links = store(
+        pairs.union(pairs.select("b", "a")).distinct(), f"{work}/links-0"
     )
-    labels = edges.groupBy(F.col("a").alias("id")).agg(
-        F.least(F.min("b"), F.first("a")).alias("label")
-    ).checkpoint()
-    for _ in range(max_iter):
-        neighbour_min = (
-            edges.join(labels.select(F.col("id").alias("b"), F.col("label").alias("nl")), "b")
-            .groupBy(F.col("a").alias("id"))
-            .agg(F.min("nl").alias("nl"))
+    labels = links.select(F.col("a").alias("id")).distinct().withColumn("label", F.col("id"))
+    links = links.where("a <> b")
+    turn = 0
+    while not links.isEmpty():
+        turn += 1
+        if on_round:
+            on_round(turn)
+        roots = _flatten(_adopt_smallest(links), f"{work}/roots-{turn}")
+        labels = store(
+            labels.join(roots.select(F.col("id").alias("label"), "root"), "label", "left").select(
+                "id", F.coalesce("root", "label").alias("label")
+            ),
+            f"{work}/labels-{turn}",
         )
-        step = labels.join(neighbour_min, "id").select("id", F.least("label", "nl").alias("label"))
-        jumped = (
-            step.alias("s")
-            .join(step.select(F.col("id").alias("lid"), F.col("label").alias("ll")), F.col("s.label") == F.col("lid"), "left")
-            .select("id", F.least(F.col("label"), F.coalesce("ll", F.col("label"))).alias("label"))
-            .checkpoint()
+        ends = roots.select(F.col("id").alias("a"), F.col("root").alias("ra"))
+        contracted = (
+            links.join(ends, "a")
+            .join(ends.select(F.col("a").alias("b"), F.col("ra").alias("rb")), "b")
+            .where("ra <> rb")
+            .select(F.col("ra").alias("a"), F.col("rb").alias("b"))
+            .distinct()
         )
-        changed = jumped.join(labels.select("id", F.col("label").alias("old")), "id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if not changed:
-            break
-    # Labels are checkpointed; the cached edges are no longer needed.
-    edges.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
+        links = store(contracted, f"{work}/links-{turn}")
+        drop_folder(spark, f"{work}/links-{turn - 1}")
+        drop_folder(spark, f"{work}/roots-{turn}")
+        if turn > 1:
+            drop_folder(spark, f"{work}/labels-{turn - 1}")
+    smallest = labels.groupBy("label").agg(F.min("id").alias("component"))
+    return labels.join(smallest, "label").select("id", "component")
+
+
+def _adopt_smallest(links: DataFrame) -> DataFrame:
+    """Pointers (id, root) to each node's smallest neighbour.
+
+    Such pointers can only form cycles of two nodes that chose each other;
+    the smaller of the two becomes a root.
+    """
+    chosen = links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("root"))
+    back = chosen.select(F.col("id").alias("root"), F.col("root").alias("back"))
+    return chosen.join(back, "root").select(
+        "id", F.when((F.col("back") == F.col("id")) & (F.col("id") < F.col("root")), F.col("id")).otherwise(F.col("root")).alias("root")
+    )
+
+
+def _flatten(pointers: DataFrame, path: str) -> DataFrame:
+    """Follow every pointer to its root, doubling the distance at each step."""
+    spark = pointers.sparkSession
+    step = 0
+    current = store(pointers.withColumn("moved", F.lit(True)), f"{path}/0")
+    while not current.where("moved").isEmpty():
+        up = current.select(F.col("id").alias("root"), F.col("root").alias("above"))
+        current = store(
+            current.join(up, "root").select(
+                "id", F.col("above").alias("root"), (F.col("above") != F.col("root")).alias("moved")
+            ),
+            f"{path}/{step + 1}",
+        )
+        drop_folder(spark, f"{path}/{step}")
+        step += 1
+    return current.select("id", "root")
+
+
+def connected_components(flights: DataFrame) -> DataFrame:
+    """Connected components of the undirected route graph, labelled by smallest id."""
+    routes = flights.select("OriginAirportID", "DestAirportID").distinct()
+    labels = components(routes)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(
         F.col("id").cast("int").alias("airport_id"),
-        F.col("label").cast("int").alias("component_id"),
+        F.col("component").cast("int").alias("component_id"),
         "component_size",
     )

@@ -208,3 +208,15 @@ def test_route_percentiles_within_rank_bounds(spark, small_root):
         for q, col in ((0.5, "p50"), (0.9, "p90")):
             ranks = [i + 1 for i, v in enumerate(values) if v == r[col]]
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_components_of_a_long_path_take_few_rounds(spark):
+    from delaymart.operators.graph import components
+
+    # Neighbouring ids fall along the path, the worst order for spreading labels.
+    path = [0, *range(200, 0, -1)]
+    edges = spark.createDataFrame(list(zip(path, path[1:])) + [(500, 501), (501, 500), (600, 600), (None, 7)], "a int, b int")
+    rounds = []
+    got = {r["id"]: r["component"] for r in components(edges, rounds.append).collect()}
+    assert got == {**dict.fromkeys(path, 0), 500: 500, 501: 500, 600: 600}
+    assert len(rounds) <= 10
