@@ -32,7 +32,7 @@ SCHEMA = "doc_id long, ids array<int>, n_tokens int, losses array<long>, round_t
 SPACE = "▁"  # stands for a space in the vocabulary
 _WORDS = re.compile(f"{SPACE}|\n| *[^ \n{SPACE}]+| +")
 _UNIT = 1000  # scores are whole thousandths, so equal sums compare equal
-_MEMORY = 150_000  # words a task remembers
+_MEMORY = 400_000  # words a task remembers
 
 
 class Vocabulary:
@@ -49,8 +49,16 @@ class Vocabulary:
         normal = {i: (p, s) for i, (p, s) in enumerate(pieces) if i >= special and not first_byte <= i < first_byte + 256}
         ranked = all(float(s).is_integer() for _, s in normal.values())
         cost = {i: math.log(i + 1) if ranked else -s for i, (_, s) in normal.items()}
-        self.edges = {p: (round(-cost[i] * _UNIT), i) for i, (p, _) in normal.items()}
+        self.edges = {p: (min(-1, round(-cost[i] * _UNIT)), i) for i, (p, _) in normal.items()}
         self.longest = max(map(len, self.edges))
+        # The same pieces as a trie: character -> [score or 0 where no piece ends, next characters].
+        self.trie: dict = {}
+        for piece, (score, _) in self.edges.items():
+            below = self.trie
+            for character in piece:
+                node = below.setdefault(character, [0, {}])
+                below = node[1]
+            node[0] = score
         self.unknown = min(score for score, _ in self.edges.values()) - 10 * _UNIT
         self.bytes = [p.replace(SPACE, " ").encode() if i in normal else b"" for i, (p, _) in enumerate(pieces)]
         self.bytes[first_byte : first_byte + 256] = [bytes([b]) for b in range(256)]
@@ -119,19 +127,33 @@ class Vocabulary:
         Seen from the end, the second best leaves the best path at some place
         and goes on in the best way from there.
         """
-        arrivals = self.arrivals(word)
-        forward = self.forward(arrivals)
-        at, path, loss = len(word), None, -1
+        trie, size, never = self.trie, len(word), -(1 << 60)
+        best, second, back = [never] * (size + 1), [never] * (size + 1), [0] * (size + 1)
+        best[0] = 0
+        unknown = (self.unknown, {})
+        for start in range(size):
+            so_far, end, below = best[start], start, trie
+            for character in word[start : start + self.longest]:
+                node = below.get(character) or (unknown if end == start else None)
+                if node is None:
+                    break
+                end += 1
+                score, below = node
+                if score == 0 and end == start + 1 and character not in self.edges:
+                    score = self.unknown
+                if score:
+                    total = so_far + score
+                    if total > best[end]:
+                        second[end], best[end], back[end] = best[end], total, start
+                    elif total > second[end]:
+                        second[end] = total
+        at, path, loss = size, None, 1 << 60
         while at:
-            chosen = None
-            for start, score, piece in arrivals[at]:
-                gap = forward[at] - forward[start] - score
-                if chosen is None and gap == 0:
-                    chosen = (start, piece, path)
-                elif loss < 0 or gap < loss:
-                    loss = gap
-            path, at = chosen, chosen[0]
-        return self._ids(word, path), loss
+            start = back[at]
+            loss = min(loss, best[at] - second[at])
+            path = (start, self.edges.get(word[start:at], (0, -1))[1], path)
+            at = start
+        return self._ids(word, path), loss if loss < 1 << 59 else -1
 
 
 class Encoder:
