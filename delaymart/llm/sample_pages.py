@@ -19,7 +19,7 @@ REGIONS = {
     "advert": ("div aside section ins", "ad ads advert advertisement sponsor sponsored promo promotion banner teaser"),
     "notice": ("div section dialog", "cookie consent notice alert gdpr modal popup overlay disclaimer subscribe paywall"),
     "form": ("form", "search login newsletter signup contact subscribe"),
-    "comments": ("section div ol ul article", "comments comment replies discussion respond disqus feedback reviews"),
+    "comments": ("section div ol ul", "comments comment replies discussion respond disqus feedback reviews"),
     "share": ("div ul", "share social sharing follow tags meta author byline"),
 }
 SYLLABLES = "ba ke li mo nu ra se ti vo du fen gar hol jin kor lam mer nis pol ster".split()
@@ -78,7 +78,7 @@ def labelled_page(rng: random.Random) -> tuple[str, list[str]]:
     main.append(title)
     inside = [f"<h1>{title}</h1>", *prose(True, rng.randrange(1, 14))]
     for kind in ("advert", "share", "form", "sidebar"):
-        if rng.random() < 0.15:
+        if rng.random() < 0.4:
             inside.insert(rng.randrange(1, len(inside) + 1), other(kind))
     if rng.random() < 0.2:
         inside.append(other("comments"))

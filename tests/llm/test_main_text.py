@@ -39,7 +39,7 @@ def test_whole_article_without_the_rest(model):
     <div class="cookie-notice">We use cookies.</div><!-- <p>hidden</p> --><article><h1>A  title &amp; more</h1>
     <p>First&nbsp;part <b>bold</b>,<br>next   line.<p>Caf&eacute; &lt;tag&gt; 1 &#60; 2<div class="advert">Buy now!</div><p>End.</p>
     <section class="comments"><p>Nice one, thanks.</p></section></article><footer>&copy; site</footer>"""
-    assert model.text(html) == "A title & more\nFirst part bold, next line.\nCafé <tag> 1 < 2\nThe article ends here, after these words."
+    assert model.text(html) == "A title & more\nFirst part bold, next line.\nCafé <tag> 1 < 2\nEnd."
 
 
 def test_odd_pages(spark, model):
