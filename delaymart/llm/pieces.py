@@ -6,9 +6,9 @@ the text to every place.  These scores are an exact heuristic for an A* search
 that runs backwards from the end, so it visits little more than the N best
 segmentations themselves.
 
-No piece crosses a line break or has a space after another character, so the
-lattice falls apart at these places into words, which are searched once each
-and remembered.
+No piece crosses a line break or has a space after another character, and few
+have a full stop or comma after a letter, so the lattice falls apart at these
+places into words, which are searched once each and remembered.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ MODEL_FILE = "piece_bpe_32k.model"
 SCHEMA = "doc_id long, ids array<int>, n_tokens int, losses array<long>, round_trip boolean"
 
 SPACE = "▁"  # stands for a space in the vocabulary
-_WORDS = re.compile(f"{SPACE}|\n| *[^ \n{SPACE}]+| +")
 _UNIT = 1000  # scores are whole thousandths, so equal sums compare equal
 _MEMORY = 400_000  # words a task remembers
 
@@ -59,6 +58,11 @@ class Vocabulary:
                 node = below.setdefault(character, [0, {}])
                 below = node[1]
             node[0] = score
+        # A word also ends between a letter and a sentence mark, if no piece has the two side by side.
+        letter = "[a-zß-öø-ÿ]"
+        joined = {m for p in self.edges for m in re.findall(f"(?<={letter})[^a-z]", p)}
+        marks = "".join(m for m in ".,;:!?" if m not in joined)
+        self.words = re.compile(f"{SPACE}|\n|" + (rf" *[^ \n{SPACE}]*{letter}(?=[{marks}])|" if marks else "") + f" *[^ \n{SPACE}]+| +")
         self.unknown = min(score for score, _ in self.edges.values()) - 10 * _UNIT
         self.bytes = [p.replace(SPACE, " ").encode() if i in normal else b"" for i, (p, _) in enumerate(pieces)]
         self.bytes[first_byte : first_byte + 256] = [bytes([b]) for b in range(256)]
@@ -175,7 +179,7 @@ class Encoder:
 
     def words(self, text: str | None) -> list[str]:
         """The text's words; a text starts with an added space, as the vocabulary expects."""
-        return _WORDS.findall(" " + text) if text else []
+        return self.vocabulary.words.findall(" " + text) if text else []
 
     def encode(self, text: str | None, n: int = N_BEST) -> tuple[list[int], list[int]]:
         """Ids of the best segmentation, and by how much each of the n best falls short of it."""
