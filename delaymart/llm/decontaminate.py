@@ -19,7 +19,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,6 +178,18 @@ def align(item: np.ndarray, text: np.ndarray, low: int, high: int, budget: int)
     return (edits, start, int(diagonals[end]) + len(item)) if edits <= budget else None
 
 
+def item_indexes(benchmark: DataFrame, edit_rate: float) -> Iterator[Broadcast]:
+    """The benchmark's items as search indexes of about BLOCK_CHARS characters each, sent to all tasks."""
+    spark = benchmark.sparkSession
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where(
+        F.length("text") >= MIN_CHARS
+    ).distinct()
+    blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        yield spark.sparkContext.broadcast(ItemIndex([(r.item_id, r.text) for r in rows], edit_rate))
+
+
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE) -> DataFrame:
     """Every place where a benchmark item occurs in a document: doc_id, item_id, edits, start, end.
 
@@ -186,16 +200,9 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: floa
     results, except that items repeated as a whole count once.  Other columns
     are ignored.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where(
-        F.length("text") >= MIN_CHARS
-    ).distinct()
-    blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = spark.createDataFrame([], SCHEMA)
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        index = spark.sparkContext.broadcast(ItemIndex([(r.item_id, r.text) for r in rows], edit_rate))
+    found = docs.sparkSession.createDataFrame([], SCHEMA)
+    for index in item_indexes(benchmark, edit_rate):
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -210,11 +217,25 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: floa
                     [pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], ["doc_id", "item_id", "edits", "start", "end"]
                 )
 
-        passed = texts.mapInArrow(run, SCHEMA)
-        found = passed if blocks == 1 else found.unionByName(passed)
+        found = found.unionByName(texts.mapInArrow(run, SCHEMA))
     return found
 
 
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item, with all their columns."""
+    for index in item_indexes(benchmark, edit_rate):
+        docs = docs.where(_holds_none(index)(F.coalesce(F.col("text"), F.lit(""))))
+    return docs
+
+
+def _holds_none(index: Broadcast):
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        return pd.Series([not index.value.search(t) for t in texts], dtype=bool)
+
+    return clean
+
+
 def leaked_items(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items found in the documents."""
     return contaminated_passages(

@@ -214,6 +214,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     )
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest doc_id.
+
+    All columns are kept.  Rows that repeat a doc_id are one document, and
+    rows without a doc_id stay.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, max_bits)
+    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped")).distinct()
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped"], "left_anti")
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicate_groups(spark.read.parquet(f"{root}/documents.parquet"))

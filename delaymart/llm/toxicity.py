@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -299,6 +300,17 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     ).mapInArrow(run, SCHEMA)
 
 
+def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs`` that are not toxic, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def toxic_score(texts: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.probabilities(texts))
+
+    return docs.where(toxic_score(F.coalesce(F.col("text"), F.lit(""))) < 0.5)
+
+
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of all documents, learnt from the labelled ones."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
