@@ -66,7 +66,7 @@ def main(argv: list[str] | None = None) -> dict:
         result = {"tables": report.tables, "months": report.months, "late_periods": report.late_periods}
     elif args.command == "land":
         report = landing.land_archives(tables.read_archive_files(spark, args.archives), args.landed)
-        result = {"periods": report.periods, "dirty_fields": report.dirty}
+        result = {"periods": report.periods, "dirty_fields": report.dirty_fields}
     else:
         from delaymart.streaming.jobs import pick_up_new_months
         from delaymart.streaming.sources import archive_file_stream

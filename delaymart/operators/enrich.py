@@ -38,7 +38,7 @@ def lookup_stats(lookup: DataFrame, key: str = "Code") -> LookupStats:
     """Row count, repeated codes and text size of a lookup in one small job."""
     per_code = lookup.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.coalesce(F.length("Description"), F.lit(0)) + F.lit(16)).alias("bytes"),
+        F.sum(F.coalesce(F.octet_length("Description"), F.lit(0)) + F.lit(16)).alias("bytes"),
     )
     row = per_code.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
@@ -72,7 +72,7 @@ def prepare_lookups(
     def per_code(df: DataFrame, kind: str) -> DataFrame:
         return df.groupBy(F.col("Code").cast("string").alias("code")).agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum(F.coalesce(F.length("Description"), F.lit(0)) + F.lit(16)).alias("bytes"),
+            F.sum(F.coalesce(F.octet_length("Description"), F.lit(0)) + F.lit(16)).alias("bytes"),
         ).withColumn("lookup", F.lit(kind))
 
     both = per_code(carriers, "carrier").unionByName(per_code(airports, "airport"))

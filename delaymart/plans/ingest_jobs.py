@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from delaymart.operators import enrich, rollups
 from delaymart.plans import landing, loads, sinks
-from delaymart.plans.common import airport_name_sql, lookups
+from delaymart.plans.common import airport_name_sql, carriers_only
 from delaymart.plans.rollup_jobs import daily_by_airline
 from delaymart.schemas import AIRLINE_NAME, FLIGHT_COLUMNS, LOAD_PERIOD, STANDARD_HEADER
 from delaymart.sources import archives as arch
@@ -46,9 +46,16 @@ def dirty_field_report(spark: SparkSession, root: str) -> DataFrame:
     return arch.dirty_fields(arch.extract_rows(tables.read_archives(spark, root)))
 
 
-def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Every archive's rows typed and tagged with their load period, ready to land."""
-    return arch.type_rows(arch.extract_rows(tables.read_archives(spark, root)))
+def ingest_archives(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Every archive's rows typed and tagged with their load period, ready to land.
+
+    Fields that do not parse become NULL; how many, per archive and column, is
+    written to ``dirty_fields`` in ``warehouse``.
+    """
+    warehouse = warehouse or run_folder(spark, "ingest_archives")
+    raw = arch.extract_rows(tables.read_archives(spark, root))
+    sinks.overwrite_table(arch.dirty_fields(raw), f"{warehouse}/dirty_fields")
+    return arch.type_rows(raw)
 
 
 def infer_archive_schema(spark: SparkSession, root: str) -> DataFrame:
@@ -85,11 +92,13 @@ def ingest_and_rebuild(spark: SparkSession, root: str, warehouse: str | None = N
     """
     warehouse = warehouse or run_folder(spark, "ingest_and_rebuild")
     path = f"{warehouse}/ontime_landed"
+    carriers, airports = tables.read_carriers(spark, root), tables.read_airports(spark, root)
+    enrich.prepare_lookups(carriers, airports)  # a repeated code stops the job before it writes
     landing.store_history(
         landing.merged_history(tables.read_landed(spark, root), tables.read_archives(spark, root)), path
     )
     merged = tables.scan_history(landing.read_history(spark, path))
-    loads.rebuild(merged, tables.read_carriers(spark, root), tables.read_airports(spark, root), warehouse)
+    loads.rebuild(merged, carriers, airports, warehouse)
     return loads.read_rollups(spark, warehouse)
 
 
@@ -188,8 +197,8 @@ def replace_month_partition(
     """
     warehouse = warehouse or run_folder(spark, "replace_month_partition")
     path = f"{warehouse}/timeseries_agg_airlane"
+    carriers = carriers_only(spark, root)
     sinks.overwrite_table(daily_by_airline(spark, root), path, partition_by=loads.ROLLUP_PARTITIONS)
-    carriers, _ = lookups(spark, root)
     rows = _archive_rows_of_period(spark, root, period).where(
         (F.col("Year") == period[0]) & (F.col("Month") == period[1])
     )

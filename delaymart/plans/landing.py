@@ -4,23 +4,31 @@ The landed table is Parquet partitioned by load period
 (``load_year``/``load_month``).  Landing replaces exactly the periods of the
 archives it lands and keeps every other period, so a rerun leaves the same
 table.  A period delivered in several archives is the union of them.
+
+Files also carry late flights of earlier months.  A small table beside the
+landed one lists which flight months each load period holds, so that a job for
+one flight month reads only the periods that have it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delaymart.functions import month_index
-from delaymart.operators.periods import period_range
-from delaymart.plans.sinks import overwrite_table, read_back, replace_partitions
+from delaymart.operators.periods import in_months, period_range
+from delaymart.plans.sinks import overwrite_table, read_back, replace_partitions, table_exists
 from delaymart.schemas import LANDED_COLUMNS, LOAD_PERIOD
 from delaymart.sources import archives as arch
 
 
+MONTHS_SUFFIX = "_months"
+FLIGHT_MONTH = ["Year", "Month"]
+
+
 class MissingMonthError(RuntimeError):
     """A month of the requested range has no archive."""
 
@@ -28,7 +36,8 @@ class MissingMonthError(RuntimeError):
 @dataclass
 class LandingReport:
     periods: list[tuple[int, int]]
-    dirty: list[dict] = field(default_factory=list)
+    # Table of unparseable fields per archive and column.
+    dirty_fields: str | None = None
 
 
 def archive_periods(archives: DataFrame) -> list[tuple[int, int]]:
@@ -44,6 +53,28 @@ def archive_periods(archives: DataFrame) -> list[tuple[int, int]]:
 def store_history(landed: DataFrame, path: str) -> None:
     """Write flight rows as a landed table partitioned by load period."""
     overwrite_table(landed.select(*LANDED_COLUMNS), path, partition_by=LOAD_PERIOD, cluster=False)
+    months = read_history(landed.sparkSession, path).select(*LOAD_PERIOD, *FLIGHT_MONTH).distinct()
+    overwrite_table(months, f"{path}{MONTHS_SUFFIX}", partition_by=LOAD_PERIOD)
+
+
+def replace_periods(rows: DataFrame, path: str, periods: list[tuple[int, int]]) -> None:
+    """Replace load periods of a landed table, and what is noted of their flight months."""
+    replace_partitions(rows, path, LOAD_PERIOD, periods, cluster=False)
+    landed = read_history(rows.sparkSession, path).where(in_months(periods, *LOAD_PERIOD))
+    replace_partitions(landed.select(*LOAD_PERIOD, *FLIGHT_MONTH).distinct(), f"{path}{MONTHS_SUFFIX}", LOAD_PERIOD, periods)
+
+
+def flight_months(spark: SparkSession, path: str) -> DataFrame:
+    """Which flight months (Year, Month) each load period of a landed table holds."""
+    kept = f"{path}{MONTHS_SUFFIX}"
+    source = spark.read.parquet(kept) if table_exists(spark, kept) else read_history(spark, path)
+    return source.select(*[F.col(c).cast("int").alias(c) for c in (*LOAD_PERIOD, *FLIGHT_MONTH)]).distinct()
+
+
+def read_months(spark: SparkSession, path: str, months: list[tuple[int, int]]) -> DataFrame:
+    """All flights of the given flight months, from the load periods that hold them only."""
+    periods = flight_months(spark, path).where(in_months(months)).select(*LOAD_PERIOD).distinct().collect()
+    return read_history(spark, path).where(in_months([tuple(p) for p in periods], *LOAD_PERIOD) & in_months(months))
 
 
 def read_history(spark, path: str) -> DataFrame:
@@ -56,21 +87,21 @@ def read_history(spark, path: str) -> DataFrame:
 def land_archives(archives: DataFrame, landed_path: str) -> LandingReport:
     """Extract, type and land archives, replacing each of their load periods.
 
-    The extracted text rows are persisted once and used twice: for the
-    per-archive count of unparseable fields and for the typed write.  Each
-    archive's rows come out of one task, so they are written without a
-    further shuffle.
+    The extracted text rows are persisted once and used twice: for the table
+    of unparseable fields per archive, written beside the landed one, and for
+    the typed write.
     """
     periods = archive_periods(archives)
     if not periods:
         return LandingReport(periods=[])
     raw = arch.extract_rows(archives).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        dirty = [r.asDict() for r in arch.dirty_fields(raw).collect()]
-        replace_partitions(arch.type_rows(raw), landed_path, LOAD_PERIOD, periods, cluster=False)
+        dirty = f"{landed_path}_dirty_fields"
+        overwrite_table(arch.dirty_fields(raw), dirty)
+        replace_periods(arch.type_rows(raw), landed_path, periods)
     finally:
         raw.unpersist()
-    return LandingReport(periods=periods, dirty=dirty)
+    return LandingReport(periods=periods, dirty_fields=dirty)
 
 
 def merged_history(landed: DataFrame, archives: DataFrame) -> DataFrame:
@@ -81,10 +112,7 @@ def merged_history(landed: DataFrame, archives: DataFrame) -> DataFrame:
     the archives' periods, with half the writing.
     """
     periods = archive_periods(archives)
-    delivered = F.lit(False)
-    for y, m in periods:
-        delivered = delivered | ((F.col("load_year") == y) & (F.col("load_month") == m))
-    kept = landed.select(*LANDED_COLUMNS).where(~delivered)
+    kept = landed.select(*LANDED_COLUMNS).where(~in_months(periods, *LOAD_PERIOD))
     return kept.unionByName(arch.type_rows(arch.extract_rows(archives)))
 
 

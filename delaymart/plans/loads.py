@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from delaymart.operators.enrich import attach_names, prepare_lookups
+from delaymart.operators.periods import in_months
 from delaymart.operators.rollups import daily_rollups, split_rollup
 from delaymart.plans.sinks import append_table, overwrite_table, read_back, replace_partitions
 from delaymart.schemas import ROLLUP_KINDS, ROLLUP_TABLES, UNIFIED_ROLLUP_COLUMNS, rollup_columns
@@ -47,19 +48,20 @@ def check_rollups(unified: DataFrame, flights: DataFrame | None = None) -> None:
     """Fail when, in some month, a rollup does not account for every flight.
 
     The three rollups must count the same flights per month; with
-    ``flights`` given, that count must also equal the month's input rows,
-    counted before any join (a pass over two columns), so a join that
-    multiplied or lost rows stops the load before anything is written.
+    ``flights`` given, the counts must also add up to its rows, counted
+    without reading a column.  A left join cannot lose a flight, so an equal
+    total shows that none was doubled.  A NULL month counts like any other.
     """
     per_month = unified.groupBy("Year", "Month").pivot("rollup", ROLLUP_KINDS).agg(F.sum("n_flights"))
     agree = F.col("airline").eqNullSafe(F.col("origin")) & F.col("airline").eqNullSafe(F.col("dest"))
-    if flights is not None:
-        rows = flights.groupBy("Year", "Month").agg(F.count(F.lit(1)).alias("n_rows"))
-        per_month = per_month.join(rows, ["Year", "Month"], "full")
-        agree = agree & F.col("airline").eqNullSafe(F.col("n_rows"))
     bad = per_month.where(~agree).limit(5).collect()
     if bad:
         raise InconsistentRollupError(f"rollups do not account for every flight: {[r.asDict() for r in bad]}")
+    if flights is not None:
+        counted = per_month.agg(F.sum("airline")).first()[0] or 0
+        rows = flights.count()
+        if counted != rows:
+            raise InconsistentRollupError(f"rollups account for {counted} flights, the input has {rows}")
 
 
 def table_paths(warehouse: str) -> dict[str, str]:
@@ -177,13 +179,10 @@ def reload_months(
     check_unique: bool = True,
 ) -> LoadReport:
     """Recompute several flight months in one pass and replace each of them."""
-    months = sorted(set(months))
+    months = sorted(set(months), key=str)
     if not months:
         return LoadReport(tables=table_paths(warehouse))
-    cond = F.lit(False)
-    for y, m in months:
-        cond = cond | ((F.col("Year") == y) & (F.col("Month") == m))
-    month_rows = flights.where(cond)
+    month_rows = flights.where(in_months(months))
     unified = rollup_fact(month_rows, carriers, airports, check_unique).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         check_rollups(unified, month_rows if check_unique else None)

@@ -235,15 +235,15 @@ def monthly_increment(
 ) -> DataFrame:
     """Recompute flight month (year, month) and replace only it in the three tables.
 
-    Starts from tables holding a full rebuild, recomputes the month (a rerun
-    leaves the same tables) and returns that month's rows read back.
+    Reads and computes only that month; the other months of the tables in
+    ``warehouse`` stay as they are, a rerun changes nothing, and a new
+    warehouse then holds just this month.  Returns the month read back.
     Late rows of other months found in the month's file are reported by
     :func:`delaymart.plans.loads.late_rows_in_load_period`.
     """
     warehouse = warehouse or run_folder(spark, "monthly_increment")
     landed = tables.read_landed(spark, root)
     carriers, airports = tables.read_carriers(spark, root), tables.read_airports(spark, root)
-    loads.rebuild(tables.scan_history(landed), carriers, airports, warehouse)
     report = loads.load_month(tables.scan_history(landed), carriers, airports, warehouse, year, month)
     report.late_periods = loads.late_rows_in_load_period(landed, year, month)
     for y, m, n in report.late_periods:

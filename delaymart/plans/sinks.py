@@ -11,7 +11,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+
+# The folder name Spark gives to a partition whose value is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _arranged(df: DataFrame, partition_by: list[str], cluster: bool) -> DataFrame:
+    return df.repartition(*partition_by) if cluster else df.hint("rebalance", *partition_by)
 
 
 def _writer(df: DataFrame, fmt: str, options: dict | None):
@@ -33,10 +40,11 @@ def overwrite_table(
 
     With ``cluster`` (for small results such as rollups) rows are first
     gathered by the partition columns, so each partition gets one file
-    instead of one per upstream task.  Large inputs pass ``cluster=False``
-    and keep their own spread, so no single task writes a whole partition.
+    instead of one per upstream task.  Large inputs pass ``cluster=False``:
+    Spark then gathers small partitions and splits large ones, so neither the
+    number of files nor one task's work grows out of hand.
     """
-    out = df.repartition(*partition_by) if (partition_by and cluster) else df
+    out = _arranged(df, partition_by, cluster) if partition_by else df
     w = _writer(out, fmt, options).mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -65,7 +73,6 @@ def replace_partitions(
     partitions: Iterable[tuple],
     fmt: str = "parquet",
     options: dict | None = None,
-    spread: int = 1,
     cluster: bool = True,
 ) -> None:
     """Replace exactly the listed partitions of a table with the rows of ``df``.
@@ -76,9 +83,7 @@ def replace_partitions(
     in ``df`` is emptied.  Other partitions are untouched, and running the
     same replacement twice leaves the same table.
 
-    ``spread`` > 1 hashes each partition's rows over that many files, for
-    partitions too large for one writer task; ``cluster=False`` keeps the
-    input's own spread instead.
+    ``cluster`` is as in :func:`overwrite_table`.
     """
     wanted = [tuple(p) for p in partitions]
     if not wanted:
@@ -92,13 +97,7 @@ def replace_partitions(
             f"rows in partitions {stray[:5]} outside those being replaced {wanted}; "
             "refusing to overwrite other partitions"
         )
-    if not cluster:
-        out = df
-    elif spread > 1:
-        salt = F.pmod(F.xxhash64(*df.columns), F.lit(spread))
-        out = df.repartition(*[F.col(c) for c in partition_by], salt)
-    else:
-        out = df.repartition(*partition_by)
+    out = _arranged(df, partition_by, cluster)
     if present:
         (
             _writer(out, fmt, options)
@@ -122,7 +121,7 @@ def _empty_partition(
     options: dict | None,
 ) -> None:
     """Overwrite one partition's folder with no rows, which clears it."""
-    sub = "/".join(f"{c}={v}" for c, v in zip(partition_by, values))
+    sub = "/".join(f"{c}={NULL_PARTITION if v is None else v}" for c, v in zip(partition_by, values))
     empty = df.drop(*partition_by).limit(0)
     _writer(empty, fmt, options).mode("overwrite").save(f"{path.rstrip('/')}/{sub}")
 
@@ -134,3 +133,9 @@ def read_back(spark: SparkSession, path: str, columns: list[str], fmt: str = "pa
     restores the declared column order.
     """
     return spark.read.format(fmt).load(path).select(*columns)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything has been written at ``path``."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)

@@ -9,8 +9,8 @@ name, so a delivery with reordered columns yields the same values per
 name.  Everything after that (typing, period extraction, counting) is
 built-in Spark expressions.
 
-Archives are spread over tasks by Spark (one file per row, packed into
-partitions by size), so extraction runs in parallel across archives.  One
+Archives are dealt to tasks by path, however the listing is stored, so
+extraction runs in parallel across archives.  One
 archive cannot be split before decompression (a deflate stream is read in
 order), but a binary file row holds at most 2 GB, which bounds the work of
 any one extraction task; a delivery of many rows arrives as many archives.
@@ -24,6 +24,7 @@ import io
 import zipfile
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -156,6 +157,18 @@ def _open_csv_bytes(path: str, content: bytes):
         yield io.BytesIO(content)
 
 
+def _csv_blocks(path: str, member, read, convert) -> Iterator[pa.RecordBatch]:
+    """A CSV member's blocks of rows; an error names the archive, wherever in the file it is."""
+    import pyarrow.csv as pacsv
+
+    try:
+        for block in pacsv.open_csv(member, read_options=read, convert_options=convert):
+            if block.num_rows:
+                yield block
+    except pa.ArrowInvalid as err:
+        raise ArchiveError(f"archive {path}: CSV member cannot be read: {err}") from None
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     import pyarrow.csv as pacsv
 
@@ -175,18 +188,12 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stamp = times[i]
             line = 0
             with _open_csv_bytes(path, content) as member:
-                try:
-                    reader = pacsv.open_csv(member, read_options=read, convert_options=convert)
-                except pa.ArrowInvalid as err:
-                    raise ArchiveError(f"archive {path}: CSV member cannot be read: {err}") from None
-                for block in reader:
+                for block in _csv_blocks(path, member, read, convert):
                     n = block.num_rows
-                    if n == 0:
-                        continue
                     columns = [
-                        pa.array([path] * n, pa.string()),
-                        pa.array([stamp.as_py()] * n, pa.timestamp("us", tz="UTC")),
-                        pa.array(range(line + 1, line + n + 1), pa.int64()),
+                        pa.repeat(pa.scalar(path, pa.string()), n),
+                        pa.repeat(stamp, n),
+                        pa.array(np.arange(line + 1, line + n + 1)),
                     ] + [block.column(c) for c in FLIGHT_COLUMNS]
                     line += n
                     yield pa.RecordBatch.from_arrays(columns, schema=schema)
@@ -206,7 +213,9 @@ def extract_rows(archives: DataFrame) -> DataFrame:
     Raises :class:`ArchiveError`, naming the archive, when it has zero or
     several CSV members.
     """
-    return archives.select("path", "modificationTime", "content").mapInArrow(_extract, RAW_SCHEMA)
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = archives.select("path", "modificationTime", "content").repartition(tasks, "path")
+    return dealt.mapInArrow(_extract, RAW_SCHEMA)
 
 
 def with_period(df: DataFrame, path_column: str = "path") -> DataFrame:

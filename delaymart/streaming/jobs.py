@@ -3,19 +3,18 @@
 Each runs as an incremental Structured Streaming query with a checkpoint
 folder, triggered with ``availableNow`` so one run processes everything
 that has arrived and stops; the next run resumes from the checkpoint.
-Sinks are exactly-once: the Parquet file sink commits through its own log,
-and ``foreachBatch`` writes replace what a replayed batch wrote before.
+Sinks are exactly-once: every write replaces what a replayed batch wrote before.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from delaymart.functions import flight_day_epoch_seconds
-from delaymart.operators.enrich import attach_carrier, prepare_lookup
+from delaymart.operators.enrich import attach_carrier, prepare_lookup, prepare_lookups
+from delaymart.operators.periods import in_months
 from delaymart.operators.rollups import daily_rollup
 from delaymart.plans import landing, loads, sinks
 from delaymart.schemas import AIRLINE_NAME, LANDED_COLUMNS, LANDED_FIELDS, LOAD_PERIOD
@@ -30,7 +29,9 @@ _LANDED_TYPES = [t for _, t in LANDED_FIELDS]
 
 def too_late(max_days: int = LATE_CUT_DAYS) -> F.Column:
     """Landed more than ``max_days`` days after the end of the flight day (UTC)."""
-    return F.unix_seconds(F.col("landed_at")) > flight_day_epoch_seconds("FlightDate", max_days + 1)
+    late = F.unix_micros(F.col("landed_at")) > flight_day_epoch_seconds("FlightDate", max_days + 1) * 1_000_000
+    # A row without a flight day or landing time cannot be too late.
+    return F.coalesce(late, F.lit(False))
 
 
 def late_cut_daily_airline(
@@ -84,7 +85,7 @@ STREAM_DAILY_BY_AIRLINE_LATE_CUT_SQL = """
 SELECT FlightDate, Year, Month, Quarter, c.Description AS airlane_name, count(*) AS n_flights,
        sum(ArrDelayMinutes) AS total_mins_delay_arr, sum(DepDelayMinutes) AS total_mins_delay_dep
 FROM ontime_landed f LEFT JOIN carrier_lookup c ON f.Reporting_Airline = c.Code
-WHERE epoch(landed_at) <= epoch(CAST(FlightDate + INTERVAL 41 DAY AS TIMESTAMP))
+WHERE NOT coalesce(epoch_us(landed_at) > epoch_us(CAST(FlightDate + INTERVAL 41 DAY AS TIMESTAMP)), false)
 GROUP BY ALL
 """
 
@@ -92,29 +93,59 @@ GROUP BY ALL
 def stream_daily_by_airline_late_cut(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Streaming daily airline rollup that drops rows landing 40+ days after their flight day."""
     warehouse = warehouse or run_folder(spark, "stream_daily_by_airline_late_cut")
-    flights = landed_stream(spark, root, pattern="ontime_landed.parquet")
+    flights = landed_stream(spark, tables.table_path(root, "ontime_landed"))
     carriers = prepare_lookup(tables.read_carriers(spark, root), "carrier")
     result = f"{warehouse}/timeseries_agg_airlane"
     late_cut_daily_airline(flights, carriers, result, f"{warehouse}/late_rows_dropped", f"{warehouse}/_checkpoints")
     return loads.read_rollup_table(spark, warehouse, "airline")
 
 
+def land_batch(batch: DataFrame, batch_id: int, landed_path: str) -> list[tuple[int, int]]:
+    """Land one micro-batch of archives; returns the load periods it delivered.
+
+    An archive is known by its path: one that an earlier batch brought, or
+    that the batch lists twice, lands once.  The rows of new archives are kept
+    by batch beside the landed table, and each delivered period is replaced by
+    all rows kept for it.  A month split across batches is so landed whole, a
+    replayed batch leaves the same tables, and later batch landings may replace
+    the same periods.
+    """
+    spark = batch.sparkSession
+    names_path, rows_path = f"{landed_path}_delivered/archives", f"{landed_path}_delivered/rows"
+    fresh = batch.dropDuplicates(["path"])
+    if sinks.table_exists(spark, names_path):
+        earlier = spark.read.parquet(names_path).where(F.col("batch_id") < batch_id)
+        fresh = fresh.join(earlier.select("path"), "path", "left_anti")
+    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        periods = landing.archive_periods(fresh)
+        if not periods:
+            return []
+        names = fresh.select("path", F.lit(batch_id).cast("long").alias("batch_id"))
+        sinks.replace_partitions(names, names_path, ["batch_id"], [(batch_id,)])
+        rows = arch.type_rows(arch.extract_rows(fresh)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        keys = [(y, m, batch_id) for y, m in periods]
+        sinks.replace_partitions(rows, rows_path, [*LOAD_PERIOD, "batch_id"], keys, cluster=False)
+    finally:
+        fresh.unpersist()
+    kept = spark.read.parquet(rows_path).where(in_months(periods, *LOAD_PERIOD))
+    landing.replace_periods(
+        kept.select(*[F.col(c).cast(t) for c, t in zip(LANDED_COLUMNS, _LANDED_TYPES)]), landed_path, periods
+    )
+    return periods
+
+
 def land_archive_stream(archives: DataFrame, landed_path: str, checkpoint: str) -> None:
-    """Land a stream of archives into a load-period partitioned table, exactly once.
+    """Land a stream of archives into a load-period partitioned table, each exactly once.
 
-    The file source records which archives each micro-batch took and the
-    Parquet sink commits each batch through its metadata log, so a restart
-    resumes after the last committed batch without losing or repeating an
-    archive.
+    The file source records which files each micro-batch took, and
+    :func:`land_batch` which archives, so a restart neither loses nor repeats one.
     """
-    rows = arch.type_rows(arch.extract_rows(archives))
     query = (
-        rows.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy(*LOAD_PERIOD)
+        archives.writeStream.foreachBatch(lambda batch, batch_id: land_batch(batch, batch_id, landed_path) and None)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(landed_path)
+        .start()
     )
     query.awaitTermination()
 
@@ -123,7 +154,7 @@ def stream_archive_landing(spark: SparkSession, root: str, warehouse: str | None
     """Land monthly archives continuously as they arrive, each exactly once."""
     warehouse = warehouse or run_folder(spark, "stream_archive_landing")
     path = f"{warehouse}/ontime_landed"
-    archives = archive_listing_stream(spark, root, pattern="ontime_archives.parquet")
+    archives = archive_listing_stream(spark, tables.table_path(root, "ontime_archives"))
     land_archive_stream(archives, path, f"{warehouse}/_checkpoints/landing")
     return landing.read_history(spark, path)
 
@@ -137,14 +168,14 @@ def pick_up_new_months(
 ) -> None:
     """For each month newly delivered, land it and recompute the affected rollup months.
 
-    ``warehouse`` holds the landed table and the three rollup tables.  Every
-    micro-batch of archives is first logged, typed, under its batch id;
-    each delivered period is then re-landed from all archives logged for it
-    (so a month split across triggers is landed whole), and each flight
-    month whose rows changed (the period's own month, and months of late
-    rows it gained or lost) is recomputed whole in all three rollups.  All
-    writes replace partitions, so a replayed batch leaves the same tables.
+    ``warehouse`` holds the landed table and the three rollup tables, and may
+    start empty.  Every micro-batch lands its new archives and then recomputes
+    each flight month whose rows changed (the period's own month, and months
+    of late rows it gained or lost) in all three rollups.  All writes replace
+    partitions, so a replayed batch leaves the same tables.  The lookups are
+    checked before anything is written.
     """
+    prepare_lookups(carriers, airports)
     query = (
         archives.writeStream.foreachBatch(
             lambda batch, batch_id: pickup_batch(batch, batch_id, carriers, airports, warehouse)
@@ -156,50 +187,36 @@ def pick_up_new_months(
     query.awaitTermination()
 
 
-def _read_months(spark: SparkSession, path: str) -> set[tuple[int, int]]:
-    try:
-        return {(r["Year"], r["Month"]) for r in spark.read.parquet(path).collect()}
-    except AnalysisException:
-        return set()
-
-
 def pickup_batch(batch: DataFrame, batch_id: int, carriers: DataFrame, airports: DataFrame, warehouse: str) -> None:
     """One micro-batch of :func:`pick_up_new_months`; replaying it leaves the same tables.
 
-    The flight months to refresh are written under the batch id before the
-    landed periods are replaced, so a replay after a failure between the two
-    steps still refreshes months whose late rows the replacement removed.
+    The flight months that the periods held before are written under the batch
+    id before the landing replaces them, so a replay after a failure between
+    the two steps still refreshes months whose late rows the landing removed.
     """
     spark = batch.sparkSession
     landed_path = f"{warehouse}/ontime_landed"
-    log_path = f"{warehouse}/_archive_rows"
     months_path = f"{warehouse}/_batch_months/batch_id={batch_id}"
-    periods = landing.archive_periods(batch)
-    if not periods:
+    named = landing.archive_periods(batch)
+    if not named:
         return
-    raw = arch.extract_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        typed = arch.type_rows(raw).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        keys = sorted({(p[0], p[1], batch_id) for p in periods})
-        sinks.replace_partitions(typed, log_path, LOAD_PERIOD + ["batch_id"], keys, cluster=False)
-    finally:
-        raw.unpersist()
-    in_periods = F.lit(False)
-    for y, m in periods:
-        in_periods = in_periods | ((F.col("load_year") == y) & (F.col("load_month") == m))
-    before = landing.read_history(spark, landed_path).where(in_periods)
-    logged = spark.read.parquet(log_path).where(in_periods).select(*LANDED_COLUMNS)
-    months = {
-        (r["Year"], r["Month"])
-        for r in before.select("Year", "Month").union(logged.select("Year", "Month")).distinct().collect()
-        if r["Year"] is not None and r["Month"] is not None
-    }
-    months |= _read_months(spark, months_path)
-    spark.createDataFrame(sorted(months), "Year int, Month int").write.mode("overwrite").parquet(months_path)
-    logged = logged.select(*[F.col(c).cast(t) for c, t in zip(LANDED_COLUMNS, _LANDED_TYPES)])
-    sinks.replace_partitions(logged, landed_path, LOAD_PERIOD, periods, cluster=False)
-    history = tables.scan_history(landing.read_history(spark, landed_path))
-    loads.reload_months(history, carriers, airports, warehouse, sorted(months))
+
+    def held() -> set[tuple]:
+        if not sinks.table_exists(spark, landed_path):
+            return set()
+        found = landing.flight_months(spark, landed_path).where(in_months(named, *LOAD_PERIOD))
+        return {tuple(r) for r in found.select("Year", "Month").distinct().collect()}
+
+    before = held()
+    if sinks.table_exists(spark, months_path):
+        before |= {tuple(r) for r in spark.read.parquet(months_path).collect()}
+    spark.createDataFrame(sorted(before, key=str), "Year int, Month int").write.mode("overwrite").parquet(months_path)
+    if not land_batch(batch, batch_id, landed_path):
+        return
+    months = sorted(before | held(), key=str)
+    loads.reload_months(
+        tables.scan_history(landing.read_months(spark, landed_path, months)), carriers, airports, warehouse, months
+    )
 
 
 def new_month_pickup(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -211,13 +228,11 @@ def new_month_pickup(spark: SparkSession, root: str, warehouse: str | None = Non
     """
     warehouse = warehouse or run_folder(spark, "new_month_pickup")
     landed_path = f"{warehouse}/ontime_landed"
-    landing.store_history(tables.read_landed(spark, root), landed_path)
     carriers, airports = tables.read_carriers(spark, root), tables.read_airports(spark, root)
+    prepare_lookups(carriers, airports)
+    landing.store_history(tables.read_landed(spark, root), landed_path)
     loads.rebuild(tables.scan_history(landing.read_history(spark, landed_path)), carriers, airports, warehouse)
-    archives = archive_listing_stream(spark, root, pattern="ontime_archives.parquet")
+    archives = archive_listing_stream(spark, tables.table_path(root, "ontime_archives"))
     pick_up_new_months(archives, carriers, airports, warehouse, f"{warehouse}/_checkpoints/pickup")
     periods = landing.archive_periods(tables.read_archives(spark, root))
-    cond = F.lit(False)
-    for y, m in periods:
-        cond = cond | ((F.col("Year") == y) & (F.col("Month") == m))
-    return loads.read_rollups(spark, warehouse).where(cond)
+    return loads.read_rollups(spark, warehouse).where(in_months(periods))

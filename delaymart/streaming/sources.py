@@ -3,7 +3,9 @@
 The file source normally ignores a file more than ``maxFileAge`` (7 days)
 older than the newest file it has seen; a late re-delivery that keeps its
 original timestamp would be skipped silently.  Monthly files are few, so the
-sources here remember files for ten years instead.
+sources here set an age that no file reaches.
+
+A table is given by its own path and may be one Parquet file or a folder.
 """
 
 from __future__ import annotations
@@ -12,22 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from delaymart.schemas import ARCHIVE_SCHEMA, LANDED_SCHEMA
 
-MAX_FILE_AGE = "3650d"
+MAX_FILE_AGE = "100000d"
 
 
 def landed_stream(
-    spark: SparkSession, folder: str, pattern: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession, path: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Landed flight rows as a stream of Parquet files arriving in ``folder``.
+    """Landed flight rows as a stream of Parquet files arriving in the table at ``path``.
 
     Files are taken oldest first; ``files_per_trigger`` bounds a micro-batch.
     """
     reader = spark.readStream.schema(LANDED_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def archive_file_stream(
@@ -47,12 +47,10 @@ def archive_file_stream(
 
 
 def archive_listing_stream(
-    spark: SparkSession, folder: str, pattern: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession, path: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Archives stored as rows of Parquet listing files (binaryFile columns), as a stream."""
     reader = spark.readStream.schema(ARCHIVE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
