@@ -322,6 +322,8 @@ def rollup_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     The three rollups come from one aggregate over the named flights; the
     row count and arrival total come from the bare flights, before any
     join, so a join that multiplied or lost rows shows up as inconsistent.
+    Loads make the same comparison and stop before they write
+    (:func:`delaymart.plans.loads.check_rollups`).
     """
     carriers, airports = lookups(spark, root)
     flights = tables.scan_history(tables.read_landed(spark, root))
@@ -334,9 +336,10 @@ def rollup_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     rows = flights.groupBy("Year", "Month").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("ArrDelayMinutes").alias("arr_total")
     )
-    joined = rows.join(per_month, ["Year", "Month"], "left")
+    same_month = rows["Year"].eqNullSafe(per_month["Year"]) & rows["Month"].eqNullSafe(per_month["Month"])
+    joined = rows.join(per_month, same_month, "left")
     return joined.select(
-        "Year", "Month", "n_rows", "flights_airline", "flights_origin", "flights_dest", "arr_total",
+        rows["Year"], rows["Month"], "n_rows", "flights_airline", "flights_origin", "flights_dest", "arr_total",
         (
             F.coalesce(
                 (F.col("flights_airline") == F.col("n_rows"))
@@ -348,13 +351,6 @@ def rollup_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def assert_reconciled(report: DataFrame) -> None:
-    """Fail the load when any month's rollups miss or double-count flights."""
-    bad = report.where(~F.col("consistent")).limit(5).collect()
-    if bad:
-        raise loads.InconsistentRollupError(f"inconsistent months: {[r.asDict() for r in bad]}")
-
-
 MONTHLY_FROM_DAILY_SQL = f"""
 SELECT rollup, Year, Month, name, CAST(sum(n_flights) AS BIGINT) AS n_flights,
        sum(total_mins_delay_arr) AS total_mins_delay_arr, sum(total_mins_delay_dep) AS total_mins_delay_dep,

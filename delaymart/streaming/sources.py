@@ -17,6 +17,19 @@ from delaymart.schemas import ARCHIVE_SCHEMA, LANDED_SCHEMA
 MAX_FILE_AGE = "100000d"
 
 
+def _stream_path(spark: SparkSession, path: str) -> str:
+    """What a stream should read for a table that is a folder or one file.
+
+    A plain path must be a folder, below which partition columns are found; a
+    file is given as a pattern that only it matches.
+    """
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.getFileStatus(target).isFile():
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def landed_stream(
     spark: SparkSession, path: str, files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -27,7 +40,7 @@ def landed_stream(
     reader = spark.readStream.schema(LANDED_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(_stream_path(spark, path))
 
 
 def archive_file_stream(
@@ -53,4 +66,4 @@ def archive_listing_stream(
     reader = spark.readStream.schema(ARCHIVE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(_stream_path(spark, path))
