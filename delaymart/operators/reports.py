@@ -8,7 +8,7 @@ NULLs and are NULL when every value is NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -252,3 +252,31 @@ def arrival_delay_histogram(named: DataFrame) -> DataFrame:
     return named.groupBy("Year", "Month", AIRLINE_NAME).agg(
         F.count("ArrDelayMinutes").alias("n_recorded"), *counts
     )
+
+
+def route_service_periods(flights: DataFrame) -> DataFrame:
+    """Unbroken runs of months in which an airline flew a route.
+
+    Flights are first counted per airline, route and month.  Months are then
+    numbered among those for which any flight was landed, so a month that was
+    never landed does not end a run, and a run is a stretch of months whose
+    number rises with their rank.
+    """
+    route = ["Reporting_Airline", "OriginAirportID", "DestAirportID"]
+    flown = F.coalesce(F.col("Cancelled") != 1, F.lit(True))
+    monthly = flights.groupBy(*route, (F.col("Year") * 100 + F.col("Month")).alias("month")).agg(F.count_if(flown).alias("n"))
+    # One row per calendar month: small enough for one task and for every other.
+    numbered = monthly.select("month").distinct().withColumn("number", F.row_number().over(Window.orderBy("month")))
+    runs = (
+        monthly.where("n > 0")
+        .join(F.broadcast(numbered.withColumnRenamed("month", "known")), F.col("month").eqNullSafe(F.col("known")))
+        .withColumn("run", F.col("number") - F.row_number().over(Window.partitionBy(*route).orderBy("number")))
+    )
+    return (
+        runs.groupBy(*route, "run")
+        .agg(
+            F.min("month").cast("int").alias("first_month"), F.max("month").cast("int").alias("last_month"),
+            F.count(F.lit(1)).alias("n_months"), F.sum("n").alias("n_flights"),
+        )
+        .drop("run")
+    )

@@ -428,3 +428,28 @@ def arrival_delay_histogram(spark: SparkSession, root: str) -> DataFrame:
     return reports.arrival_delay_histogram(
         named_flights(spark, root, ("airline",), ["Year", "Month", "ArrDelayMinutes"])
     )
+
+
+ROUTE_SERVICE_PERIODS_SQL = """
+WITH known AS (
+  SELECT Year * 100 + Month AS month, row_number() OVER (ORDER BY Year * 100 + Month) AS number
+  FROM ontime_landed GROUP BY 1
+),
+flown AS (
+  SELECT Reporting_Airline, OriginAirportID, DestAirportID, Year * 100 + Month AS month, count(*) AS n
+  FROM ontime_landed WHERE Cancelled IS DISTINCT FROM 1 GROUP BY ALL
+),
+runs AS (
+  SELECT f.*, k.number - row_number() OVER (
+    PARTITION BY Reporting_Airline, OriginAirportID, DestAirportID ORDER BY k.number) AS run
+  FROM flown f JOIN known k USING (month)
+)
+SELECT Reporting_Airline, OriginAirportID, DestAirportID, min(month) AS first_month, max(month) AS last_month,
+       count(*) AS n_months, CAST(sum(n) AS BIGINT) AS n_flights
+FROM runs GROUP BY Reporting_Airline, OriginAirportID, DestAirportID, run
+"""
+
+
+def route_service_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of months in which each airline flew each route: launches, pauses and withdrawals."""
+    return reports.route_service_periods(tables.read_landed(spark, root))

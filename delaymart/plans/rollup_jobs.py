@@ -285,7 +285,7 @@ SELECT * FROM ({DAILY_BY_AIRLINE_SQL}) a WHERE Year = 2023 AND Month = 12
 
 
 def sink_append_replay(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Append-mode parity: the 2023-12 increment appended twice doubles its rows."""
+    """Append mode repeats what it adds: the 2023-12 increment appended twice doubles its rows."""
     warehouse = warehouse or run_folder(spark, "sink_append_replay")
     path = f"{warehouse}/timeseries_agg_airlane"
     result = daily_by_airline(spark, root)

@@ -5,7 +5,7 @@ non-NULL value fits: int, bigint, double, date (yyyy-MM-dd), boolean, else
 string.  A column with no values, or with one value that fits nothing
 narrower (``oops`` in a delay column), stays string, so the inferred types
 of a column can change from one delivery to the next.  Fixed schemas avoid
-that; this exists for parity with loads that inferred types.
+that; this exists for loads that want inferred types.
 """
 
 from __future__ import annotations

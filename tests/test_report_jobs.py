@@ -13,7 +13,7 @@ NAMES = [
     "landing_lag_report", "stray_rows_by_period", "calendar_mismatch", "unmatched_codes",
     "duplicate_flight_rows", "missing_months", "airline_rank_month", "yoy_airline_month",
     "rolling_7day_airline", "top_delayed_origins_month", "tail_daily_legs", "tail_rotation_breaks",
-    "delay_propagation_chains", "tail_sessions", "daily_airline_filled", "arrival_delay_histogram",
+    "delay_propagation_chains", "tail_sessions", "daily_airline_filled", "arrival_delay_histogram", "route_service_periods",
 ]
 
 
