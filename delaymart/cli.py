@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -20,7 +20,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def common(sp):
         sp.add_argument("--landed", required=True, help="landed flight table (Parquet file or folder)")
-        sp.add_argument("--lookups", required=True, help="folder with carrier_lookup.parquet and airport_lookup.parquet")
+        sp.add_argument("--lookups", required=True, help="folder with airlines.csv and airports.csv, or carrier_lookup.parquet and airport_lookup.parquet")
         sp.add_argument("--warehouse", required=True, help="folder of the three rollup tables")
         sp.add_argument("--allow-duplicate-codes", action="store_true", help="skip the repeated-code check")
 
@@ -34,6 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     land = sub.add_parser("land", help="land archives into the landed table")
     land.add_argument("--archives", required=True, help="folder of monthly ZIP archives")
     land.add_argument("--landed", required=True, help="landed table folder, partitioned by load period")
+    land.add_argument("--months", nargs=2, type=_month, metavar=("FIRST", "LAST"), help="land only these months, like 2023-12 2024-02")
 
     pick = sub.add_parser("pickup", help="stream newly arrived archives into the tables")
     pick.add_argument("--archives", required=True, help="landing folder the archives arrive in")
@@ -43,6 +44,24 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _lookups(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Both lookups of a folder, from airlines.csv and airports.csv or else from its Parquet tables."""
+    from delaymart.plans.sinks import table_exists
+    from delaymart.sources import csv_files, tables
+
+    if table_exists(spark, f"{folder}/airlines.csv"):
+        return (
+            csv_files.read_lookup_csv(spark, f"{folder}/airlines.csv"),
+            csv_files.read_lookup_csv(spark, f"{folder}/airports.csv", integer_codes=True),
+        )
+    return tables.read_carriers(spark, folder), tables.read_airports(spark, folder)
+
+
+def _month(text: str) -> tuple[int, int]:
+    year, month = text.split("-")
+    return int(year), int(month)
+
+
 def main(argv: list[str] | None = None) -> dict:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"delaymart-{args.command}").getOrCreate()
@@ -51,8 +70,7 @@ def main(argv: list[str] | None = None) -> dict:
 
     if args.command in ("rebuild", "increment"):
         flights = tables.scan_history(spark.read.parquet(args.landed))
-        carriers = tables.read_carriers(spark, args.lookups)
-        airports = tables.read_airports(spark, args.lookups)
+        carriers, airports = _lookups(spark, args.lookups)
         check = not args.allow_duplicate_codes
         if args.command == "rebuild":
             report = loads.rebuild(flights, carriers, airports, args.warehouse, check_unique=check)
@@ -65,7 +83,11 @@ def main(argv: list[str] | None = None) -> dict:
                 report.late_periods = loads.late_rows_in_load_period(landed, args.year, args.month)
         result = {"tables": report.tables, "months": report.months, "late_periods": report.late_periods}
     elif args.command == "land":
-        report = landing.land_archives(tables.read_archive_files(spark, args.archives), args.landed)
+        archives = tables.read_archive_files(spark, args.archives)
+        if args.months:
+            report = landing.land_range(spark, archives, args.landed, *args.months)
+        else:
+            report = landing.land_archives(archives, args.landed)
         result = {"periods": report.periods, "dirty_fields": report.dirty_fields}
     else:
         from delaymart.streaming.jobs import pick_up_new_months
@@ -73,8 +95,7 @@ def main(argv: list[str] | None = None) -> dict:
 
         pick_up_new_months(
             archive_file_stream(spark, args.archives),
-            tables.read_carriers(spark, args.lookups),
-            tables.read_airports(spark, args.lookups),
+            *_lookups(spark, args.lookups),
             args.warehouse,
             args.checkpoint,
         )

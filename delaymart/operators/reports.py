@@ -8,7 +8,7 @@ NULLs and are NULL when every value is NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -160,28 +160,23 @@ def calendar_mismatch(landed: DataFrame) -> DataFrame:
 def unmatched_codes(landed: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
     """Codes used by flights but absent from the lookups, with usage figures.
 
-    Flights are first reduced to one row per code and role, then checked
-    against the lookups, so the anti-join sees codes, not flights.
+    One scan counts the flights per role and code; the anti-join then sees
+    codes, not flights.
     """
-    def usage(col: str, role: str) -> DataFrame:
-        return landed.groupBy(F.col(col).alias("_code")).agg(
-            F.count(F.lit(1)).alias("n_flights"),
-            F.min("FlightDate").alias("first_date"),
-            F.max("FlightDate").alias("last_date"),
-        ).withColumn("role", F.lit(role))
-
-    carrier_codes = carriers.select(F.col("Code").alias("_code"))
-    airport_codes = airports.select(F.col("Code").alias("_code"))
-    parts = [
-        usage("Reporting_Airline", "carrier").join(carrier_codes, "_code", "left_anti"),
-        usage("OriginAirportID", "origin").join(airport_codes, "_code", "left_anti"),
-        usage("DestAirportID", "dest").join(airport_codes, "_code", "left_anti"),
-    ]
-    out = None
-    for p in parts:
-        p = p.select("role", F.col("_code").cast("string").alias("code"), "n_flights", "first_date", "last_date")
-        out = p if out is None else out.unionByName(p)
-    return out
+    used = F.array(
+        *[F.struct(F.lit(role).alias("role"), F.lit(lookup).alias("lookup"), F.col(c).cast("string").alias("code"))
+          for role, lookup, c in (("carrier", "carrier", "Reporting_Airline"), ("origin", "airport", "OriginAirportID"),
+                                  ("dest", "airport", "DestAirportID"))]
+    )
+    usage = landed.select("FlightDate", F.inline(used)).groupBy("role", "lookup", "code").agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.min("FlightDate").alias("first_date"),
+        F.max("FlightDate").alias("last_date"),
+    )
+    known = carriers.select(F.lit("carrier").alias("lookup"), F.col("Code").alias("code")).unionByName(
+        airports.select(F.lit("airport").alias("lookup"), F.col("Code").cast("string").alias("code"))
+    )
+    return usage.join(known, ["lookup", "code"], "left_anti").select("role", "code", "n_flights", "first_date", "last_date")
 
 
 def duplicate_rows(landed: DataFrame) -> DataFrame:

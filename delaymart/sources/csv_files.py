@@ -60,13 +60,6 @@ def scan_flight_files(spark: SparkSession, path: str, lenient: bool = True) -> D
     return type_flight_rows(read_flight_files(spark, path), lenient).select(*ROLLUP_INPUT_COLUMNS)
 
 
-def scan_flight_files_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Monthly CSV files with types inferred from the data instead of fixed."""
-    raw = read_flight_files(spark, path)
-    names = [n for n, _ in FLIGHT_FIELDS]
-    return inference.apply_types(raw.select(*names), inference.infer_types(raw, names))
-
-
 def read_lookup_csv(spark: SparkSession, path: str, integer_codes: bool = False) -> DataFrame:
     """A ``Code,Description`` lookup file with a header row."""
     df = (
