@@ -34,7 +34,7 @@ from delaymart.workspace import run_folder, store
 LENGTH = 50
 Q = 24
 # Bytes of text in one batch, and in one piece of a long text.
-BATCH_BYTES, PIECE = 16 << 20, 1 << 20
+BATCH_BYTES, PIECE = 8 << 20, 1 << 18
 SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 _BLOB = "bucket int, key binary, tail binary, doc binary, place binary"
@@ -86,8 +86,33 @@ def runs(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.n
         yield hashes[anchor[first]], _hashes(np.frombuffer(part, np.uint8), first, first + count - 1 + LENGTH), first + at, count
 
 
+def scan(key: np.ndarray, tail: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort rows by key and compare neighbours.
+
+    Returns the order, and for each row in that order whether an earlier
+    document has the same text, and whether other documents have the same
+    anchor with another text.
+    """
+    order = np.argsort(key)
+    key, tail, doc = key[order], tail[order], doc[order]
+    fresh = np.append(True, key[1:] != key[:-1])
+    starts = np.flatnonzero(fresh)
+    sizes = np.diff(np.append(starts, len(key)))
+    repeated = doc > np.repeat(np.minimum.reduceat(doc, starts), sizes)
+    # Different texts may share a key, but hardly ever: then the rest of the hash tells them apart.
+    for group in np.flatnonzero(np.minimum.reduceat(tail, starts) != np.maximum.reduceat(tail, starts)):
+        rows = np.arange(starts[group], starts[group] + sizes[group])
+        for value in np.unique(tail[rows]):
+            own = rows[tail[rows] == value]
+            repeated[own] = doc[own] > doc[own].min()
+    anchor = key >> np.uint64(32)
+    starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+    several = (np.add.reduceat(fresh.astype(np.int32), starts) > 1) & (np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts))
+    return order, repeated, np.repeat(several, np.diff(np.append(starts, len(key))))
+
+
 class Level:
-    """A suffix array: rows sorted by key (anchor, then text), each with its document and place."""
+    """A suffix array: rows of key (anchor, then text), rest of the hash, document, place and whether its anchor is shared."""
 
     def __init__(self, key: np.ndarray, tail: np.ndarray, doc: np.ndarray, place: np.ndarray, shared: np.ndarray | None = None):
         self.columns = key, tail, doc, place, np.zeros(len(key), bool) if shared is None else shared
@@ -96,20 +121,13 @@ class Level:
         return len(self.columns[0])
 
     def scanned(self) -> tuple[Level, np.ndarray, np.ndarray]:
-        """The level without rows whose text an earlier document has too, and those rows' documents and places."""
-        if not len(self):
-            return self, *self.columns[2:4]
-        order = np.lexsort((self.columns[2], self.columns[0]))
-        key, tail, doc, place, shared = (c[order] for c in self.columns)
-        fresh = np.append(True, key[1:] != key[:-1])
-        first = np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
-        repeated = (doc > doc[first]) & (tail == tail[first])
-        anchor = key >> np.uint64(32)
-        starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
-        several = (np.add.reduceat(fresh.astype(np.int64), starts) > 1) & (np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts))
-        shared = shared | np.repeat(several, np.diff(np.append(starts, len(key))))
-        left = ~repeated
-        return Level(*(c[left] for c in (key, tail, doc, place, shared))), doc[repeated], place[repeated]
+        """The level, sorted, without rows whose text an earlier document has; and those rows' documents and places."""
+        key, tail, doc, place, shared = self.columns
+        if not len(key):
+            return self, doc, place
+        order, repeated, several = scan(key, tail, doc)
+        left, gone = order[~repeated], order[repeated]
+        return Level(key[left], tail[left], doc[left], place[left], shared[left] | several[~repeated]), doc[gone], place[gone]
 
 
 class Levels:
@@ -138,18 +156,21 @@ class Levels:
         return self.levels[0] if self.levels else None
 
 
-def _blobs(level: Level, buckets: int) -> Iterator[dict]:
+def _blobs(key: np.ndarray, tail: np.ndarray, doc: np.ndarray, place: np.ndarray, buckets: int) -> Iterator[dict]:
     """A batch's suffix array, scanned within itself and dealt by anchor; repeats found already have no key."""
-    level, doc, place = level.scanned()
-    none = np.empty(0, np.uint64)
-    if len(doc):
-        yield {"bucket": int(doc[0] % buckets), "key": b"", "tail": b"", "doc": doc.tobytes(), "place": place.tobytes()}
-    key, tail, doc, place, _ = level.columns if len(level) else (none,) * 5
-    bucket = _mixed(key >> np.uint64(32)) % np.uint64(buckets)
-    order = np.lexsort((place, doc, bucket))  # documents and places in order compress well
-    borders = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+    if not len(key):
+        return
+    order, repeated, _ = scan(key, tail, doc)
+    gone = np.sort(order[repeated])
+    if len(gone):
+        yield {"bucket": int(doc[gone[0]] % buckets), "key": b"", "tail": b"", "doc": doc[gone].tobytes(), "place": place[gone].tobytes()}
+    # Within a bucket rows stay in the order of the texts, which compresses well.
+    left = np.sort(order[~repeated])
+    bucket = (_mixed(key[left] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+    left = left[np.argsort(bucket, kind="stable")]
+    borders = np.append(0, np.cumsum(np.bincount(bucket, minlength=buckets)))
     for i in range(buckets):
-        own = order[borders[i] : borders[i + 1]]
+        own = left[borders[i] : borders[i + 1]]
         if len(own):
             yield {"bucket": i, "key": key[own].tobytes(), "tail": tail[own].tobytes(), "doc": doc[own].tobytes(), "place": place[own].tobytes()}
 
@@ -160,8 +181,8 @@ def _batched(rows: Iterator[tuple[int, int, list]], buckets: int) -> Iterator[pa
     gathered, size = [], 0
 
     def written() -> pa.RecordBatch:
-        level = Level(*map(np.concatenate, zip(*gathered, strict=True)))
-        return pa.RecordBatch.from_pylist(list(_blobs(level, buckets)), schema)
+        columns = map(np.concatenate, zip(*gathered, strict=True))
+        return pa.RecordBatch.from_pylist(list(_blobs(*columns, buckets)), schema)
 
     for doc, length, parts in rows:
         gathered += [(key, tail, np.full(len(key), doc, np.int64), place) for key, tail, place in parts]
@@ -186,7 +207,8 @@ def _repeats(blobs: DataFrame, buckets: int) -> DataFrame:
             out.clear()
 
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
                 doc, place = np.frombuffer(row["doc"], np.int64), np.frombuffer(row["place"], np.int64)
                 if row["key"]:
                     levels.add(Level(np.frombuffer(row["key"], np.uint64), np.frombuffer(row["tail"], np.uint16), doc, place))
@@ -223,7 +245,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Strings are compared by hashes of 64 bits or more.
     """
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * parts  # a task holds its bucket's suffix arrays in memory
     folder = run_folder(spark, "repeats")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
 
@@ -241,10 +264,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     found = store(_repeats(texts.mapInArrow(by_run, _BLOB), buckets), f"{folder}/runs")
     # The texts are dealt by doc_id once.  What does not fit into memory is read again from that shuffle.
-    dealt = texts.repartition(buckets, "doc_id").persist(StorageLevel.MEMORY_ONLY)
+    dealt = texts.repartition(parts, "doc_id").persist(StorageLevel.MEMORY_ONLY)
 
     def with_places(found: DataFrame) -> DataFrame:
-        places = found.repartition(buckets, "doc_id").groupBy("doc_id").agg(
+        places = found.repartition(parts, "doc_id").groupBy("doc_id").agg(
             F.collect_list(F.when(F.col("repeated"), F.col("place"))).alias("repeated"),
             F.collect_list(F.when(~F.col("repeated"), F.col("place"))).alias("shared"),
         )
