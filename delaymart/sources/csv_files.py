@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from delaymart.functions.expressions import parse_field
 from delaymart.schemas import FLIGHT_FIELDS, ROLLUP_INPUT_COLUMNS
 from delaymart.sources import archives as arch
-from delaymart.sources import inference
 
 # Landed monthly files are named ``{year}/{month:02d}.csv`` under the root.
 CSV_PERIOD_PATTERN = r"/([0-9]{4})/([0-9]{1,2})\.csv$"
