@@ -11,8 +11,8 @@ shuffled data, so sparse suffix arrays are used:
   the anchor and then of the run's text.  Arrays are dealt by anchor and join a
   logarithmic family of levels: two levels of like size are merged, and the
   merge scan finds runs that an earlier document has too.
-* Runs that share only their anchor, as at both ends of a repeated passage,
-  go through the same index again, window by window.
+* Runs that share their anchor and the text on one side of it, as at both ends
+  of a repeated passage, go through the same index again, window by window.
 
 Within a batch only the earliest document's copy of a run is passed on, so a
 passage that very many documents share reaches a task once per batch.
@@ -33,6 +33,7 @@ from delaymart.workspace import run_folder, store
 
 LENGTH = 50
 Q = 24
+SIDE = (LENGTH - Q) // 2
 # Bytes of text in one batch, and in one piece of a long text.
 BATCH_BYTES, PIECE = 8 << 20, 1 << 18
 SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
@@ -66,8 +67,13 @@ def _hashes(piece: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return _mixed((sums[ends] - sums[starts]) * _DOWN[starts])
 
 
-def runs(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """The runs of a text, piece by piece: anchor hash, text hash, first window, number of windows."""
+def runs(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The runs of a text, piece by piece: anchor hash, text hash, sides, first window, number of windows.
+
+    A window holds SIDE bytes before its anchor or as many after it.  ``sides``
+    has a byte of hash for each of the two, or 0 where no window of the run
+    reaches that far.  Runs that differ on both sides have no window in common.
+    """
     for at in range(0, max(0, len(text) - LENGTH + 1), PIECE):
         part = text[at : at + PIECE + LENGTH - 1]
         grams = len(part) - Q + 1
@@ -83,15 +89,24 @@ def runs(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.n
         anchor = (least & _LOW).astype(np.int64)
         first = np.concatenate([[0], np.flatnonzero(np.diff(anchor)) + 1])
         count = np.diff(np.append(first, len(anchor)))
-        yield hashes[anchor[first]], _hashes(np.frombuffer(part, np.uint8), first, first + count - 1 + LENGTH), first + at, count
+        at_anchor, last = anchor[first], first + count - 1
+        left, right = first <= at_anchor - SIDE, last >= at_anchor - SIDE
+        parts = (
+            (first, last + LENGTH),
+            (np.where(left, at_anchor - SIDE, 0), np.where(left, at_anchor, 0)),
+            (np.where(right, at_anchor + Q, 0), np.where(right, at_anchor + Q + SIDE, 0)),
+        )
+        own, before, after = np.split(_hashes(np.frombuffer(part, np.uint8), *map(np.concatenate, zip(*parts, strict=True))), 3)
+        sides = np.where(left, 1 + before % np.uint64(255), 0) << 8 | np.where(right, 1 + after % np.uint64(255), 0)
+        yield hashes[at_anchor], own, sides.astype(np.uint16), first + at, count
 
 
 def scan(key: np.ndarray, tail: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort rows by key and compare neighbours.
 
     Returns the order, and for each row in that order whether an earlier
-    document has the same text, and whether other documents have the same
-    anchor with another text.
+    document has the same text, and whether another document has the same
+    anchor and one equal side, but another text.
     """
     order = np.argsort(key)
     key, tail, doc = key[order], tail[order], doc[order]
@@ -99,7 +114,7 @@ def scan(key: np.ndarray, tail: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray
     starts = np.flatnonzero(fresh)
     sizes = np.diff(np.append(starts, len(key)))
     repeated = doc > np.repeat(np.minimum.reduceat(doc, starts), sizes)
-    # Different texts may share a key, but hardly ever: then the rest of the hash tells them apart.
+    # Different texts may share a key, but hardly ever: then their sides tell them apart.
     for group in np.flatnonzero(np.minimum.reduceat(tail, starts) != np.maximum.reduceat(tail, starts)):
         rows = np.arange(starts[group], starts[group] + sizes[group])
         for value in np.unique(tail[rows]):
@@ -108,11 +123,23 @@ def scan(key: np.ndarray, tail: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray
     anchor = key >> np.uint64(32)
     starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
     several = (np.add.reduceat(fresh.astype(np.int32), starts) > 1) & (np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts))
-    return order, repeated, np.repeat(several, np.diff(np.append(starts, len(key))))
+    rows = np.flatnonzero(np.repeat(several, np.diff(np.append(starts, len(key)))))
+    shared = np.zeros(len(key), bool)
+    for side in (tail >> 8, tail & 255):
+        own = rows[side[rows] > 0]
+        if not len(own):
+            continue
+        group = anchor[own] << np.uint64(8) | side[own]
+        own = own[np.argsort(group, kind="stable")]
+        group = np.sort(group)
+        starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+        differ = [np.minimum.reduceat(x[own], starts) != np.maximum.reduceat(x[own], starts) for x in (key, doc)]
+        shared[own] |= np.repeat(differ[0] & differ[1], np.diff(np.append(starts, len(own))))
+    return order, repeated, shared
 
 
 class Level:
-    """A suffix array: rows of key (anchor, then text), rest of the hash, document, place and whether its anchor is shared."""
+    """A suffix array: rows of key (anchor, then text), sides, document, place and whether its anchor is shared."""
 
     def __init__(self, key: np.ndarray, tail: np.ndarray, doc: np.ndarray, place: np.ndarray, shared: np.ndarray | None = None):
         self.columns = key, tail, doc, place, np.zeros(len(key), bool) if shared is None else shared
@@ -256,8 +283,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 for doc, value in zip(batch["doc_id"], batch["text"], strict=True):
                     text = (value.as_py() or "").encode()
                     yield doc.as_py(), len(text), [
-                        ((anchor & ~np.uint64(0xFFFFFFFF)) | (own >> np.uint64(32)), own.astype(np.uint16), first << 6 | count)
-                        for anchor, own, first, count in runs(text)
+                        ((anchor & ~np.uint64(0xFFFFFFFF)) | (own >> np.uint64(32)), sides, first << 6 | count)
+                        for anchor, own, sides, first, count in runs(text)
                     ]
 
         yield from _batched(rows(), buckets)
