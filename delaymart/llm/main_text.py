@@ -26,18 +26,23 @@ TRAINING_PAGES = 600
 SCHEMA = "page_id long, url string, text string, n_chars long"
 
 # Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|textarea|select|svg|iframe|object|title|math|canvas|audio|video"
+HIDDEN = "script|style|noscript|template|textarea|select|svg|iframe|object|title|canvas|audio|video"
 # Elements that do not end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr "
+    # Formulas are part of the sentence around them.
+    "annotation annotation-xml maction math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom "
+    "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
 # Elements without content, and those that a new one of the same name ends.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ENDS_ITSELF = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
 SECTIONS = frozenset("article aside dialog footer form header main nav section".split())
+# An svg element may close itself; the other hidden ones always run up to their end tag.
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>"']++|"[^"]*"|'[^']*')*+(?<=/)>"""
+    rf"""|<(?P<hidden>{HIDDEN})(?=[\s/>])[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"""
     r"""|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>""",
     re.DOTALL | re.IGNORECASE,
 )

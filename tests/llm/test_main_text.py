@@ -42,6 +42,15 @@ def test_whole_article_without_the_rest(model):
     assert model.text(html) == "A title & more\nFirst part bold, next line.\nCafé <tag> 1 < 2\nEnd."
 
 
+@pytest.mark.parametrize("between, kept", [
+    ('<video-js id="v"></video-js>', ""), ("<svg-icon name=x></svg-icon>", ""), ("<title-bar></title-bar>", ""),
+    ('<svg width="1"/>', ""), ('<svg aria-label="a > b" />', ""), ("<svg><text>no</text></svg>", ""), ("<video/>no</video>", ""),
+    ("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p>", "So x=2 holds.\n"), ("<math/>", ""),
+])
+def test_text_after_an_element_is_kept(model, between, kept):
+    assert model.text(f"<article><p>One.</p>{between}<p>Two.</p></article>") == f"One.\n{kept}Two."
+
+
 def test_odd_pages(spark, model):
     long = "<article>" + "<p>word after word.</p>" * 30_000 + "</article>"
     rows = [(1, None), (2, ""), (3, "<<<>>> <p"), (4, "<script>never closed"), (5, long), (5, long), (6, '<article><p title="a>b">x</article>')]
