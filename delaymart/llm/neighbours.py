@@ -90,25 +90,31 @@ def _unit(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _nearest(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """Each query's k nearest members of one cell, by exact cosine."""
+    """Each query's k nearest members of one cell, by exact cosine; an id with several vectors counts by its nearest."""
     columns = ["query_id", "vec_id", "score"]
     if not queries.num_rows or not members.num_rows:
         return pa.table([pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())], columns)
+    members = members.sort_by("vec_id")
     q, m = (np.array(t["vector"].combine_chunks().flatten(), np.float64).reshape(t.num_rows, -1) for t in (queries, members))
     q_ids, m_ids = queries["vec_id"].to_numpy(), members["vec_id"].to_numpy()
     q_norm, m_norm = np.linalg.norm(q, axis=1), np.linalg.norm(m, axis=1)
+    own = np.flatnonzero(np.diff(m_ids, prepend=m_ids[0] - 1))  # where each id starts
     out = []
     for at in range(0, len(q), 256):
         part = slice(at, at + 256)
         rough = (q[part] @ m.T) / (q_norm[part, None] * m_norm)
         rough[q_ids[part, None] == m_ids] = -np.inf
-        least = np.partition(rough, -k, axis=1)[:, -k] if len(m) > k else np.full(len(rough), -2.0)
+        nearest = rough if len(own) == len(m) else np.maximum.reduceat(rough, own, axis=1)
+        least = np.partition(nearest, -k, axis=1)[:, -k] if len(own) > k else np.full(len(rough), -2.0)
         # Sums of a matrix product depend on its shape, so what may be among the
         # nearest is summed again one pair at a time: equal vectors then tie.
         i, j = np.nonzero(rough >= np.maximum(least, -2.0)[:, None] - 1e-9)
         score = np.clip((q[at + i] * m[j]).sum(axis=1) / (q_norm[at + i] * m_norm[j]), -1, 1)
         order = np.lexsort((m_ids[j], -score, i))
         i, j, score = i[order], j[order], score[order]
+        if len(own) < len(m):
+            once = np.sort(np.unique(np.stack([i, m_ids[j]]), axis=1, return_index=True)[1])
+            i, j, score = i[once], j[once], score[once]
         first = np.searchsorted(i, i)
         kept = np.arange(len(i)) - first < k
         out.append((q_ids[at + i[kept]], m_ids[j[kept]], score[kept]))
@@ -126,7 +132,8 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = K) -> Da
     others, all are returned, as far as they lie in visited leaves.
     """
     spark = vectors.sparkSession
-    members = _usable(vectors)
+    # Repeats would take the places of other vectors below.
+    members = _usable(vectors).dropDuplicates(["vec_id", "vector"])
     sizes = members.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).first()
     if sizes is None:
         return spark.createDataFrame([], SCHEMA)
@@ -137,7 +144,7 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = K) -> Da
     members = members.withColumn("nth", F.row_number().over(equal)).where(F.col("nth") <= k + 1).drop("nth")
     sample = members.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow().combine_chunks()
     points = np.concatenate([_unit(b) for b in sample.to_batches()])
-    rows, asked = sizes["count"], queries.count()
+    rows, asked = members.count(), queries.count()
     depth = max(0, min(DEPTH, int(np.log2(max(1, rows / LEAF_ROWS)))))
     forest = spark.sparkContext.broadcast(Forest(points, TREES, depth))
     visited = int(np.ceil(max(SHARE, MIN_ROWS / TREES / rows) * TREES * (1 << depth)))
@@ -175,7 +182,7 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = K) -> Da
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )
 

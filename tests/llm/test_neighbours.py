@@ -51,6 +51,25 @@ def test_odd_vectors_and_ties(spark):
         assert [v for v, _ in got[i]] == [v for v, _ in exact(ids, vectors, n)]
 
 
+def test_repeated_rows_change_nothing(spark):
+    rng = np.random.default_rng(8)
+    one = rng.normal(size=4).tolist()
+    rows = [(i, one) for i in range(20)] + [(i, rng.normal(size=4).tolist()) for i in range(20, 300)]
+    table = spark.createDataFrame(rows * 2, "vec_id long, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest_neighbours(table, table).orderBy("rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    ids, vectors = np.array([i for i, _ in rows]), np.array([v for _, v in rows])
+    assert got == {i: [v for v, _ in exact(ids, vectors, i)] for i in range(300)}
+
+
+def test_an_id_with_several_vectors_takes_one_place(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [1.0, n / 100]) for n in range(1, 10)] + [(i, [1.0, float(i)]) for i in range(2, 9)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table.where("vec_id = 0"), table).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [1, 2, 3, 4, 5] and got[0].score == pytest.approx(1 / np.hypot(1, 0.01))
+
+
 def test_few_and_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0])], "vec_id long, embedding array<double>")
     assert [(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(table, table).orderBy("query_id").collect()] == [(0, 1), (1, 0)]
