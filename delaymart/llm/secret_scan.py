@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from math import log2
 
@@ -78,7 +79,7 @@ def looks_random(candidate: str) -> bool:
     if candidate.isalpha() or not any(c.isdigit() for c in candidate) or not any(c.isalpha() for c in candidate):
         return False
     bound = next(least for form, least in BOUNDS if form.fullmatch(candidate))
-    return window_entropy(candidate) >= bound and not ALLOWED.search(candidate)
+    return window_entropy(candidate) >= bound
 
 
 def base_spans(text: str) -> list[Span]:
@@ -94,19 +95,31 @@ def base_spans(text: str) -> list[Span]:
 
 
 def entropy_spans(text: str, known: list[Span]) -> list[Span]:
-    """Random looking strings that no span of ``known`` touches."""
+    """Random looking strings that the spans of ``known`` do not cover as a whole.
+
+    A string with a harmless part is left out, unless ``known`` covers that
+    part: an identifier or sample key may be joined to a secret.
+    """
     found = [m.span() for m in CANDIDATE.finditer(text) if looks_random(m[0])]
     if not found:
         return []
-    out, at, known = [], 0, sorted(known)
-    reach = 0  # the furthest end of known spans that start before the candidate's end
-    for start, end in found:
-        while at < len(known) and known[at][0] < end:
-            reach = max(reach, known[at][1])
-            at += 1
-        if reach <= start:
-            out.append((start, end, "entropy"))
-    return out
+    covered: list[list[int]] = []  # known spans, joined where they touch
+    for start, end, _ in sorted(known):
+        if covered and start <= covered[-1][1]:
+            covered[-1][1] = max(covered[-1][1], end)
+        else:
+            covered.append([start, end])
+
+    def is_known(start: int, end: int) -> bool:
+        at = bisect_right(covered, start, key=lambda c: c[0]) - 1
+        return at >= 0 and end <= covered[at][1]
+
+    return [
+        (start, end, "entropy")
+        for start, end in found
+        if not is_known(start, end)
+        and all(is_known(start + m.start(), start + m.end()) for m in ALLOWED.finditer(text[start:end]))
+    ]
 
 
 def _ordered(spans: list[Span]) -> list[Span]:
