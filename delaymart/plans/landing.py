@@ -58,17 +58,39 @@ def store_history(landed: DataFrame, path: str) -> None:
 
 
 def replace_periods(rows: DataFrame, path: str, periods: list[tuple[int, int]]) -> None:
-    """Replace load periods of a landed table, and what is noted of their flight months."""
+    """Replace load periods of a landed table, and what is noted of their flight months.
+
+    Periods that the table already holds without a note are noted first.
+    """
+    spark = rows.sparkSession
+    if table_exists(spark, path):
+        _note_months(spark, path, _unnoted_periods(spark, path))
     replace_partitions(rows, path, LOAD_PERIOD, periods, cluster=False)
-    landed = read_history(rows.sparkSession, path).where(in_months(periods, *LOAD_PERIOD))
+    _note_months(spark, path, periods)
+
+
+def _note_months(spark: SparkSession, path: str, periods: list[tuple[int, int]]) -> None:
+    landed = read_history(spark, path).where(in_months(periods, *LOAD_PERIOD))
     replace_partitions(landed.select(*LOAD_PERIOD, *FLIGHT_MONTH).distinct(), f"{path}{MONTHS_SUFFIX}", LOAD_PERIOD, periods)
 
 
+def _unnoted_periods(spark: SparkSession, path: str) -> list[tuple[int, int]]:
+    """Load periods of a landed table whose flight months are not noted beside it."""
+    kept = f"{path}{MONTHS_SUFFIX}"
+    held = {tuple(r) for r in read_history(spark, path).select(*LOAD_PERIOD).distinct().collect()}
+    if table_exists(spark, kept):
+        held -= {tuple(r) for r in spark.read.parquet(kept).select(*LOAD_PERIOD).distinct().collect()}
+    return sorted(held, key=str)
+
+
 def flight_months(spark: SparkSession, path: str) -> DataFrame:
     """Which flight months (Year, Month) each load period of a landed table holds."""
     kept = f"{path}{MONTHS_SUFFIX}"
-    source = spark.read.parquet(kept) if table_exists(spark, kept) else read_history(spark, path)
-    return source.select(*[F.col(c).cast("int").alias(c) for c in (*LOAD_PERIOD, *FLIGHT_MONTH)]).distinct()
+    columns = [F.col(c).cast("int").alias(c) for c in (*LOAD_PERIOD, *FLIGHT_MONTH)]
+    months = read_history(spark, path).where(in_months(_unnoted_periods(spark, path), *LOAD_PERIOD)).select(*columns)
+    if table_exists(spark, kept):
+        months = months.unionByName(spark.read.parquet(kept).select(*columns))
+    return months.distinct()
 
 
 def read_months(spark: SparkSession, path: str, months: list[tuple[int, int]]) -> DataFrame:

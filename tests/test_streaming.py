@@ -10,6 +10,7 @@ import os
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from archive_bruteforce import typed_rows
@@ -206,3 +207,22 @@ def test_pickup_batch_replayed_after_a_failure(spark, small_root, scratch, monke
     september = loads.read_rollups(spark, clean).where("Year = 2023 AND Month = 9 AND rollup = 'airline'")
     expected = spark.read.parquet(f"{small_root}/ontime_landed.parquet").where("Year = 2023 AND Month = 9").count()
     assert september.agg(F.sum("n_flights")).first()[0] == expected
+
+
+@pytest.mark.parametrize("noted", [[], [(2023, 12)]])
+def test_pickup_on_a_table_without_noted_months(spark, small_root, scratch, noted):
+    """A landed table whose flight months were never noted, or only for some load periods."""
+    from delaymart.plans import landing, sinks
+    from delaymart.schemas import LOAD_PERIOD
+
+    archives = tables.read_archives(spark, small_root)
+    carriers, airports = tables.read_carriers(spark, small_root), tables.read_airports(spark, small_root)
+    path = f"{scratch}/ontime_landed"
+    sinks.overwrite_table(tables.read_landed(spark, small_root), path, partition_by=LOAD_PERIOD)
+    landing._note_months(spark, path, noted)
+    loads.rebuild(tables.scan_history(landing.read_history(spark, path)), carriers, airports, scratch)
+    jobs.pickup_batch(archives, 0, carriers, airports, scratch)
+    got = _multiset(loads.read_rollups(spark, scratch).collect())
+    whole = f"{scratch}/whole"
+    loads.rebuild(tables.scan_history(landing.read_history(spark, path)), carriers, airports, whole)
+    assert got == _multiset(loads.read_rollups(spark, whole).collect())
