@@ -10,13 +10,18 @@ in three steps, each on fewer places than the one before:
    that reach the item's bound,
 3. align the item within the band and keep it if the edits fit the budget.
 
+Items under MIN_CHARS characters are looked up by whole pieces instead: with one
+edit, either their head or their tail is still there word for word.
+
 Documents are read once and not shuffled.  The items are the query set: they
 are sent to the tasks in blocks of bounded size, however many there are.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from unicodedata import category
 
 import numpy as np
 import pandas as pd
@@ -28,8 +33,13 @@ from pyspark.sql import functions as F
 Q = 12
 # Edits allowed per character of an item.
 EDIT_RATE = 0.05
-# Shorter items occur in ordinary text by chance and match nothing.
+# Items from this length on are found by counting q-grams, shorter ones by their pieces.
 MIN_CHARS = 40
+# Shorter items may have one edit if both pieces fit in; others must occur verbatim between word borders.
+PIECE = 10
+# Still shorter items match nothing; letters of scripts without spaces count twice.  Of phrases with about
+# 4, 6, 8 and 12 characters from Python docstrings, 92, 85, 76 and 46 % also occur in some of 7,000 others.
+MIN_SIZE, HEAD = 8, 4
 # Characters of benchmark items that one pass over the documents looks for.
 BLOCK_CHARS = 4_000_000
 SCHEMA = "doc_id long, item_id long, edits int, start int, end int"
@@ -37,6 +47,8 @@ SCHEMA = "doc_id long, item_id long, edits int, start int, end int"
 _SLOT_BITS = 22
 _HEAD, _TAIL = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _COST = 1 << 32
+# Thai to Lao, Burmese, Khmer, Chinese and Japanese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
 def normalized(text: str | None) -> str:
@@ -67,6 +79,34 @@ def _grams(characters: np.ndarray) -> np.ndarray:
     return head * _HEAD + tail * _TAIL
 
 
+def _heads(characters: np.ndarray) -> np.ndarray:
+    """A slot for the HEAD characters that start at each position."""
+    low = characters.astype(np.uint8)
+    codes = np.ndarray(max(0, len(low) - HEAD + 1), "<u4", low, 0, (1,)) if len(low) >= HEAD else np.empty(0, np.uint32)
+    return (codes * np.uint32(0x9E3779B1)) >> np.uint32(32 - _SLOT_BITS)
+
+
+def _is_border(text: str, at: int) -> bool:
+    """Whether a word can start or end at a place; scripts without spaces have such borders everywhere."""
+    around = text[max(0, at - 1) : at + 1]
+    if at == 0 or len(around) < 2 or _UNSPACED.search(around):
+        return True
+    return not all(c.isalnum() or category(c)[0] == "M" for c in around)
+
+
+def one_edit(item: str, text: str) -> tuple[int, int] | None:
+    """Edits, at most one, between ``item`` and a beginning of ``text``, and the length of that beginning."""
+    size = len(item)
+    same = next((i for i, (a, b) in enumerate(zip(item, text, strict=False)) if a != b), min(size, len(text)))
+    if same == size:
+        return 0, size
+    if text[same : size - 1] == item[same + 1 :]:
+        return 1, size - 1
+    if text[same + 1 : size] == item[same + 1 :]:
+        return 1, size
+    return (1, size + 1) if text[same + 1 : size + 1] == item[same:] else None
+
+
 def _slots(grams: np.ndarray) -> np.ndarray:
     return grams >> np.uint64(64 - _SLOT_BITS)
 
@@ -75,8 +115,20 @@ class ItemIndex:
     """The q-grams of a block of benchmark items, and the search for them."""
 
     def __init__(self, items: list[tuple[int, str | None]], edit_rate: float = EDIT_RATE):
-        kept = [(i, _characters(t)) for i, t in ((i, normalized(t)) for i, t in items) if len(t) >= MIN_CHARS]
-        self.ids = [i for i, _ in kept]
+        texts = [(i, normalized(t)) for i, t in items]
+        kept = [(i, _characters(t)) for i, t in texts if len(t) >= MIN_CHARS]
+        short = [(i, t) for i, t in texts if HEAD <= len(t) < MIN_CHARS and len(t) + len(_UNSPACED.findall(t)) >= MIN_SIZE]
+        self.ids = [i for i, _ in kept + short]
+        # Piece: the short items that have it, and whether it is their head, their tail or all of them.
+        self.pieces: dict[str, list[tuple[int, str, str]]] = {}
+        for i, (_, t) in enumerate(short, len(kept)):
+            edited = len(t) >= 2 * PIECE and len(t) * edit_rate >= 1
+            for piece, part in ((t[:PIECE], "head"), (t[-PIECE:], "tail")) if edited else ((t, "all"),):
+                self.pieces.setdefault(piece, []).append((i, t, part))
+        self.sizes = sorted({len(p) for p in self.pieces})
+        self.heads = np.zeros(1 << _SLOT_BITS if short else 0, bool)
+        for piece in self.pieces:
+            self.heads[_heads(_characters(piece[:HEAD]))] = True
         self.texts = [c for _, c in kept]
         self.verbatim = [c.tobytes().decode("utf-32-le", "surrogatepass") for c in self.texts]
         lengths = np.array([len(c) for c in self.texts], np.int64)
@@ -95,17 +147,43 @@ class ItemIndex:
     def search(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """Occurrences (item_id, edits, start, end) in code points of ``text``."""
         norm = normalized(text)
-        if not self.ids or len(norm) < MIN_CHARS // 2:
+        if not self.ids or not norm:
             return []
         characters = _characters(norm)
+        found = self._short(norm, characters) | self._long(norm, characters)
+        return self._in_original(text, characters, found) if found else []
+
+    def _short(self, norm: str, characters: np.ndarray) -> set[tuple[int, int, int, int]]:
+        """Occurrences (edits, start, end, item) of the items under MIN_CHARS characters."""
+        found = set()
+        if not self.pieces:
+            return found
+        for at in np.flatnonzero(self.heads[_heads(characters)]).tolist():
+            for size in self.sizes:
+                for i, item, part in self.pieces.get(norm[at : at + size], ()):
+                    end = at + size
+                    if part == "all":
+                        if _is_border(norm, at) and _is_border(norm, end):
+                            found.add((0, at, end, i))
+                    elif part == "head":
+                        if hit := one_edit(item, norm[at : at + len(item) + 1]):
+                            found.add((hit[0], at, at + hit[1], i))
+                    elif hit := one_edit(item[::-1], norm[max(0, end - len(item) - 1) : end][::-1]):
+                        found.add((hit[0], end - hit[1], end, i))
+        return found
+
+    def _long(self, norm: str, characters: np.ndarray) -> set[tuple[int, int, int, int]]:
+        """Occurrences (edits, start, end, item) of the other items."""
+        if not self.texts or len(norm) < MIN_CHARS // 2:
+            return set()
         grams = _grams(characters)
         places = np.flatnonzero(self.known[_slots(grams)])
         if len(places) < self.least.min():
-            return []
+            return set()
         first = np.searchsorted(self.codes, grams[places], "left")
         count = np.searchsorted(self.codes, grams[places], "right") - first
         if count.sum() < self.least.min():
-            return []
+            return set()
         # One row per shared q-gram: item, and the diagonal it lies on.
         places, first, count = places[count > 0], first[count > 0], count[count > 0]
         posting = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
@@ -119,7 +197,7 @@ class ItemIndex:
             hit = (0, same, same + size) if same >= 0 else align(self.texts[i], characters, first, last, budget)
             if hit:
                 found.add((*hit, i))
-        return self._in_original(text, characters, found) if found else []
+        return found
 
     def _bands(self, item: np.ndarray, diagonal: np.ndarray) -> list[tuple[int, int]]:
         """(item, first diagonal) of the bands that share enough q-grams.
@@ -182,7 +260,7 @@ def item_indexes(benchmark: DataFrame, edit_rate: float) -> Iterator[Broadcast]:
     """The benchmark's items as search indexes of about BLOCK_CHARS characters each, sent to all tasks."""
     spark = benchmark.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where(
-        F.length("text") >= MIN_CHARS
+        F.length("text") >= HEAD
     ).distinct()
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
     for block in range(blocks):
@@ -196,7 +274,9 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: floa
     Case and white space do not count.  ``start`` and ``end`` are code points
     of the document's text.  An item that occurs several times gives several
     rows.  NULL and empty texts, on either side, match nothing, and neither do
-    items under ``MIN_CHARS`` characters.  Repeated rows give repeated
+    items under ``MIN_SIZE`` characters (half of that in scripts without
+    spaces).  Items under twice ``PIECE`` characters must occur verbatim
+    between word borders.  Repeated rows give repeated
     results, except that items repeated as a whole count once.  Other columns
     are ignored.
     """

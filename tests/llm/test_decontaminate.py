@@ -66,6 +66,21 @@ def test_item_blocks_find_the_same(spark, monkeypatch):
     assert {(i, i) for i in range(12)} <= {(r.doc_id, r.item_id) for r in whole}
 
 
+def test_short_items():
+    items = [(1, "What is the capital city of Australia?"), (2, "澳大利亚的首都是哪里"), (3, "Who was Max?"), (4, "yes")]
+    index = decontaminate.ItemIndex(items)
+    for text, want in [
+        ("Q: what is the  capital city of Australia? A", [(1, 0, 3, 42)]),
+        ("Q: What is the capital city of Austria?", []),
+        ("What is the capital city of Australia", [(1, 1, 0, 37)]),
+        ("Whaat is the capital city of Australia?", [(1, 1, 0, 39)]),
+        ("请问澳大利亚的首都是哪里呢", [(2, 0, 2, 12)]),
+        ("So who was Max? yes", [(3, 0, 3, 15)]),
+        ("awho was max?", []), ("yes", []), ("", []),
+    ]:
+        assert index.search(text) == want, text
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     some = spark.createDataFrame([(1, "a text that is long enough to be searched for something")], "doc_id long, text string")
