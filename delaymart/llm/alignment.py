@@ -21,8 +21,12 @@ import json
 import os
 import pickle
 import re
+from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +44,10 @@ BATCH_BYTES = 2 << 20  # text whose id pairs are looked up together
 
 # How byte-level vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Both tokenizers start a new token at a single space between two ASCII letters.
-BREAK = re.compile(rb"(?<=[A-Za-z]) (?=[A-Za-z])")
+# Both tokenizers start a new token at a single space between other characters
+# ("▁" stands for a space in piece vocabularies).
+BREAK = re.compile(r" (?<=[^\s▁] )(?=[^\s▁])")
+KNOWN_WORDS = 300_000  # words that a task remembers
 
 DOCUMENT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, groups string"
 PART = f"docs array<struct<{DOCUMENT.replace(' ', ':').replace(',:', ',')}>>, keys array<long>, totals array<long>, pairs array<int>, times array<int>, ends array<int>"
@@ -76,91 +82,96 @@ class Tokenizers:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_a = tokens
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.length_a, self.length_b = (np.array([len(t) for t in x]) for x in (self.bytes_a, self.bytes_b))
+        self.length_a, self.length_b = ([len(t) for t in x] for x in (self.bytes_a, self.bytes_b))
+
+        self.known: dict[str, Groups | None] = {}
+
+    def align(self, texts: list[str]) -> list[Groups | None]:
+        """The groups of whole texts.  Words start and end with a cut, so each is aligned once and remembered."""
+        words = [BREAK.split(t) if t else [] for t in texts]
+        known = self.known
+        if len(known) > KNOWN_WORDS:
+            for old in list(known)[: KNOWN_WORDS // 2]:
+                del known[old]
+        fresh = list({w for ws in words for w in ws if w not in known})
+        known.update((w, e and close(e)) for w, e in zip(fresh, self.encode(fresh), strict=True))
+        out = []
+        for ws in words:
+            found = [known[w] for w in ws]
+            out.append(Groups.joined(found) if all(found) else None)
+        return out
 
     def encode(self, texts: list[str]) -> list[Tokens | None]:
         """Tokens of a space and each text, or None where either tokenizer does not keep its bytes."""
         out = []
         for text, b in zip(texts, self.b.encode(texts, num_threads=1), strict=True):
-            a = self.a.encode_ordinary(" " + text)
-            data = (" " + text).encode()
-            if b"".join(map(self.bytes_a.__getitem__, a)) != data or b"".join(map(self.bytes_b.__getitem__, b)) != data:
-                out.append(None)
-                continue
-            a, b = np.array(a, np.int64), np.array(b, np.int64)
-            out.append(Tokens(a, np.cumsum(self.length_a[a]), b, np.cumsum(self.length_b[b])))
+            text = " " + text
+            a = self.a.encode_ordinary(text)
+            tokens = Tokens(a, list(accumulate(map(self.length_a.__getitem__, a))), b, list(accumulate(map(self.length_b.__getitem__, b))))
+            # A byte-level vocabulary keeps all bytes; pieces may not.
+            out.append(tokens if b"".join(map(self.bytes_b.__getitem__, b)) == text.encode() else None)
         return out
 
 
-@dataclass
-class Tokens:
+class Tokens(NamedTuple):
     """Ids of both tokenizers with the byte where each token ends."""
 
-    a: np.ndarray
-    a_ends: np.ndarray
-    b: np.ndarray
-    b_ends: np.ndarray
+    a: list[int]
+    a_ends: list[int]
+    b: list[int]
+    b_ends: list[int]
 
     def within(self, low: int, high: int) -> Tokens:
         """The tokens that end after ``low`` and not after ``high``."""
-        a, b = (slice(*np.searchsorted(ends, (low, high), "right")) for ends in (self.a_ends, self.b_ends))
+        a, b = (slice(bisect_right(ends, low), bisect_right(ends, high)) for ends in (self.a_ends, self.b_ends))
         return Tokens(self.a[a], self.a_ends[a], self.b[b], self.b_ends[b])
 
     def moved(self, by: int) -> Tokens:
-        return Tokens(self.a, self.a_ends + by, self.b, self.b_ends + by)
+        return Tokens(self.a, [e + by for e in self.a_ends], self.b, [e + by for e in self.b_ends])
 
-    def __add__(self, other: Tokens) -> Tokens:
-        return Tokens(*(np.concatenate([getattr(self, n), getattr(other, n)]) for n in ("a", "a_ends", "b", "b_ends")))
+    def followed_by(self, other: Tokens) -> Tokens:
+        return Tokens(*(x + y for x, y in zip(self, other, strict=True)))
 
+    def cuts(self) -> list[int]:
+        """Where a token of each tokenizer ends."""
+        return sorted(set(self.a_ends).intersection(self.b_ends))
 
-@dataclass
-class Groups:
-    """Closed groups in text order, and the id pairs that they link (one entry per link)."""
-
-    text: list[bytes] = field(default_factory=list)
-    n_a: int = 0
-    n_b: int = 0
-    n_groups: int = 0
-    links: list[np.ndarray] = field(default_factory=list)
-
-    def __add__(self, other: Groups) -> Groups:
-        return Groups(*(getattr(self, n) + getattr(other, n) for n in ("text", "n_a", "n_b", "n_groups", "links")))
 
+class Groups(NamedTuple):
+    """Closed groups as text, and the id pairs that they link: one 64-bit number per link."""
 
-class Signs:
-    """Decimal ids with the sign that follows them, made once per id."""
+    text: str
+    n_a: int
+    n_b: int
+    n_groups: int
+    links: bytes
 
-    def __init__(self):
-        self.known: dict[int, bytes] = {}
-
-    def join(self, codes: np.ndarray) -> bytes:
-        known = self.known
-        for code in np.unique(codes).tolist():
-            if code not in known:
-                known[code] = b"%d%c" % (code >> 2, b",|,;"[code & 3])
-        return b"".join(map(known.__getitem__, codes.tolist()))
+    @classmethod
+    def joined(cls, parts: list[Groups]) -> Groups:
+        text, n_a, n_b, n_groups, links = zip(*parts, strict=True) if parts else ((),) * 5
+        return cls(";".join(filter(None, text)), sum(n_a), sum(n_b), sum(n_groups), b"".join(links))
 
 
-_signs = Signs()
+NO_GROUPS = Groups("", 0, 0, 0, b"")
 
 
 def close(tokens: Tokens) -> Groups:
     """The groups of tokens that start at a cut and end with one."""
-    n_a, n_b = len(tokens.a), len(tokens.b)
-    if not n_a:
-        return Groups()
-    cuts = np.intersect1d(tokens.a_ends, tokens.b_ends, assume_unique=True)
-    of_a, of_b = np.searchsorted(cuts, tokens.a_ends), np.searchsorted(cuts, tokens.b_ends)
-    # In a group come first its a ids, then its b ids.
-    a_before = np.searchsorted(of_a, np.arange(len(cuts)), "right")
-    b_before = np.searchsorted(of_b, np.arange(len(cuts)), "left")
-    codes = np.empty(n_a + n_b, np.int64)
-    codes[np.arange(n_a) + b_before[of_a]] = tokens.a << 2 | (tokens.a_ends == cuts[of_a])
-    codes[np.arange(n_b) + a_before[of_b]] = tokens.b << 2 | 2 | (tokens.b_ends == cuts[of_b])
-    # Between two neighbouring token ends lie the bytes that one pair shares.
-    ends = np.union1d(tokens.a_ends, tokens.b_ends)
-    links = tokens.a[np.searchsorted(tokens.a_ends, ends)] << 32 | tokens.b[np.searchsorted(tokens.b_ends, ends)]
-    return Groups([_signs.join(codes)], n_a, n_b, len(cuts), [links])
+    a, a_ends, b, b_ends = tokens
+    text, links, left, right, i, j = [], array("q"), [], [], 0, 0
+    while i < len(a):
+        links.append(a[i] << 32 | b[j])
+        a_end, b_end = a_ends[i], b_ends[j]
+        if a_end <= b_end:
+            left.append(str(a[i]))
+            i += 1
+        if b_end <= a_end:
+            right.append(str(b[j]))
+            j += 1
+        if a_end == b_end:
+            text.append(f"{','.join(left)}|{','.join(right)}")
+            left, right = [], []
+    return Groups(";".join(text), len(a), len(b), len(text), links.tobytes())
 
 
 @dataclass
@@ -173,22 +184,22 @@ class Fragment:
 
     @classmethod
     def of(cls, tokens: Tokens) -> Fragment:
-        cuts = np.intersect1d(tokens.a_ends, tokens.b_ends, assume_unique=True)
-        if not len(cuts):
+        cuts = tokens.cuts()
+        if not cuts:
             return cls(tokens)
-        first, last, end = int(cuts[0]), int(cuts[-1]), 1 << 62
-        return cls(tokens.within(-1, first), close(tokens.within(first, last)), tokens.within(last, end))
+        first, last = cuts[0], cuts[-1]
+        return cls(tokens.within(-1, first), close(tokens.within(first, last)), tokens.within(last, 1 << 62))
 
     def __add__(self, right: Fragment) -> Fragment:
         if self.closed is None:
-            return Fragment(self.head + right.head, right.closed, right.tail)
+            return Fragment(self.head.followed_by(right.head), right.closed, right.tail)
         if right.closed is None:
-            return Fragment(self.head, self.closed, self.tail + right.head)
-        return Fragment(self.head, self.closed + close(self.tail + right.head) + right.closed, right.tail)
+            return Fragment(self.head, self.closed, self.tail.followed_by(right.head))
+        return Fragment(self.head, Groups.joined([self.closed, close(self.tail.followed_by(right.head)), right.closed]), right.tail)
 
     def finish(self) -> Groups:
         """All groups, of a fragment that covers a whole text: it starts and ends with a cut."""
-        return close(self.head) + (self.closed or Groups())
+        return Groups.joined([close(self.head), self.closed or NO_GROUPS])
 
 
 def byte_ranges(text: str, size: int) -> Iterator[tuple[int, int, int, str]]:
@@ -199,7 +210,7 @@ def byte_ranges(text: str, size: int) -> Iterator[tuple[int, int, int, str]]:
     without its first space, which both tokenizers add.
     """
     data = (" " + text).encode()
-    breaks = np.array([0, *(m.start() for m in BREAK.finditer(data)), len(data)])
+    breaks = np.cumsum([0, *(len(w.encode()) + 1 for w in BREAK.split(text))])
     for low in range(0, len(data), size):
         high = min(low + size, len(data))
         start = breaks[np.searchsorted(breaks, low, "right") - 1]
@@ -211,15 +222,14 @@ def _part(found: list[tuple[int | None, Groups | None]], keep_groups: bool) -> p
     """One row for a batch of texts: their figures, and how often each links which of the batch's id pairs."""
     docs, keys, times = [], [], []
     for doc_id, groups in found:
-        groups = groups or Groups()
-        links = np.concatenate(groups.links) if groups.links else np.zeros(0, np.int64)
-        own, n = np.unique(links, return_counts=True)
+        groups = groups or NO_GROUPS
+        own, n = np.unique(np.frombuffer(groups.links, np.int64), return_counts=True)
         keys.append(own)
         times.append(n)
-        text = b"".join(groups.text)[:-1]
+        text = groups.text
         docs.append({
-            "doc_id": doc_id, "n_a": groups.n_a, "n_b": groups.n_b, "n_groups": groups.n_groups, "n_links": len(links),
-            "groups_sha256": hashlib.sha256(text).hexdigest() if text else "", "groups": text.decode() if keep_groups else None,
+            "doc_id": doc_id, "n_a": groups.n_a, "n_b": groups.n_b, "n_groups": groups.n_groups, "n_links": int(n.sum()),
+            "groups_sha256": hashlib.sha256(text.encode()).hexdigest() if text else "", "groups": text if keep_groups else None,
         })
     all_keys, pairs = np.unique(np.concatenate(keys), return_inverse=True)
     all_times = np.concatenate(times)
@@ -246,8 +256,7 @@ def _short(docs: DataFrame, shared: Broadcast, keep_groups: bool) -> DataFrame:
         ids, texts, held = [], [], 0
 
         def aligned() -> pa.RecordBatch:
-            encoded = tokenizers.encode(texts)
-            return _part([(i, Fragment.of(e).finish() if t and e else None) for i, t, e in zip(ids, texts, encoded, strict=True)], keep_groups)
+            return _part(list(zip(ids, tokenizers.align(texts), strict=True)), keep_groups)
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):

@@ -223,12 +223,12 @@ def importance_ranks(
     gains = bucket_gains(bucket_counts(docs, longest, buckets), bucket_counts(target, longest, buckets))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.desc("fits"), F.desc("score"), F.asc_nulls_last("doc_id")]
-    scored = scores(docs, gains, longest, seed).withColumn("fits", F.col("n_words") >= min_words)
+    work = run_folder(spark, "importance")
+    # Written first: finding the ranges reads the scores twice.
+    scored = store(scores(docs, gains, longest, seed).withColumn("fits", F.col("n_words") >= min_words), f"{work}/scores")
     # Ranges of scores are numbered apart, so no task sees all documents.  They
-    # are written first, so that a row's range never changes.
-    ranges = store(
-        scored.repartitionByRange(parts, *order).withColumn("part", F.spark_partition_id()), f"{run_folder(spark, 'importance')}/ranges"
-    )
+    # are written too, so that a row's range never changes.
+    ranges = store(scored.repartitionByRange(parts, *order).withColumn("part", F.spark_partition_id()), f"{work}/ranges")
     sizes = ranges.groupBy("part").agg(F.count(F.lit(1)).alias("rows"), F.count_if("fits").alias("fits")).orderBy("part").collect()
     drawn = sum(s["fits"] for s in sizes) * percent // 100
     before, starts = 0, []

@@ -4,7 +4,6 @@ import hashlib
 import os
 from collections import Counter
 
-import numpy as np
 import pytest
 
 from delaymart.llm import alignment
@@ -64,7 +63,7 @@ def plain_alignment(rows):
 
 TEXTS = [
     "Delays spread through the network.", "", None, " ", "a", "  two  spaces\n\n\tand tabs ", "Überraschung: 東京 🫨 ﬁ", "<s> </s> <|endoftext|>",
-    "a ▁ sign", "x" * 700, "same text", "same text", "naïve café — déjà vu " * 9, "1234567890 " * 20, "internationalization misunderstanding " * 12,
+    "a ▁ sign", "x" * 700, "same text", "same text", "line \n ends\n with  spaces ,and 's marks 12 3", "naïve café — déjà vu " * 9, "1234567890 " * 20, "internationalization misunderstanding " * 12,
 ]
 
 
@@ -89,8 +88,7 @@ def test_fragments_join_in_any_order():
     for p in reversed(parts[:-1]):
         right = p + right
     for joined in (left.finish(), right.finish()):
-        assert b"".join(joined.text) == b"".join(whole.text) and joined.n_groups == whole.n_groups
-        assert sorted(np.concatenate(joined.links)) == sorted(np.concatenate(whole.links))
+        assert joined == whole
 
 
 def test_empty_table_and_kept_groups(spark):
