@@ -107,9 +107,14 @@ def rebuild(
     scanned and aggregated once; the aggregate (one row per day and name) is
     persisted, checked, then written three times.
     """
-    unified = rollup_fact(flights, carriers, airports, check_unique).persist(StorageLevel.MEMORY_AND_DISK)
+    return store_rollups(rollup_fact(flights, carriers, airports, check_unique), flights if check_unique else None, warehouse)
+
+
+def store_rollups(unified: DataFrame, flights: DataFrame | None, warehouse: str) -> LoadReport:
+    """Check the ``rollup``-tagged rows against ``flights``, then replace all three tables with them."""
+    unified = unified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        check_rollups(unified, flights if check_unique else None)
+        check_rollups(unified, flights)
         paths = table_paths(warehouse)
         for kind in ROLLUP_KINDS:
             overwrite_table(split_rollup(unified, kind), paths[kind], partition_by=ROLLUP_PARTITIONS)
