@@ -93,6 +93,33 @@ def flight_months(spark: SparkSession, path: str) -> DataFrame:
     return months.distinct()
 
 
+def months_to_refresh(spark: SparkSession, path: str, periods: list[tuple[int, int]]) -> list[tuple]:
+    """Flight months that the given load periods hold, and those noted by earlier calls.
+
+    Call it before replacing the periods and again afterwards: the months are
+    noted beside the landed table until :func:`months_refreshed`, so that a run
+    after a stopped one still refreshes months whose late rows are gone.
+    """
+    noted, months = f"{path}_to_refresh", set()
+    if table_exists(spark, path):
+        held = flight_months(spark, path).where(in_months(periods, *LOAD_PERIOD))
+        months |= {tuple(r) for r in held.select(*FLIGHT_MONTH).distinct().collect()}
+    if table_exists(spark, noted):
+        months |= {tuple(r) for r in spark.read.parquet(noted).collect()}
+    _write_months(spark, noted, months)
+    return sorted(months, key=str)
+
+
+def months_refreshed(spark: SparkSession, path: str) -> None:
+    """All rollups are up to date: no month is left to refresh."""
+    _write_months(spark, f"{path}_to_refresh", set())
+
+
+def _write_months(spark: SparkSession, path: str, months: set[tuple]) -> None:
+    rows = spark.createDataFrame(sorted(months, key=str), "Year int, Month int")
+    overwrite_table(rows.coalesce(1), path)
+
+
 def read_months(spark: SparkSession, path: str, months: list[tuple[int, int]]) -> DataFrame:
     """All flights of the given flight months, from the load periods that hold them only."""
     periods = flight_months(spark, path).where(in_months(months)).select(*LOAD_PERIOD).distinct().collect()

@@ -188,9 +188,14 @@ def reload_months(
     if not months:
         return LoadReport(tables=table_paths(warehouse))
     month_rows = flights.where(in_months(months))
-    unified = rollup_fact(month_rows, carriers, airports, check_unique).persist(StorageLevel.MEMORY_AND_DISK)
+    return replace_months(rollup_fact(month_rows, carriers, airports, check_unique), month_rows if check_unique else None, warehouse, months)
+
+
+def replace_months(unified: DataFrame, flights: DataFrame | None, warehouse: str, months: list[tuple[int, int]]) -> LoadReport:
+    """Check the ``rollup``-tagged rows of some flight months against ``flights``, then replace these months in all three tables."""
+    unified = unified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        check_rollups(unified, month_rows if check_unique else None)
+        check_rollups(unified, flights)
         paths = table_paths(warehouse)
         for kind in ROLLUP_KINDS:
             replace_partitions(split_rollup(unified, kind), paths[kind], ROLLUP_PARTITIONS, months)

@@ -74,6 +74,7 @@ def replace_partitions(
     fmt: str = "parquet",
     options: dict | None = None,
     cluster: bool = True,
+    listed: bool = False,
 ) -> None:
     """Replace exactly the listed partitions of a table with the rows of ``df``.
 
@@ -83,14 +84,16 @@ def replace_partitions(
     in ``df`` is emptied.  Other partitions are untouched, and running the
     same replacement twice leaves the same table.
 
-    ``cluster`` is as in :func:`overwrite_table`.
+    ``cluster`` is as in :func:`overwrite_table`.  Pass ``listed`` when the rows
+    are known to fall into the listed partitions, which are new: ``df`` then runs
+    once instead of twice.
     """
     wanted = [tuple(p) for p in partitions]
     if not wanted:
         return
     # One small job lists the partitions the rows fall in; any outside the
     # wanted set is refused before anything is written.
-    present = {tuple(r) for r in df.select(*partition_by).distinct().collect()}
+    present = set(wanted) if listed else {tuple(r) for r in df.select(*partition_by).distinct().collect()}
     stray = sorted(present - set(wanted), key=str)
     if stray:
         raise ValueError(
@@ -139,3 +142,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything has been written at ``path``."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def overwrite_catalog_table(
+    df: DataFrame, table: str, partition_by: list[str] | None = None, fmt: str = "parquet", options: dict | None = None
+) -> None:
+    """Replace the warehouse table ``dataset.table`` with ``df``, in any format that Spark can write."""
+    out = _arranged(df, partition_by, True) if partition_by else df
+    w = _writer(out, fmt, options).mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.saveAsTable(table)

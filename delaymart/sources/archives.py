@@ -224,8 +224,8 @@ def with_period(df: DataFrame, path_column: str = "path") -> DataFrame:
     return df.withColumn("load_year", year).withColumn("load_month", month)
 
 
-def type_rows(raw: DataFrame) -> DataFrame:
-    """Typed flight rows ready to land, from extracted text rows.
+def type_rows(raw: DataFrame, *keep: str) -> DataFrame:
+    """Typed flight rows ready to land, from extracted text rows, and the ``keep`` columns as they are.
 
     Numbers and dates that are empty or malformed become NULL; text is kept
     as read.  The load period comes from the archive's path and
@@ -238,7 +238,8 @@ def type_rows(raw: DataFrame) -> DataFrame:
         year.alias("load_year"),
         month.alias("load_month"),
         F.col("modificationTime").alias("landed_at"),
-    ).select(*LANDED_COLUMNS)
+        *keep,
+    ).select(*LANDED_COLUMNS, *keep)
 
 
 def dirty_fields(raw: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from delaymart.functions import flight_day_epoch_seconds
 from delaymart.operators.enrich import attach_carrier, prepare_lookup, prepare_lookups
@@ -24,7 +25,7 @@ from delaymart.streaming.sources import archive_listing_stream, landed_stream
 from delaymart.workspace import run_folder
 
 LATE_CUT_DAYS = 40
-_LANDED_TYPES = [t for _, t in LANDED_FIELDS]
+_KEPT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in LANDED_FIELDS] + [T.StructField("archive", T.StringType())])
 
 
 def too_late(max_days: int = LATE_CUT_DAYS) -> F.Column:
@@ -100,38 +101,38 @@ def stream_daily_by_airline_late_cut(spark: SparkSession, root: str, warehouse:
     return loads.read_rollup_table(spark, warehouse, "airline")
 
 
-def land_batch(batch: DataFrame, batch_id: int, landed_path: str) -> list[tuple[int, int]]:
+def land_batch(batch: DataFrame, landed_path: str) -> list[tuple[int, int]]:
     """Land one micro-batch of archives; returns the load periods it delivered.
 
-    An archive is known by its path: one that an earlier batch brought, or
-    that the batch lists twice, lands once.  The rows of new archives are kept
-    by batch beside the landed table, and each delivered period is replaced by
-    all rows kept for it.  A month split across batches is so landed whole, a
-    replayed batch leaves the same tables, and later batch landings may replace
-    the same periods.
+    An archive is known by its path, whichever stream or checkpoint brought
+    it: its rows are kept once beside the landed table, under a key made from the
+    path, and a ledger lists it when they are complete.  Archives in the
+    ledger are not opened again.  Each delivered period is replaced by all
+    rows kept for it, so a month split across batches lands whole and a replayed
+    batch leaves the same tables.
     """
     spark = batch.sparkSession
-    names_path, rows_path = f"{landed_path}_delivered/archives", f"{landed_path}_delivered/rows"
-    fresh = batch.dropDuplicates(["path"])
-    if sinks.table_exists(spark, names_path):
-        earlier = spark.read.parquet(names_path).where(F.col("batch_id") < batch_id)
-        fresh = fresh.join(earlier.select("path"), "path", "left_anti")
-    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+    ledger_path, rows_path = f"{landed_path}_deliveries/archives", f"{landed_path}_deliveries/rows"
+    named = batch.dropDuplicates(["path"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        periods = landing.archive_periods(fresh)
+        periods = landing.archive_periods(named)
         if not periods:
             return []
-        names = fresh.select("path", F.lit(batch_id).cast("long").alias("batch_id"))
-        sinks.replace_partitions(names, names_path, ["batch_id"], [(batch_id,)])
-        rows = arch.type_rows(arch.extract_rows(fresh)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        keys = [(y, m, batch_id) for y, m in periods]
-        sinks.replace_partitions(rows, rows_path, [*LOAD_PERIOD, "batch_id"], keys, cluster=False)
+        fresh = named
+        if sinks.table_exists(spark, ledger_path):
+            fresh = named.join(spark.read.parquet(ledger_path).select("path"), "path", "left_anti").select(*named.columns)
+        names = arch.with_period(fresh.select("path")).withColumn("archive", F.sha1("path"))
+        keys = [tuple(r) for r in names.select(*LOAD_PERIOD, "archive").collect()]  # one per new archive
+        if keys:
+            rows = arch.extract_rows(fresh)
+            typed = arch.type_rows(rows, "path").withColumn("archive", F.sha1("path")).drop("path")
+            sinks.replace_partitions(typed, rows_path, [*LOAD_PERIOD, "archive"], keys, cluster=False, listed=True)
+            sinks.replace_partitions(names.select("path", "archive"), ledger_path, ["archive"], [(k[-1],) for k in keys], listed=True)
     finally:
-        fresh.unpersist()
-    kept = spark.read.parquet(rows_path).where(in_months(periods, *LOAD_PERIOD))
-    landing.replace_periods(
-        kept.select(*[F.col(c).cast(t) for c, t in zip(LANDED_COLUMNS, _LANDED_TYPES)]), landed_path, periods
-    )
+        named.unpersist()
+    if sinks.table_exists(spark, rows_path):
+        kept = spark.read.schema(_KEPT_SCHEMA).parquet(rows_path).where(in_months(periods, *LOAD_PERIOD))
+        landing.replace_periods(kept.select(*LANDED_COLUMNS), landed_path, periods)
     return periods
 
 
@@ -139,10 +140,11 @@ def land_archive_stream(archives: DataFrame, landed_path: str, checkpoint: str)
     """Land a stream of archives into a load-period partitioned table, each exactly once.
 
     The file source records which files each micro-batch took, and
-    :func:`land_batch` which archives, so a restart neither loses nor repeats one.
+    :func:`land_batch` which archives, so a restart neither loses nor repeats
+    one, also with a new checkpoint or with two streams that share a table.
     """
     query = (
-        archives.writeStream.foreachBatch(lambda batch, batch_id: land_batch(batch, batch_id, landed_path) and None)
+        archives.writeStream.foreachBatch(lambda batch, _batch_id: land_batch(batch, landed_path) and None)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -178,7 +180,7 @@ def pick_up_new_months(
     prepare_lookups(carriers, airports)
     query = (
         archives.writeStream.foreachBatch(
-            lambda batch, batch_id: pickup_batch(batch, batch_id, carriers, airports, warehouse)
+            lambda batch, _batch_id: pickup_batch(batch, carriers, airports, warehouse)
         )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -187,36 +189,25 @@ def pick_up_new_months(
     query.awaitTermination()
 
 
-def pickup_batch(batch: DataFrame, batch_id: int, carriers: DataFrame, airports: DataFrame, warehouse: str) -> None:
+def pickup_batch(batch: DataFrame, carriers: DataFrame, airports: DataFrame, warehouse: str) -> None:
     """One micro-batch of :func:`pick_up_new_months`; replaying it leaves the same tables.
 
-    The flight months that the periods held before are written under the batch
-    id before the landing replaces them, so a replay after a failure between
-    the two steps still refreshes months whose late rows the landing removed.
+    The flight months that the periods held before are noted before the landing
+    replaces them, so a replay after a failure between the two steps still
+    refreshes months whose late rows the landing removed.
     """
     spark = batch.sparkSession
     landed_path = f"{warehouse}/ontime_landed"
-    months_path = f"{warehouse}/_batch_months/batch_id={batch_id}"
-    named = landing.archive_periods(batch)
-    if not named:
-        return
-
-    def held() -> set[tuple]:
-        if not sinks.table_exists(spark, landed_path):
-            return set()
-        found = landing.flight_months(spark, landed_path).where(in_months(named, *LOAD_PERIOD))
-        return {tuple(r) for r in found.select("Year", "Month").distinct().collect()}
-
-    before = held()
-    if sinks.table_exists(spark, months_path):
-        before |= {tuple(r) for r in spark.read.parquet(months_path).collect()}
-    spark.createDataFrame(sorted(before, key=str), "Year int, Month int").write.mode("overwrite").parquet(months_path)
-    if not land_batch(batch, batch_id, landed_path):
+    periods = landing.archive_periods(batch)
+    if not periods:
         return
-    months = sorted(before | held(), key=str)
+    landing.months_to_refresh(spark, landed_path, periods)
+    land_batch(batch, landed_path)
+    months = landing.months_to_refresh(spark, landed_path, periods)
     loads.reload_months(
         tables.scan_history(landing.read_months(spark, landed_path, months)), carriers, airports, warehouse, months
     )
+    landing.months_refreshed(spark, landed_path)
 
 
 def new_month_pickup(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

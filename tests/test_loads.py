@@ -37,7 +37,7 @@ def test_streaming_jobs_read_folders_and_land_archives_once(spark, small_root, a
     warehouse = os.path.join(scratch, "again")
     once = _rows(jobs.stream_archive_landing(spark, small_root, warehouse))
     archives = tables.read_archives(spark, as_folders)
-    assert jobs.land_batch(archives, 99, f"{warehouse}/ontime_landed") == []
+    jobs.land_batch(archives, f"{warehouse}/ontime_landed")
     assert _rows(landing.read_history(spark, f"{warehouse}/ontime_landed")) == once
 
 

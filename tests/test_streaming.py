@@ -187,7 +187,7 @@ def test_pickup_batch_replayed_after_a_failure(spark, small_root, scratch, monke
         return wh
 
     clean = fresh("clean")
-    jobs.pickup_batch(archives, 0, carriers, airports, clean)
+    jobs.pickup_batch(archives, carriers, airports, clean)
 
     crashed = fresh("crashed")
     real_reload = loads.reload_months
@@ -197,11 +197,11 @@ def test_pickup_batch_replayed_after_a_failure(spark, small_root, scratch, monke
 
     monkeypatch.setattr(loads, "reload_months", fail)
     try:
-        jobs.pickup_batch(archives, 0, carriers, airports, crashed)
+        jobs.pickup_batch(archives, carriers, airports, crashed)
     except RuntimeError:
         pass
     monkeypatch.setattr(loads, "reload_months", real_reload)
-    jobs.pickup_batch(archives, 0, carriers, airports, crashed)
+    jobs.pickup_batch(archives, carriers, airports, crashed)
 
     assert _multiset(loads.read_rollups(spark, crashed).collect()) == _multiset(loads.read_rollups(spark, clean).collect())
     september = loads.read_rollups(spark, clean).where("Year = 2023 AND Month = 9 AND rollup = 'airline'")
@@ -221,8 +221,23 @@ def test_pickup_on_a_table_without_noted_months(spark, small_root, scratch, note
     sinks.overwrite_table(tables.read_landed(spark, small_root), path, partition_by=LOAD_PERIOD)
     landing._note_months(spark, path, noted)
     loads.rebuild(tables.scan_history(landing.read_history(spark, path)), carriers, airports, scratch)
-    jobs.pickup_batch(archives, 0, carriers, airports, scratch)
+    jobs.pickup_batch(archives, carriers, airports, scratch)
     got = _multiset(loads.read_rollups(spark, scratch).collect())
     whole = f"{scratch}/whole"
     loads.rebuild(tables.scan_history(landing.read_history(spark, path)), carriers, airports, whole)
     assert got == _multiset(loads.read_rollups(spark, whole).collect())
+
+
+def test_a_new_checkpoint_lands_no_archive_twice(spark, small_root, scratch, monkeypatch):
+    archives = tables.read_archives(spark, small_root).orderBy("path").collect()
+    schema = tables.read_archives(spark, small_root).schema
+    folder, path, opened = f"{scratch}/arrived", f"{scratch}/ontime_landed", []
+    extract = jobs.arch.extract_rows
+    monkeypatch.setattr(jobs.arch, "extract_rows", lambda df: opened.extend(r.path for r in df.select("path").collect()) or extract(df))
+    for n, arrived in enumerate((archives[1:3], archives[:1])):
+        spark.createDataFrame(arrived, schema).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(schema).parquet(folder)
+        jobs.land_archive_stream(stream, path, f"{scratch}/checkpoint-{n}")
+    want = ingest_jobs.arch.type_rows(extract(spark.createDataFrame(archives[:3], schema)))
+    assert _multiset(jobs.landing.read_history(spark, path).collect()) == _multiset(want.collect())
+    assert sorted(opened) == sorted(a.path for a in archives[:3])
