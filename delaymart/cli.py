@@ -4,6 +4,7 @@
     increment  recompute one flight month and replace it in the three tables
     land       land monthly ZIP archives into the landed table, replacing their periods
     pickup     land newly arrived archives from a folder and refresh their months
+    backfill   build warehouse tables from folders of archives and lookup files alone
 """
 
 from __future__ import annotations
@@ -41,6 +42,15 @@ def _parser() -> argparse.ArgumentParser:
     pick.add_argument("--lookups", required=True)
     pick.add_argument("--warehouse", required=True, help="folder of the landed table and the rollup tables")
     pick.add_argument("--checkpoint", required=True, help="shared folder for the stream checkpoint")
+
+    back = sub.add_parser("backfill", help="build warehouse tables from delivered files")
+    back.add_argument("--archives", required=True, help="folder of monthly ZIP archives")
+    back.add_argument("--lookups", required=True, help="folder of delivered airlines.csv and airports.csv files; the newest are taken")
+    back.add_argument("--folder", required=True, help="folder that keeps the raw CSV files and the lookups")
+    back.add_argument("--dataset", required=True, help="warehouse database of the three rollup tables")
+    back.add_argument("--format", default="parquet")
+    back.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="write option, may be repeated")
+    back.add_argument("--months", nargs=2, type=_month, metavar=("FIRST", "LAST"), help="take only these months, like 2023-12 2024-02")
     return p
 
 
@@ -89,6 +99,12 @@ def main(argv: list[str] | None = None) -> dict:
         else:
             report = landing.land_archives(archives, args.landed)
         result = {"periods": report.periods, "dirty_fields": report.dirty_fields}
+    elif args.command == "backfill":
+        from delaymart.plans.backfill import backfill
+
+        options = dict(o.split("=", 1) for o in args.option)
+        archives, lookups = tables.read_archive_files(spark, args.archives), tables.read_archive_files(spark, args.lookups, "*.csv")
+        result = {"tables": backfill(archives, lookups, args.folder, args.dataset, args.months, args.format, options)}
     else:
         from delaymart.streaming.jobs import pick_up_new_months
         from delaymart.streaming.sources import archive_file_stream
