@@ -27,13 +27,11 @@ SCHEMA = "page_id long, url string, text string, n_chars long"
 
 # Elements whose content is never text of the page.
 HIDDEN = "script|style|noscript|template|textarea|select|svg|iframe|object|title|canvas|audio|video"
-# Elements that do not end a block.
-INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr "
-    # Formulas are part of the sentence around them.
-    "annotation annotation-xml maction math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom "
-    "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
+# Elements that end a block.  All others, unknown ones included, stand within a line of text.
+BLOCK = frozenset(
+    "address article aside blockquote body caption center col colgroup dd details dialog dir div dl dt embed fieldset figcaption "
+    "figure footer form frame frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li link main menu meta nav ol optgroup "
+    "option p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
 # Elements without content, and those that a new one of the same name ends.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -83,7 +81,7 @@ def blocks(html: str | None) -> list[tuple[str, float, str]]:
         if not name:
             continue
         name = name.lower()
-        if name in INLINE:
+        if name not in BLOCK:
             if name == "a":
                 links = 0 if token["close"] else 1
             elif name == "br":

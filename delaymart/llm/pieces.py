@@ -58,6 +58,7 @@ class Vocabulary:
                 node = below.setdefault(character, [0, {}])
                 below = node[1]
             node[0] = score
+        self.singles: dict[str, tuple[int, dict]] = {}  # filled as characters occur
         # A word also ends between a letter and a sentence mark, if no piece has the two side by side.
         letter = "[a-zß-öø-ÿ]"
         joined = {m for p in self.edges for m in re.findall(f"(?<={letter})[^a-z]", p)}
@@ -125,26 +126,35 @@ class Vocabulary:
             ids += [piece] if piece >= 0 else [self.first_byte + b for b in word[start].encode()]
         return ids
 
+    def _single(self, character: str) -> tuple[int, dict]:
+        """A character's score by itself, and what follows it in longer pieces."""
+        score, below = self.trie.get(character, (0, {}))
+        return score if character in self.edges else self.unknown, below
+
     def best(self, word: str) -> tuple[list[int], int]:
         """The best segmentation's ids, and how much worse the second best scores (-1: there is none).
 
         Seen from the end, the second best leaves the best path at some place
         and goes on in the best way from there.
         """
-        trie, size, never = self.trie, len(word), -(1 << 60)
+        size, never, longest, singles = len(word), -(1 << 60), self.longest, self.singles
         best, second, back = [never] * (size + 1), [never] * (size + 1), [0] * (size + 1)
         best[0] = 0
-        unknown = (self.unknown, {})
         for start in range(size):
-            so_far, end, below = best[start], start, trie
-            for character in word[start : start + self.longest]:
-                node = below.get(character) or (unknown if end == start else None)
-                if node is None:
+            so_far, end = best[start], start + 1
+            if word[start] not in singles:
+                singles[word[start]] = self._single(word[start])
+            score, below = singles[word[start]]
+            total = so_far + score
+            if total > best[end]:
+                second[end], best[end], back[end] = best[end], total, start
+            elif total > second[end]:
+                second[end] = total
+            for character in word[end : start + longest] if below else ():
+                if character not in below:
                     break
                 end += 1
-                score, below = node
-                if score == 0 and end == start + 1 and character not in self.edges:
-                    score = self.unknown
+                score, below = below[character]
                 if score:
                     total = so_far + score
                     if total > best[end]:
@@ -166,6 +176,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.known: dict[str, tuple[list[int], int]] = {}
+        self.searched: dict[tuple[str, int], list[tuple[int, list[int]]]] = {}
 
     def _word(self, word: str) -> tuple[list[int], int]:
         if word == SPACE:  # the sign itself, not a space
@@ -173,10 +184,19 @@ class Encoder:
         else:
             found = self.vocabulary.best(word.replace(" ", SPACE))
         if len(self.known) >= _MEMORY:
-            self.known.clear()
+            for old in list(self.known)[: _MEMORY // 2]:
+                del self.known[old]
         self.known[word] = found
         return found
 
+    def _search(self, word: str, n: int) -> list[tuple[int, list[int]]]:
+        """The word's n best segmentations; the words with close alternatives are much the same in all texts."""
+        if (word, n) not in self.searched:
+            if len(self.searched) >= _MEMORY // 8:
+                self.searched.clear()
+            self.searched[word, n] = self.vocabulary.n_best(word.replace(" ", SPACE), n)
+        return self.searched[word, n]
+
     def words(self, text: str | None) -> list[str]:
         """The text's words; a text starts with an added space, as the vocabulary expects."""
         return self.vocabulary.words.findall(" " + text) if text else []
@@ -204,11 +224,14 @@ class Encoder:
         changed in them, so only these are searched.
         """
         best: list[tuple[int, dict]] = [(0, {})]
-        open_words = heapq.nsmallest(n - 1, [(f[1], i) for i, f in enumerate(found) if f[1] >= 0])
-        for loss, i in open_words:
+        losses = np.fromiter([loss for _, loss in found], np.int64, len(found))
+        choice = np.flatnonzero(losses >= 0)
+        if len(choice) >= n:
+            choice = choice[losses[choice] <= np.partition(losses[choice], n - 2)[n - 2]] if n > 1 else choice[:0]
+        for loss, i in sorted(zip(losses[choice].tolist(), choice.tolist(), strict=True))[: n - 1]:
             if len(best) == n and loss >= best[-1][0]:
                 break
-            top, *others = self.vocabulary.n_best(words[i].replace(" ", SPACE), n)
+            top, *others = self._search(words[i], n)
             more = [(have + top[0] - score, {**changes, i: ids}) for have, changes in best for score, ids in others]
             best = sorted(best + more, key=lambda x: x[0])[:n]
         return best

@@ -174,9 +174,10 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS, cell_rows: int = C
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        held = [b for b in batches if b.num_rows]
+        if not held:
             return
+        table = pa.Table.from_batches(held)
         block, value, cell, key, node = (table[c].to_numpy() for c in table.column_names)
         fresh = np.ones(len(key), bool)
         fresh[1:] = (np.diff(block) != 0) | (np.diff(value) != 0) | (np.diff(cell) != 0)
@@ -202,10 +203,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     spark = docs.sparkSession
     work = run_folder(spark, "simhash")
     marked = store(fingerprints(docs, shingle_words), f"{work}/fingerprints")
-    # A node is a distinct fingerprint, named by its smallest doc_id.  A doc_id
-    # with several fingerprints names several nodes, which links them too.
+    # A node is a distinct fingerprint, named by its smallest doc_id.
     distinct = store(marked.groupBy("fp").agg(F.min("doc_id").alias("node")), f"{work}/distinct")
-    groups = components(near_links(distinct.where("node is not null"), max_bits))
+    # The fingerprints of a doc_id that has several texts are linked as well.
+    several = marked.where("doc_id is not null").groupBy("doc_id").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low <> high")
+    own = several.select("doc_id").join(marked, "doc_id").join(distinct, "fp").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
+    groups = components(near_links(distinct.where("node is not null"), max_bits).union(own))
     named = distinct.join(groups, F.col("node") == F.col("id"), "left").select(
         "fp", F.coalesce("component", "node").alias("component_id")
     )

@@ -60,3 +60,8 @@ def test_odd_pages(spark, model):
     by_id = {r.page_id: r.text for r in got}
     assert by_id[1] == by_id[2] == by_id[4] == "" and by_id[5].count("\n") == 29_999 and by_id[6] == "x"
     assert main_text.extract_main_text(pages.limit(0), model).collect() == []
+
+
+@pytest.mark.parametrize("inside", ["<picture><source srcset=x><img src=y></picture>", "<button>press</button>", "<label>name</label>", "<x-tip>glossary</x-tip>"])
+def test_only_block_elements_end_a_line(inside):
+    assert len(main_text.blocks(f"<p>Before {inside} after it.</p><p>Next.</p>")) == 2

@@ -83,3 +83,15 @@ def test_repeated_and_missing_ids(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (None, "q r s t")], "doc_id long, text string")
     got = sorted(((r.doc_id or 0, r.component_id or 0) for r in simhash.near_duplicate_groups(docs).collect()))
     assert got == [(0, 0), (0, 1), (1, 1), (1, 1)]
+
+
+def test_texts_of_one_id_are_linked_and_empty_partitions_are_fine(spark):
+    rows = [(1, "a b c d"), (2, "a b c d"), (2, "e f g h i j"), (3, "e f g h i j"), (4, "k l m n o p")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # partitions without rows are kept then
+    try:
+        found = {(r.doc_id, r.component_id) for r in simhash.near_duplicate_groups(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert found == {(1, 1), (2, 1), (3, 1), (4, 4)}
