@@ -13,11 +13,12 @@ places into words, which are searched once each and remembered.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -175,14 +176,15 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.known: dict[str, tuple[list[int], int]] = {}
+        self.known: dict[str, tuple[Sequence[int], int]] = {}
         self.searched: dict[tuple[str, int], list[tuple[int, list[int]]]] = {}
 
-    def _word(self, word: str) -> tuple[list[int], int]:
+    def _word(self, word: str) -> tuple[Sequence[int], int]:
         if word == SPACE:  # the sign itself, not a space
             found = [self.vocabulary.first_byte + b for b in SPACE.encode()], -1
         else:
-            found = self.vocabulary.best(word.replace(" ", SPACE))
+            ids, loss = self.vocabulary.best(word.replace(" ", SPACE))
+            found = tuple(ids), loss  # garbage collection passes over tuples of numbers
         if len(self.known) >= _MEMORY:
             for old in list(self.known)[: _MEMORY // 2]:
                 del self.known[old]
@@ -255,6 +257,7 @@ def encode_documents(docs: DataFrame, model_file: str, n: int = N_BEST) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
+        gc.freeze()  # the vocabulary stays, so collections need not visit it
         encoder = Encoder(vocabulary)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
