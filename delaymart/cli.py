@@ -5,6 +5,8 @@
     land       land monthly ZIP archives into the landed table, replacing their periods
     pickup     land newly arrived archives from a folder and refresh their months
     backfill   build warehouse tables from folders of archives and lookup files alone
+    publish    land archives and publish the three rollups together, one version per month
+    restore    make an earlier published version the current one
 """
 
 from __future__ import annotations
@@ -51,6 +53,16 @@ def _parser() -> argparse.ArgumentParser:
     back.add_argument("--format", default="parquet")
     back.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="write option, may be repeated")
     back.add_argument("--months", nargs=2, type=_month, metavar=("FIRST", "LAST"), help="take only these months, like 2023-12 2024-02")
+
+    pub = sub.add_parser("publish", help="publish the rollups as numbered versions")
+    pub.add_argument("--archives", required=True, help="folder of monthly ZIP archives")
+    pub.add_argument("--lookups", required=True)
+    pub.add_argument("--folder", required=True, help="folder of the published versions")
+    pub.add_argument("--landed", help="landed flight table that the first version is made from")
+
+    restore = sub.add_parser("restore", help="go back to an earlier published version")
+    restore.add_argument("--folder", required=True, help="folder of the published versions")
+    restore.add_argument("--version", type=int, required=True)
     return p
 
 
@@ -105,6 +117,18 @@ def main(argv: list[str] | None = None) -> dict:
         options = dict(o.split("=", 1) for o in args.option)
         archives, lookups = tables.read_archive_files(spark, args.archives), tables.read_archive_files(spark, args.lookups, "*.csv")
         result = {"tables": backfill(archives, lookups, args.folder, args.dataset, args.months, args.format, options)}
+    elif args.command == "publish":
+        from delaymart.plans import publications
+
+        lookups = _lookups(spark, args.lookups)
+        if args.landed:
+            publications.publish_history(spark.read.parquet(args.landed), *lookups, args.folder)
+        result = {"versions": publications.publish_archives(tables.read_archive_files(spark, args.archives), *lookups, args.folder)}
+    elif args.command == "restore":
+        from delaymart.plans import publications
+
+        publications.restore_version(spark, args.folder, args.version)
+        result = {"version": args.version}
     else:
         from delaymart.streaming.jobs import pick_up_new_months
         from delaymart.streaming.sources import archive_file_stream

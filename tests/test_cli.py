@@ -49,3 +49,16 @@ def test_month_range_and_csv_lookups_on_a_new_warehouse(spark, small_root, scrat
         cli.main(["pickup", "--archives", zips, "--lookups", folder, "--warehouse", wh, "--checkpoint", f"{wh}/_ck"])
         results.append(sorted(map(tuple, loads.read_rollups(spark, wh).collect()), key=str))
     assert results[0] == results[1] != []
+
+
+def test_publish_and_restore(spark, small_root, scratch):
+    zips = os.path.join(scratch, "zips")
+    os.makedirs(zips)
+    for r in pq.read_table(f"{small_root}/ontime_archives.parquet").to_pylist()[:2]:
+        with open(os.path.join(zips, r["path"].rsplit("/", 1)[1]), "wb") as f:
+            f.write(r["content"])
+    command = ["publish", "--archives", zips, "--lookups", small_root, "--folder", f"{scratch}/published"]
+    published = cli.main(command)["versions"]
+    assert published == list(range(len(published))) != []
+    assert cli.main(command)["versions"] == []
+    assert cli.main(["restore", "--folder", f"{scratch}/published", "--version", "0"]) == {"version": 0}
