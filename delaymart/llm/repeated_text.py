@@ -21,6 +21,7 @@ passage that very many documents share reaches a task once per batch.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -41,6 +42,8 @@ SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 s
 _BLOB = "bucket int, key binary, tail binary, doc binary, place binary"
 _FOUND = "doc_id long, place long, repeated boolean"
 _LOW = np.uint64(PIECE * 2 - 1)
+# A place is a row's mark, the first window (31 bits) and the number of windows (6 bits).
+_MARK = 37
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -251,12 +254,20 @@ def _repeats(blobs: DataFrame, buckets: int) -> DataFrame:
     return blobs.repartition(buckets, "bucket").mapInArrow(run, _FOUND)
 
 
+def _mark(text: bytes) -> int:
+    """Tells the texts of one doc_id apart, in 26 bits, so that each gets its own places."""
+    return (zlib.crc32(text) >> 6) << _MARK
+
+
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray]]:
     """Each document's id and bytes, with the places found in it so far and whether they are repeated."""
     for batch in batches:
         for i in range(batch.num_rows):
             text = (batch["text"][i].as_py() or "").encode()
-            found = [np.array(batch[c][i].values if batch[c][i].is_valid else [], np.int64) for c in ("repeated", "shared")]
+            mark, found = _mark(text), []
+            for column in ("repeated", "shared"):
+                places = np.array(batch[column][i].values if batch[column][i].is_valid else [], np.int64) - mark
+                found.append(places[(places >= 0) & (places < 1 << _MARK)])
             yield batch["doc_id"][i].as_py(), text, *found
 
 
@@ -282,8 +293,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for batch in batches:
                 for doc, value in zip(batch["doc_id"], batch["text"], strict=True):
                     text = (value.as_py() or "").encode()
+                    mark = _mark(text)
                     yield doc.as_py(), len(text), [
-                        ((anchor & ~np.uint64(0xFFFFFFFF)) | (own >> np.uint64(32)), sides, first << 6 | count)
+                        ((anchor & ~np.uint64(0xFFFFFFFF)) | (own >> np.uint64(32)), sides, mark | first << 6 | count)
                         for anchor, own, sides, first, count in runs(text)
                     ]
 
@@ -304,13 +316,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         def rows() -> Iterator[tuple[int, int, list]]:
             for doc, text, _, shared in _texts(batches):
                 parts = []
-                first, count = np.sort(shared) >> 6, np.sort(shared) & 63
+                first, count, mark = np.sort(shared) >> 6, np.sort(shared) & 63, _mark(text)
                 for piece in np.unique(first // PIECE).tolist():
                     own = first // PIECE == piece
                     start = np.repeat(first[own], count[own]) + np.concatenate([np.arange(n) for n in count[own]])
                     part = np.frombuffer(text, np.uint8)[piece * PIECE : (piece + 1) * PIECE + 2 * LENGTH]
                     key = _hashes(part, start - piece * PIECE, start - piece * PIECE + LENGTH)
-                    parts.append((key, np.zeros(len(key), np.uint16), start << 6 | 1))
+                    parts.append((key, np.zeros(len(key), np.uint16), mark | start << 6 | 1))
                 yield doc, 8 * sum(len(p[0]) for p in parts), parts
 
         yield from _batched(rows(), buckets)

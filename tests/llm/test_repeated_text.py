@@ -41,6 +41,8 @@ def test_made_up_overlaps(spark, small_batches):
         parts = [rng.choice(pool) if rng.random() < 0.6 else "".join(rng.choices("abcdefgh", k=rng.randrange(90))) for _ in range(rng.randrange(1, 6))]
         rows.append((i, "".join(parts)))
     rows += [(200, rows[20][1]), (201, rows[20][1]), (-5, rows[30][1])]
+    # Several texts under one id, some longer than others, and a repeated row.
+    rows += [(50, rows[40][1] + "x" * 90), (50, "ab" * 20), (50, rows[60][1] * 3), rows[70], (4, "y" * 60), (201, None)]
     rng.shuffle(rows)
     docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id long, text string, place string").repartition(5)
     assert sorted(map(tuple, repeated_text.remove_repeats(docs).collect())) == plain(rows)
