@@ -18,6 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delaymart.llm.frequent_keys import look_up
+
 DICTIONARY_FRAME = (0x184D2A5D).to_bytes(4, "little")
 ZSTD_FRAME = (0xFD2FB528).to_bytes(4, "little")
 # The format requires these headers in every record.
@@ -154,16 +156,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     A revisit whose response is missing, or has another digest, keeps a NULL
     size and says so in ``problem``.  Other records pass unchanged.  The
-    ``payload`` column is dropped.
+    ``payload`` column is dropped.  ``records`` is read more than once, so store
+    it first if reading it is costly.
     """
     valid = F.col("problem").isNull()
     records = records.drop("payload")
     responses = records.where(valid & (F.col("record_type") != "revisit")).select(
         F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("size"), F.col("payload_digest").alias("digest")
     )
-    revisits = records.where(valid & (F.col("record_type") == "revisit")).join(
-        responses.dropDuplicates(["refers_to"]), "refers_to", "left"
-    )
+    revisits = records.where(valid & (F.col("record_type") == "revisit")).withColumn("refers_to", F.coalesce("refers_to", F.lit("")))
+    revisits = look_up(revisits, responses.dropDuplicates(["refers_to"]), "refers_to").withColumn("refers_to", F.nullif("refers_to", F.lit("")))
     same = F.col("digest") == F.col("payload_digest")
     resolved = revisits.withColumn("payload_bytes", F.when(same, F.col("size"))).withColumn(
         "problem", F.when(~F.coalesce(same, F.lit(False)), F.lit("refers to no response with this payload"))
