@@ -28,13 +28,21 @@ from pyspark.sql import functions as F
 
 N_BEST = 4
 MODEL_FILE = "piece_bpe_32k.model"
-SCHEMA = "doc_id long, ids array<int>, n_tokens int, losses array<long>, round_trip boolean"
+SCHEMA = (
+    "doc_id long, ids array<int>, n_tokens int, losses array<long>, round_trip boolean, "
+    "changes array<array<struct<place: int, length: int, ids: array<int>>>>"
+)
+_CHANGES = pa.list_(pa.list_(pa.struct([("place", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])))
 
 SPACE = "▁"  # stands for a space in the vocabulary
 _UNIT = 1000  # scores are whole thousandths, so equal sums compare equal
 _MEMORY = 400_000  # words a task remembers
 
 
+# Where a stretch of the best segmentation's ids starts, its length, and the ids that replace it.
+Change = tuple[int, int, list[int]]
+
+
 class Vocabulary:
     """Pieces with scores, and the segmentations that they allow.
 
@@ -77,47 +85,49 @@ class Vocabulary:
         size = model.get_piece_size()
         return cls([(model.id_to_piece(i), model.get_score(i)) for i in range(size)], model.piece_to_id("<0x00>"))
 
-    def arrivals(self, word: str) -> list[list[tuple[int, int, int]]]:
-        """For each place of the word, the edges that end there: (start, score, piece id or -1)."""
-        out, find = [[]], self.edges.get
-        for end in range(1, len(word) + 1):
-            found = []
-            for start in range(max(0, end - self.longest), end):
-                edge = find(word[start:end])
-                if edge:
-                    found.append((start, *edge))
-            if word[end - 1] not in self.edges:
-                found.append((end - 1, self.unknown, -1))
-            out.append(found)
-        return out
-
-    @staticmethod
-    def forward(arrivals: list) -> list[int]:
-        """The best score from the start to every place."""
-        best = [0]
-        for edges in arrivals[1:]:
-            best.append(max([best[start] + score for start, score, _ in edges]))
-        return best
+    def lattice(self, word: str) -> tuple[list[list[tuple[int, int]]], list[int]]:
+        """For each place of the word, the edges (start, score) that end there and the best score from the start."""
+        size, longest, singles = len(word), self.longest, self.singles
+        edges: list[list[tuple[int, int]]] = [[] for _ in range(size + 1)]
+        forward = [0]
+        for start in range(size):
+            end, character = start + 1, word[start]
+            if character not in singles:
+                singles[character] = self._single(character)
+            score, below = singles[character]
+            edges[end].append((start, score))
+            for character in word[end : start + longest] if below else ():
+                if character not in below:
+                    break
+                end += 1
+                score, below = below[character]
+                if score:
+                    edges[end].append((start, score))
+            forward.append(max([forward[s] + score for s, score in edges[start + 1]]))
+        return edges, forward
 
-    def n_best(self, word: str, n: int) -> list[tuple[int, list[int]]]:
-        """The n best segmentations of one word, best first: (score, piece ids).
+    def n_best(self, word: str, n: int, limit: int = 1 << 60) -> list[tuple[int, list[int]]]:
+        """The n best segmentations of one word, best first: (loss against the best, piece ids).
 
-        ``word`` writes spaces as the vocabulary does.  Equal scores are
-        resolved towards the piece order found first, which is fixed.
+        Segmentations that lose more than ``limit`` are left out.  ``word`` writes
+        spaces as the vocabulary does.  Equal scores are resolved towards the piece
+        order found first, which is fixed.
         """
-        arrivals = self.arrivals(word)
-        forward = self.forward(arrivals)
-        # A queue entry is a path from some place to the end.  Its priority, the
-        # best total of any completion, is exact; on ties longer paths go first.
-        queue, made, out = [(-forward[-1], len(word), 0, 0, None)], 0, []
+        edges, forward = self.lattice(word)
+        # A queue entry is a path from some place to the end.  Its priority, the loss
+        # of its best completion, is exact; on ties longer paths go first.
+        queue, made, out = [(0, len(word), 0, 0, None)], 0, []
         while queue and len(out) < n:
-            total, at, _, behind, path = heapq.heappop(queue)
+            loss, at, _, behind, path = heapq.heappop(queue)
             if at == 0:
-                out.append((-total, self._ids(word, path)))
+                out.append((loss, self._ids(word, path)))
                 continue
-            for start, score, piece in arrivals[at]:
-                made += 1
-                heapq.heappush(queue, (-(forward[start] + score + behind), start, made, score + behind, (start, piece, path)))
+            for start, score in edges[at]:
+                loss = forward[-1] - forward[start] - score - behind
+                if loss <= limit:
+                    made += 1
+                    piece = self.edges.get(word[start:at], (0, -1))[1]
+                    heapq.heappush(queue, (loss, start, made, score + behind, (start, piece, path)))
         return out
 
     def _ids(self, word: str, path: tuple | None) -> list[int]:
@@ -177,7 +187,6 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.known: dict[str, tuple[Sequence[int], int]] = {}
-        self.searched: dict[tuple[str, int], list[tuple[int, list[int]]]] = {}
 
     def _word(self, word: str) -> tuple[Sequence[int], int]:
         if word == SPACE:  # the sign itself, not a space
@@ -191,65 +200,65 @@ class Encoder:
         self.known[word] = found
         return found
 
-    def _search(self, word: str, n: int) -> list[tuple[int, list[int]]]:
-        """The word's n best segmentations; the words with close alternatives are much the same in all texts."""
-        if (word, n) not in self.searched:
-            if len(self.searched) >= _MEMORY // 8:
-                self.searched.clear()
-            self.searched[word, n] = self.vocabulary.n_best(word.replace(" ", SPACE), n)
-        return self.searched[word, n]
-
     def words(self, text: str | None) -> list[str]:
         """The text's words; a text starts with an added space, as the vocabulary expects."""
         return self.vocabulary.words.findall(" " + text) if text else []
 
-    def encode(self, text: str | None, n: int = N_BEST) -> tuple[list[int], list[int]]:
-        """Ids of the best segmentation, and by how much each of the n best falls short of it."""
+    def encode(self, text: str | None, n: int = N_BEST) -> tuple[list[int], list[tuple[int, list[Change]]]]:
+        """Ids of the best segmentation, and the n best as (loss against the best, changes to its ids)."""
         known, words = self.known, self.words(text)
         found = [known.get(w) or self._word(w) for w in words]
         ids = list(chain.from_iterable([f[0] for f in found]))
-        return ids, [loss for loss, _ in self._alternatives(words, found, n)]
-
-    def n_best(self, text: str | None, n: int = N_BEST) -> list[tuple[int, list[int]]]:
-        """The n best segmentations of a whole text: (loss against the best, ids)."""
-        words = self.words(text)
-        found = [self.known.get(w) or self._word(w) for w in words]
-        return [
-            (loss, list(chain.from_iterable(changes.get(i, f[0]) for i, f in enumerate(found))))
-            for loss, changes in self._alternatives(words, found, n)
-        ]
+        best = self._alternatives(words, found, n)
+        places = {i: sum([len(f[0]) for f in found[:i]]) for i in {i for _, changes in best for i in changes}}
+        return ids, [(loss, [(places[i], len(found[i][0]), changes[i]) for i in sorted(changes)]) for loss, changes in best]
 
     def _alternatives(self, words: list[str], found: list, n: int) -> list[tuple[int, dict[int, list[int]]]]:
         """The n best choices over all words: (loss, ids of the words that are not at their best).
 
         Only the n - 1 words whose second best segmentation costs least can be
-        changed in them, so only these are searched.
+        changed in them, so only these are searched, and no further than the
+        costliest of these changes.
         """
         best: list[tuple[int, dict]] = [(0, {})]
         losses = np.fromiter([loss for _, loss in found], np.int64, len(found))
         choice = np.flatnonzero(losses >= 0)
         if len(choice) >= n:
             choice = choice[losses[choice] <= np.partition(losses[choice], n - 2)[n - 2]] if n > 1 else choice[:0]
-        for loss, i in sorted(zip(losses[choice].tolist(), choice.tolist(), strict=True))[: n - 1]:
-            if len(best) == n and loss >= best[-1][0]:
-                break
-            top, *others = self._search(words[i], n)
-            more = [(have + top[0] - score, {**changes, i: ids}) for have, changes in best for score, ids in others]
+        nearest = sorted(zip(losses[choice].tolist(), choice.tolist(), strict=True))[: n - 1]
+        limit = nearest[-1][0] if nearest and len(nearest) == n - 1 else 1 << 60
+        for loss, i in nearest:
+            if len(best) == n:
+                limit = min(limit, best[-1][0])
+                if loss >= limit:
+                    break
+            _, *others = self.vocabulary.n_best(words[i].replace(" ", SPACE), n, limit)
+            more = [(have + lost, {**changes, i: ids}) for have, changes in best for lost, ids in others]
             best = sorted(best + more, key=lambda x: x[0])[:n]
         return best
 
 
+def changed(ids: list[int], changes: list[Change]) -> list[int]:
+    """Another segmentation of the same text: the best one's ids with some stretches replaced."""
+    out, at = [], 0
+    for place, length, new in changes:
+        out += [*ids[at:place], *new]
+        at = place + length
+    return out + list(ids[at:])
+
+
 def decode(vocabulary: Vocabulary, ids: list[int]) -> str:
     """The text that was encoded."""
     return b"".join(map(vocabulary.bytes.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
 def encode_documents(docs: DataFrame, model_file: str, n: int = N_BEST) -> DataFrame:
-    """Encode every whole text: doc_id, ids, n_tokens, losses, round_trip.
+    """Encode every whole text: doc_id, ids, n_tokens, losses, round_trip, changes.
 
     ``ids`` is the best segmentation; ``losses`` tells by how many thousandths
     of log probability each of the ``n`` best falls short of it, starting with
-    0.  ``round_trip`` says whether decoding gives back the text.  NULL and
+    0, and ``changes`` gives these segmentations themselves, as the stretches of
+    ``ids`` that they replace (see :func:`changed`).  ``round_trip`` says whether decoding gives back the text.  NULL and
     empty texts have no ids.  Repeated rows give repeated results; other
     columns are ignored.  ``model_file`` is a path on the driver.
     """
@@ -262,18 +271,20 @@ def encode_documents(docs: DataFrame, model_file: str, n: int = N_BEST) -> DataF
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids, losses, same = [], [], []
+                ids, best, same = [], [], []
                 for value in part["text"]:
                     text = value.as_py() or ""
-                    own, loss = encoder.encode(text, n)
+                    own, choices = encoder.encode(text, n)
                     ids.append(np.array(own, np.int32))
-                    losses.append(loss)
+                    best.append(choices)
                     same.append(decode(vocabulary, own) == text)
                 counts = np.array([len(x) for x in ids], np.int32)
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
-                columns = [part["doc_id"], lists, pa.array(counts), pa.array(losses, pa.list_(pa.int64())), pa.array(same)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "n_tokens", "losses", "round_trip"])
+                losses = pa.array([[loss for loss, _ in b] for b in best], pa.list_(pa.int64()))
+                changes = pa.array([[c for _, c in b] for b in best], _CHANGES)
+                columns = [part["doc_id"], lists, pa.array(counts), losses, pa.array(same), changes]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "n_tokens", "losses", "round_trip", "changes"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(run, SCHEMA)
 

@@ -39,9 +39,10 @@ def test_n_best_matches_enumeration():
         text = "".join(rng.choices("abc x\n", weights=[4, 4, 4, 2, 1, 1], k=rng.randrange(1, 11)))
         # Line breaks are in no piece, so they stand for themselves here too.
         want = sorted(all_paths(vocabulary, "▁" + text.replace(" ", "▁")), reverse=True)[:6]
-        found = encoder.n_best(text, 6)
+        ids, best = encoder.encode(text, 6)
+        found = [(loss, pieces.changed(ids, changes)) for loss, changes in best]
         assert [loss for loss, _ in found] == [want[0] - s for s in want]
-        assert encoder.encode(text, 6) == (found[0][1], [loss for loss, _ in found])
+        assert found[0][1] == ids
         assert len({tuple(ids) for _, ids in found}) == len(found)
         assert all(pieces.decode(vocabulary, ids) == text for _, ids in found)
 
@@ -55,6 +56,11 @@ def test_round_trips_and_whole_texts(spark, model_file):
     assert all(r.round_trip and r.n_tokens == len(r.ids) for r in got.values())
     assert got[2].ids == got[3].ids == [] and got[0].ids == got[11].ids
     assert all(r.losses == sorted(r.losses) and r.losses[0] == 0 for r in got.values())
+    vocabulary = pieces.Vocabulary.load(model_file)
+    for r in got.values():
+        others = [pieces.changed(r.ids, changes) for changes in r.changes]
+        assert others[0] == r.ids and len({tuple(ids) for ids in others}) == len(r.losses)
+        assert all(pieces.decode(vocabulary, ids) == (texts[r.doc_id] or "") for ids in others)
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_file)
