@@ -49,3 +49,33 @@ def test_without_two_labels(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert [r.predicted for r in toxicity.score(docs, toxicity.fit(docs, none)).collect()] == [0, 0, 0]
     assert toxicity.score(docs.limit(0), toxicity.fit(docs.limit(0), none)).collect() == []
+
+
+def test_scores_match_a_plain_loop():
+    rng, model = np.random.default_rng(3), toxicity.Model.fresh(3)
+    model.embedding += rng.normal(0, 0.3, model.embedding.shape).astype(np.float32)
+    model.embedding[0] = 0
+    texts = ["", None, "one", "one two", "The end, of (the) line of the line", " ".join(t for _, t, _ in made_up(3))]
+    for text, found in zip(texts, model.scores(texts)[0], strict=True):
+        vectors = [sum(model.embedding[i].astype(float) for i in toxicity._features(w)) for w in (text or "").lower().split()]
+        vectors = (vectors or [np.zeros(toxicity.DIMENSIONS)]) + [np.zeros(toxicity.DIMENSIONS)] * 2
+        logit, column = model.offset, 0
+        for number, width in enumerate(toxicity.WIDTHS):
+            for f in range(toxicity.FILTERS):
+                strongest = max(
+                    sum(float(vectors[at + j] @ model.kernel[column + j, f]) for j in range(width)) for at in range(len(vectors) - 2)
+                )
+                i = number * toxicity.FILTERS + f
+                logit += max(0.0, strongest + float(model.bias[i])) * float(model.weight[i])
+            column += width
+        assert abs(logit - found) < 1e-3
+
+
+def test_thresholds_by_language():
+    # Made up: language 1 separates at 2, language 2 at -1, and language 3 has too few texts of its own.
+    logits = np.concatenate([np.linspace(1, 3, 40), np.linspace(-2, 0, 40), [5.0]])
+    languages = np.repeat([1, 2, 3], [40, 40, 1])
+    labels = np.concatenate([logits[:40] > 2, logits[40:80] > -1, [True]]).astype(float)
+    found = toxicity.calibrated(logits, languages, labels)
+    assert abs(found[1] - 2) < 0.06 and abs(found[2] + 1) < 0.06
+    assert found[3] == found[0]
