@@ -42,6 +42,8 @@ PIECE = 10
 MIN_SIZE, HEAD = 8, 4
 # Characters of benchmark items that one pass over the documents looks for.
 BLOCK_CHARS = 4_000_000
+# Shared q-grams of a text and the items that are counted at once.
+SHARED = 1_000_000
 SCHEMA = "doc_id long, item_id long, edits int, start int, end int"
 
 _SLOT_BITS = 22
@@ -184,13 +186,8 @@ class ItemIndex:
         count = np.searchsorted(self.codes, grams[places], "right") - first
         if count.sum() < self.least.min():
             return set()
-        # One row per shared q-gram: item, and the diagonal it lies on.
-        places, first, count = places[count > 0], first[count > 0], count[count > 0]
-        posting = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        item = self.item[posting]
-        diagonal = np.repeat(places, count) - self.at[posting]
         found = set()
-        for i, low in self._bands(item, diagonal):
+        for i, low in self._bands(places[count > 0], first[count > 0], count[count > 0]):
             budget, size = int(self.budget[i]), len(self.texts[i])
             first, last = low - budget, low + 2 * (budget + 1) + budget
             same = norm.find(self.verbatim[i], max(0, first), max(0, last + size))
@@ -199,18 +196,30 @@ class ItemIndex:
                 found.add((*hit, i))
         return found
 
-    def _bands(self, item: np.ndarray, diagonal: np.ndarray) -> list[tuple[int, int]]:
+    def _bands(self, places: np.ndarray, first: np.ndarray, count: np.ndarray) -> list[tuple[int, int]]:
         """(item, first diagonal) of the bands that share enough q-grams.
 
-        Bands are two budgets wide and overlap by half, so any run of
-        diagonals within one budget lies wholly inside some band.
+        Each place of the text shares ``count`` q-grams with items, listed from
+        ``first`` on.  Bands are two budgets wide and overlap by half, so any run of
+        diagonals within one budget lies wholly inside some band.  Shared q-grams are
+        counted in parts, since a repetitive text has very many of them.
         """
-        step = self.budget[item] + 1
-        band = diagonal // step
-        base = int(band.min()) - 1
-        span = int(band.max()) - base + 2
-        keys = np.concatenate([item * span + (band - base), item * span + (band - 1 - base)])
-        keys, counts = np.unique(keys, return_counts=True)
+        base = -max(map(len, self.texts)) - 2
+        span = int(places[-1]) - base + 2
+        keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        ends, start = np.cumsum(count), 0
+        while start < len(places):
+            before = int(ends[start - 1]) if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + SHARED, "right")))
+            own = count[start:stop]
+            posting = np.repeat(first[start:stop] - ends[start:stop] + own, own) + np.arange(before, ends[stop - 1])
+            item = self.item[posting]
+            band = item * span + (np.repeat(places[start:stop], own) - self.at[posting]) // (self.budget[item] + 1) - base
+            more, times = np.unique(np.concatenate([band, band - 1]), return_counts=True)
+            if len(keys):
+                more, at = np.unique(np.concatenate([keys, more]), return_inverse=True)
+                times = np.bincount(at, np.concatenate([counts, times])).astype(np.int64)
+            keys, counts, start = more, times, stop
         keys = keys[counts >= self.least[keys // span]]
         return [(int(i), int((b + base) * (self.budget[i] + 1))) for i, b in zip(keys // span, keys % span, strict=True)]
 

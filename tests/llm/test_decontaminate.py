@@ -86,3 +86,14 @@ def test_empty_tables(spark):
     some = spark.createDataFrame([(1, "a text that is long enough to be searched for something")], "doc_id long, text string")
     assert decontaminate.contaminated_passages(none, some.withColumnRenamed("doc_id", "item_id")).collect() == []
     assert decontaminate.contaminated_passages(some, none.withColumnRenamed("doc_id", "item_id")).collect() == []
+
+
+def test_repetitive_texts_counted_in_parts(monkeypatch):
+    item = "so it goes and " * 5
+    texts = ["-" * 3000, item * 30, "x" * 500 + item + "y" * 500 + item[:-9] + "-----", "-" * 299 + "x" + "-" * 299]
+    index = decontaminate.ItemIndex([(1, "-" * 300), (2, item), (3, item + "further")])
+    whole = [index.search(t) for t in texts]
+    assert len(whole[0]) >= 9 and all(whole)
+    for shared in (1, 700, 5000):
+        monkeypatch.setattr(decontaminate, "SHARED", shared)
+        assert [index.search(t) for t in texts] == whole
