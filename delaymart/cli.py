@@ -23,6 +23,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def common(sp):
         sp.add_argument("--landed", required=True, help="landed flight table (Parquet file or folder)")
+        sp.add_argument("--csv", action="store_true", help="the landed table is a folder of monthly CSV files, like 2024/02.csv")
         sp.add_argument("--lookups", required=True, help="folder with airlines.csv and airports.csv, or carrier_lookup.parquet and airport_lookup.parquet")
         sp.add_argument("--warehouse", required=True, help="folder of the three rollup tables")
         sp.add_argument("--allow-duplicate-codes", action="store_true", help="skip the repeated-code check")
@@ -88,10 +89,11 @@ def main(argv: list[str] | None = None) -> dict:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"delaymart-{args.command}").getOrCreate()
     from delaymart.plans import landing, loads
-    from delaymart.sources import tables
+    from delaymart.sources import csv_files, tables
 
     if args.command in ("rebuild", "increment"):
-        flights = tables.scan_history(spark.read.parquet(args.landed))
+        landed = csv_files.type_flight_rows(csv_files.read_flight_files(spark, args.landed)) if args.csv else spark.read.parquet(args.landed)
+        flights = tables.scan_history(landed)
         carriers, airports = _lookups(spark, args.lookups)
         check = not args.allow_duplicate_codes
         if args.command == "rebuild":
@@ -100,7 +102,6 @@ def main(argv: list[str] | None = None) -> dict:
             report = loads.load_month(
                 flights, carriers, airports, args.warehouse, args.year, args.month, args.mode, check_unique=check
             )
-            landed = spark.read.parquet(args.landed)
             if "load_year" in landed.columns:
                 report.late_periods = loads.late_rows_in_load_period(landed, args.year, args.month)
         result = {"tables": report.tables, "months": report.months, "late_periods": report.late_periods}
