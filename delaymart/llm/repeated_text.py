@@ -12,10 +12,13 @@ shuffled data, so sparse suffix arrays are used:
   logarithmic family of levels: two levels of like size are merged, and the
   merge scan finds runs that an earlier document has too.
 * Runs that share their anchor and the text on one side of it, as at both ends
-  of a repeated passage, go through the same index again, window by window.
+  of a repeated passage, go through the same index again, window by window, but
+  only with the windows that reach to that side.
 
 Within a batch only the earliest document's copy of a run is passed on, so a
-passage that very many documents share reaches a task once per batch.
+passage that very many documents share reaches a task once per batch.  Suffix
+arrays are the bulk of the shuffled data; all but their hashes is compressed
+column by column.
 """
 
 from __future__ import annotations
@@ -39,11 +42,11 @@ SIDE = (LENGTH - Q) // 2
 BATCH_BYTES, PIECE = 8 << 20, 1 << 18
 SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
-_BLOB = "bucket int, key binary, tail binary, doc binary, place binary"
+_BLOB = "bucket int, n int, key binary, rest binary"
 _FOUND = "doc_id long, place long, repeated boolean"
 _LOW = np.uint64(PIECE * 2 - 1)
-# A place is a row's mark, the first window (31 bits) and the number of windows (6 bits).
-_MARK = 37
+# A place is a row's mark, the first window (31 bits), a side of the anchor (1 bit) and the number of windows (5 bits).
+_MARK, _RIGHT, _COUNT = 37, 32, 31
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -70,6 +73,12 @@ def _hashes(piece: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return _mixed((sums[ends] - sums[starts]) * _DOWN[starts])
 
 
+def _grams(part: bytes) -> np.ndarray:
+    """Hashes of all q-grams."""
+    a, b, c = (np.ndarray(len(part) - Q + 1, "<u8", part, i, (1,)) for i in (0, 8, 16))
+    return _mixed(a * np.uint64(0xC2B2AE3D27D4EB4F) + b * np.uint64(0x165667B19E3779F9) + c * np.uint64(0x27D4EB2F165667C5))
+
+
 def runs(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """The runs of a text, piece by piece: anchor hash, text hash, sides, first window, number of windows.
 
@@ -79,11 +88,9 @@ def runs(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     """
     for at in range(0, max(0, len(text) - LENGTH + 1), PIECE):
         part = text[at : at + PIECE + LENGTH - 1]
-        grams = len(part) - Q + 1
-        a, b, c = (np.ndarray(grams, "<u8", part, i, (1,)) for i in (0, 8, 16))
-        hashes = _mixed(a * np.uint64(0xC2B2AE3D27D4EB4F) + b * np.uint64(0x165667B19E3779F9) + c * np.uint64(0x27D4EB2F165667C5))
+        hashes = _grams(part)
         # The smallest hash of each window, with its place in the low bits.
-        least = (hashes & ~_LOW) | np.arange(grams, dtype=np.uint64)
+        least = (hashes & ~_LOW) | np.arange(len(hashes), dtype=np.uint64)
         width, reach = LENGTH - Q + 1, 1
         while reach < width:
             step = min(reach, width - reach)
@@ -104,12 +111,21 @@ def runs(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.n
         yield hashes[at_anchor], own, sides.astype(np.uint16), first + at, count
 
 
+def windows_beside(part: bytes, first: np.ndarray, count: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Of each run in a piece, the windows that hold SIDE bytes before the anchor, or after it where ``right`` is set."""
+    grams = first[:, None] + np.arange(LENGTH - Q + 1)
+    middle = first + np.argmin(_grams(part)[grams] & ~_LOW, axis=1) - SIDE
+    start = np.where(right, np.maximum(first, middle), first)
+    count = np.where(right, first + count, np.minimum(first + count, middle + 1)) - start
+    return np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 def scan(key: np.ndarray, tail: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort rows by key and compare neighbours.
 
     Returns the order, and for each row in that order whether an earlier
-    document has the same text, and whether another document has the same
-    anchor and one equal side, but another text.
+    document has the same text, and the sides (1 before the anchor, 2 after it)
+    that are equal in another document with the same anchor, but another text.
     """
     order = np.argsort(key)
     key, tail, doc = key[order], tail[order], doc[order]
@@ -127,8 +143,8 @@ def scan(key: np.ndarray, tail: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray
     starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
     several = (np.add.reduceat(fresh.astype(np.int32), starts) > 1) & (np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts))
     rows = np.flatnonzero(np.repeat(several, np.diff(np.append(starts, len(key)))))
-    shared = np.zeros(len(key), bool)
-    for side in (tail >> 8, tail & 255):
+    shared = np.zeros(len(key), np.uint8)
+    for bit, side in ((1, tail >> 8), (2, tail & 255)):
         own = rows[side[rows] > 0]
         if not len(own):
             continue
@@ -137,15 +153,15 @@ def scan(key: np.ndarray, tail: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray
         group = np.sort(group)
         starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
         differ = [np.minimum.reduceat(x[own], starts) != np.maximum.reduceat(x[own], starts) for x in (key, doc)]
-        shared[own] |= np.repeat(differ[0] & differ[1], np.diff(np.append(starts, len(own))))
+        shared[own[np.repeat(differ[0] & differ[1], np.diff(np.append(starts, len(own))))]] |= bit
     return order, repeated, shared
 
 
 class Level:
-    """A suffix array: rows of key (anchor, then text), sides, document, place and whether its anchor is shared."""
+    """A suffix array: rows of key (anchor, then text), sides, document, place and the sides that are shared."""
 
     def __init__(self, key: np.ndarray, tail: np.ndarray, doc: np.ndarray, place: np.ndarray, shared: np.ndarray | None = None):
-        self.columns = key, tail, doc, place, np.zeros(len(key), bool) if shared is None else shared
+        self.columns = key, tail, doc, place, np.zeros(len(key), np.uint8) if shared is None else shared
 
     def __len__(self) -> int:
         return len(self.columns[0])
@@ -186,6 +202,19 @@ class Levels:
         return self.levels[0] if self.levels else None
 
 
+def _packed(tail: np.ndarray, doc: np.ndarray, place: np.ndarray) -> bytes:
+    """Columns of small or slowly changing numbers, byte by byte, compressed."""
+    columns = np.diff(doc, prepend=0), place >> 6, (place & 63).astype(np.uint8), tail
+    planes = b"".join(np.ascontiguousarray(c.view(np.uint8).reshape(len(c), -1).T).tobytes() for c in columns)
+    return pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    planes = np.frombuffer(pa.decompress(data, 19 * n, codec="zstd", asbytes=True), np.uint8).reshape(19, n)
+    doc, first, count, tail = (np.ascontiguousarray(planes[i:j].T).view(t)[:, 0] for i, j, t in ((0, 8, np.int64), (8, 16, np.int64), (16, 17, np.uint8), (17, 19, np.uint16)))
+    return tail, np.cumsum(doc), first << 6 | count
+
+
 def _blobs(key: np.ndarray, tail: np.ndarray, doc: np.ndarray, place: np.ndarray, buckets: int) -> Iterator[dict]:
     """A batch's suffix array, scanned within itself and dealt by anchor; repeats found already have no key."""
     if not len(key):
@@ -193,7 +222,7 @@ def _blobs(key: np.ndarray, tail: np.ndarray, doc: np.ndarray, place: np.ndarray
     order, repeated, _ = scan(key, tail, doc)
     gone = np.sort(order[repeated])
     if len(gone):
-        yield {"bucket": int(doc[gone[0]] % buckets), "key": b"", "tail": b"", "doc": doc[gone].tobytes(), "place": place[gone].tobytes()}
+        yield {"bucket": int(doc[gone[0]] % buckets), "n": len(gone), "key": b"", "rest": _packed(tail[gone] * 0, doc[gone], place[gone])}
     # Within a bucket rows stay in the order of the texts, which compresses well.
     left = np.sort(order[~repeated])
     bucket = (_mixed(key[left] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
@@ -202,12 +231,12 @@ def _blobs(key: np.ndarray, tail: np.ndarray, doc: np.ndarray, place: np.ndarray
     for i in range(buckets):
         own = left[borders[i] : borders[i + 1]]
         if len(own):
-            yield {"bucket": i, "key": key[own].tobytes(), "tail": tail[own].tobytes(), "doc": doc[own].tobytes(), "place": place[own].tobytes()}
+            yield {"bucket": i, "n": len(own), "key": key[own].tobytes(), "rest": _packed(tail[own], doc[own], place[own])}
 
 
 def _batched(rows: Iterator[tuple[int, int, list]], buckets: int) -> Iterator[pa.RecordBatch]:
     """Gather (doc_id, bytes of text, [(key, tail, place)]) to batches and write out their suffix arrays."""
-    schema = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("key", "tail", "doc", "place"))])
+    schema = pa.schema([("bucket", pa.int32()), ("n", pa.int32()), ("key", pa.binary()), ("rest", pa.binary())])
     gathered, size = [], 0
 
     def written() -> pa.RecordBatch:
@@ -239,16 +268,18 @@ def _repeats(blobs: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                doc, place = np.frombuffer(row["doc"], np.int64), np.frombuffer(row["place"], np.int64)
+                tail, doc, place = _unpacked(row["rest"], row["n"])
                 if row["key"]:
-                    levels.add(Level(np.frombuffer(row["key"], np.uint64), np.frombuffer(row["tail"], np.uint16), doc, place))
+                    levels.add(Level(np.frombuffer(row["key"], np.uint64), tail, doc, place))
                 else:
                     out.append((doc, place, True))
                 yield from written()
         last = levels.finish()
         if last:
             _, _, doc, place, shared = last.columns
-            out.append((doc[shared], place[shared], False))
+            for bit, side in ((1, 0), (2, _RIGHT)):
+                own = shared & bit > 0
+                out.append((doc[own], place[own] | side, False))
         yield from written()
 
     return blobs.repartition(buckets, "bucket").mapInArrow(run, _FOUND)
@@ -259,12 +290,12 @@ def _mark(text: bytes) -> int:
     return (zlib.crc32(text) >> 6) << _MARK
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray]]:
+def _texts(batches: Iterator[pa.RecordBatch], marked: bool) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray]]:
     """Each document's id and bytes, with the places found in it so far and whether they are repeated."""
     for batch in batches:
         for i in range(batch.num_rows):
             text = (batch["text"][i].as_py() or "").encode()
-            mark, found = _mark(text), []
+            mark, found = _mark(text) * marked, []
             for column in ("repeated", "shared"):
                 places = np.array(batch[column][i].values if batch[column][i].is_valid else [], np.int64) - mark
                 found.append(places[(places >= 0) & (places < 1 << _MARK)])
@@ -288,12 +319,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     folder = run_folder(spark, "repeats")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
 
+    marked = not texts.groupBy("doc_id").count().where("count > 1").isEmpty()  # marks hardly compress
+
     def by_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple[int, int, list]]:
             for batch in batches:
                 for doc, value in zip(batch["doc_id"], batch["text"], strict=True):
                     text = (value.as_py() or "").encode()
-                    mark = _mark(text)
+                    mark = _mark(text) * marked
                     yield doc.as_py(), len(text), [
                         ((anchor & ~np.uint64(0xFFFFFFFF)) | (own >> np.uint64(32)), sides, mark | first << 6 | count)
                         for anchor, own, sides, first, count in runs(text)
@@ -305,37 +338,38 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # The texts are dealt by doc_id once.  What does not fit into memory is read again from that shuffle.
     dealt = texts.repartition(parts, "doc_id").persist(StorageLevel.MEMORY_ONLY)
 
-    def with_places(found: DataFrame) -> DataFrame:
+    def with_places(found: DataFrame, how: str) -> DataFrame:
         places = found.repartition(parts, "doc_id").groupBy("doc_id").agg(
             F.collect_list(F.when(F.col("repeated"), F.col("place"))).alias("repeated"),
             F.collect_list(F.when(~F.col("repeated"), F.col("place"))).alias("shared"),
         )
-        return dealt.join(places, "doc_id", "left").select("doc_id", "text", "repeated", "shared")
+        return dealt.join(places, "doc_id", how).select("doc_id", "text", "repeated", "shared")
 
     def by_window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple[int, int, list]]:
-            for doc, text, _, shared in _texts(batches):
+            for doc, text, _, shared in _texts(batches, marked):
                 parts = []
-                first, count, mark = np.sort(shared) >> 6, np.sort(shared) & 63, _mark(text)
+                first, mark = np.sort(shared) >> 6, _mark(text) * marked
+                count, right = np.sort(shared) & _COUNT, np.sort(shared) & _RIGHT > 0
                 for piece in np.unique(first // PIECE).tolist():
-                    own = first // PIECE == piece
-                    start = np.repeat(first[own], count[own]) + np.concatenate([np.arange(n) for n in count[own]])
-                    part = np.frombuffer(text, np.uint8)[piece * PIECE : (piece + 1) * PIECE + 2 * LENGTH]
-                    key = _hashes(part, start - piece * PIECE, start - piece * PIECE + LENGTH)
-                    parts.append((key, np.zeros(len(key), np.uint16), mark | start << 6 | 1))
+                    own, at = first // PIECE == piece, piece * PIECE
+                    part = text[at : at + PIECE + LENGTH - 1]
+                    start = np.unique(windows_beside(part, first[own] - at, count[own], right[own]))
+                    key = _hashes(np.frombuffer(part, np.uint8), start, start + LENGTH)
+                    parts.append((key, np.zeros(len(key), np.uint16), mark | start + at << 6 | 1))
                 yield doc, 8 * sum(len(p[0]) for p in parts), parts
 
         yield from _batched(rows(), buckets)
 
-    windows = _repeats(with_places(found).mapInArrow(by_window, _BLOB), buckets).where("repeated")
+    windows = _repeats(with_places(found.where("not repeated"), "inner").mapInArrow(by_window, _BLOB), buckets).where("repeated")
     everything = found.where("repeated").unionByName(store(windows, f"{folder}/windows"))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = []
-        for doc, text, repeated, _ in _texts(batches):
+        for doc, text, repeated, _ in _texts(batches, marked):
             border = np.zeros(len(text) + 1, np.int32)
             np.add.at(border, repeated >> 6, 1)
-            np.add.at(border, (repeated >> 6) + (repeated & 63) - 1 + LENGTH, -1)
+            np.add.at(border, (repeated >> 6) + (repeated & _COUNT) - 1 + LENGTH, -1)
             gone = np.cumsum(border[:-1]) > 0
             left = np.frombuffer(text, np.uint8)[~gone].tobytes() if len(repeated) else text
             spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
@@ -347,7 +381,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield _rows(results)
 
     # The cached texts go when the session cleans up after the result; they are only a shortcut.
-    return with_places(everything).mapInArrow(kept, SCHEMA)
+    return with_places(everything, "left").mapInArrow(kept, SCHEMA)
 
 
 def _rows(results: list[tuple]) -> pa.RecordBatch:

@@ -64,3 +64,11 @@ def test_text_longer_than_a_piece(spark):
 
 def test_empty_table(spark):
     assert repeated_text.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_suffix_arrays_are_smaller_than_their_texts():
+    rng = random.Random(3)
+    texts = [bytes(rng.choices(b"abcdefghijklmnop ", k=3000)) for _ in range(200)]
+    rows = [(i, len(t), [(a, sides, first << 6 | count) for a, _, sides, first, count in repeated_text.runs(t)]) for i, t in enumerate(texts)]
+    written = sum(batch.nbytes for batch in repeated_text._batched(iter(rows), 100))
+    assert written < sum(map(len, texts))
