@@ -47,7 +47,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Both tokenizers start a new token at a single space between other characters
 # ("▁" stands for a space in piece vocabularies).
 BREAK = re.compile(r" (?<=[^\s▁] )(?=[^\s▁])")
-KNOWN_WORDS = 300_000  # words that a task remembers
+KNOWN_WORDS, KNOWN_LENGTH = 300_000, 64  # words that a task remembers, and the longest of them
+ROWS_TOGETHER = 8  # a batch's row takes megabytes
 
 DOCUMENT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, groups string"
 PART = f"docs array<struct<{DOCUMENT.replace(' ', ':').replace(',:', ',')}>>, keys array<long>, totals array<long>, pairs array<int>, times array<int>, ends array<int>"
@@ -99,6 +100,9 @@ class Tokenizers:
         for ws in words:
             found = [known[w] for w in ws]
             out.append(Groups.joined(found) if all(found) else None)
+        for w in fresh:
+            if len(w) > KNOWN_LENGTH:  # perhaps a whole text in a script without spaces
+                del known[w]
         return out
 
     def encode(self, texts: list[str]) -> list[Tokens | None]:
@@ -314,10 +318,10 @@ def _long(docs: DataFrame, shared: Broadcast, keep_groups: bool, size: int) -> D
     types = "row long, doc_id long, at long, fragment binary"
     ranges = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(cut, "row long, doc_id long, low long, high long, start long, piece string")
     work = run_folder(docs.sparkSession, "fragments")
-    level, turn = store(ranges.repartition("row", "low").mapInArrow(encode, types), f"{work}/0"), 0
+    level, turn = store(ranges.repartition("row", "low").mapInArrow(encode, types), f"{work}/0", ROWS_TOGETHER), 0
     while (level.agg(F.max("at")).first()[0] or 0) > 0:
         turn += 1
-        level = store(level.groupBy("row", F.floor(F.col("at") / JOINED).alias("next")).applyInArrow(join, types), f"{work}/{turn}")
+        level = store(level.groupBy("row", F.floor(F.col("at") / JOINED).alias("next")).applyInArrow(join, types), f"{work}/{turn}", ROWS_TOGETHER)
     return level.mapInArrow(finish, PART)
 
 
@@ -345,6 +349,7 @@ def align_documents(docs: DataFrame, byte_file: str, piece_file: str, keep_group
         .unionByName(_long(texts.where(is_long), shared, keep_groups, range_bytes))
         .withColumn("part", F.monotonically_increasing_id()),
         f"{work}/parts",
+        ROWS_TOGETHER,
     )
     counted = (
         parts.select(F.explode(F.arrays_zip("keys", "totals")).alias("k")).groupBy(F.col("k.keys").alias("key")).agg(F.sum("k.totals").alias("n"))

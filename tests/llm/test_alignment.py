@@ -1,12 +1,15 @@
 """Token alignment against a plain loop over all overlapping tokens."""
 
+import glob
 import hashlib
 import os
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from delaymart.llm import alignment
+from delaymart.workspace import shared_root
 
 FOLDER = os.environ.get("TOKENIZER_DIR")
 pytestmark = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no folder of vocabularies")
@@ -96,3 +99,19 @@ def test_empty_table_and_kept_groups(spark):
     assert alignment.align_documents(docs.limit(0), *files()).count() == 0
     row = alignment.align_documents(docs, *files(), keep_groups=True).first()
     assert row.groups.count(";") == row.n_groups - 1 and hashlib.sha256(row.groups.encode()).hexdigest() == row.groups_sha256
+
+
+def test_tasks_hold_few_batches_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "BATCH_BYTES", 200)
+    before = set(glob.glob(f"{shared_root(spark)}/delaymart/alignment-*"))
+    docs = spark.createDataFrame([(i, f"delay number {i}") for i in range(200)], "doc_id long, text string").coalesce(1)
+    assert alignment.align_documents(docs, *files()).count() == 200
+    (work,) = set(glob.glob(f"{shared_root(spark)}/delaymart/alignment-*")) - before
+    groups = [m.row_group(i).num_rows for f in glob.glob(f"{work}/parts/*.parquet") for m in [pq.read_metadata(f)] for i in range(m.num_row_groups)]
+    assert sum(groups) > 50 and max(groups) <= alignment.ROWS_TOGETHER
+
+
+def test_long_words_are_not_remembered():
+    tokenizers = alignment.Tokenizers(alignment.byte_tokens(files()[0]), open(files()[1], "rb").read())
+    tokenizers.align(["short words", "東京" * 5000])
+    assert set(tokenizers.known) == {"short", "words"}
