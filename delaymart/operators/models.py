@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from delaymart.operators.shares import dealt
 from delaymart.schemas import AIRLINE_NAME
 
 LATE_MINUTES = 15.0
@@ -72,11 +73,13 @@ def delay_risk(
     Returns one row per labelled scored flight, repeats included, with
     ``p_late``, the modelled chance of arriving 15 or more minutes late.
     """
-    labelled = late_label(schedule_features(flights))
-    train = labelled.where(F.col("FlightDate") < F.lit(train_before))
-    score = labelled.where(F.col("FlightDate").between(F.lit(score_from), F.lit(score_to)))
-    model = delay_risk_pipeline().fit(train)
-    scored = model.transform(score)
+    train = flights.where(F.col("ArrDelayMinutes").isNotNull() & (F.col("FlightDate") < F.lit(train_before)))
+    score = flights.where(F.col("FlightDate").between(F.lit(score_from), F.lit(score_to)))
+    *features, regression = delay_risk_pipeline().getStages()
+    encoded = Pipeline(stages=features).fit(late_label(schedule_features(train)))
+    # Every iteration reads all encoded rows, which take far more room than the stored ones: each task gets a bounded share.
+    model = regression.fit(encoded.transform(late_label(schedule_features(dealt(train, *train.columns)))))
+    scored = model.transform(encoded.transform(late_label(schedule_features(score))))
     return scored.select(
         "FlightDate", "Reporting_Airline", "OriginAirportID", "DestAirportID", "CRSDepTime", "ArrDelayMinutes",
         vector_to_array("probability")[1].alias("p_late"),
