@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from delaymart.functions import month_index
 from delaymart.operators.periods import period_range
+from delaymart.operators.shares import dealt
 from delaymart.schemas import AIRLINE_NAME, DEST_NAME, LANDED_COLUMNS, ORIGIN_NAME
 
 
@@ -180,8 +181,14 @@ def unmatched_codes(landed: DataFrame, carriers: DataFrame, airports: DataFrame)
 
 
 def duplicate_rows(landed: DataFrame) -> DataFrame:
-    """Exact repeated rows per landed file (all columns equal, NULL equal to NULL)."""
-    per_row = landed.groupBy(*LANDED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    """Exact repeated rows per landed file (all columns equal, NULL equal to NULL).
+
+    Hardly any rows repeat, so a task keeps nearly all of its rows in memory.
+    They are dealt in bounded shares first, by the columns that Spark groups as
+    they are stored (it normalizes doubles), so that they are shuffled once.
+    """
+    stored = [c for c, t in landed.select(*LANDED_COLUMNS).dtypes if t not in ("double", "float")]
+    per_row = dealt(landed, *stored).groupBy(*LANDED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     per_file = per_row.groupBy("load_year", "load_month").agg(
         F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
     )
